@@ -23,7 +23,7 @@ REC_QUALIFIER = "product"
 REC_STRUCT = "struct<rank:int,item_key:string,score:double>"
 
 
-def _repeat_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
+def repeat_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Restore the repeats of folded rows: ``copies`` rows per input row."""
     return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).drop(
         "_rep", copies
@@ -46,7 +46,7 @@ def restrict_to_eligible_folded(top_k: DataFrame, eligible_keys: DataFrame) -> D
 
 def restrict_to_eligible(top_k: DataFrame, eligible_keys: DataFrame) -> DataFrame:
     """One row per (pick, eligible row of its id): ``user_id, rank, item_key, score``."""
-    return _repeat_rows(restrict_to_eligible_folded(top_k, eligible_keys)).select(
+    return repeat_rows(restrict_to_eligible_folded(top_k, eligible_keys)).select(
         "user_id", "rank", "item_key", "score"
     )
 
@@ -65,7 +65,7 @@ def resolve_users_folded(restricted: DataFrame, user_lookup: DataFrame) -> DataF
 
 def resolve_users(resolved_folded: DataFrame) -> DataFrame:
     """One row per (pick row, user key): ``user_key, rank, item_key, score``."""
-    return _repeat_rows(resolved_folded).select("user_key", "rank", "item_key", "score")
+    return repeat_rows(resolved_folded).select("user_key", "rank", "item_key", "score")
 
 
 def _gather(resolved_folded: DataFrame) -> DataFrame:

@@ -27,11 +27,23 @@ from pickwise.plans.inputs import RecInputs
 class RecommendationRun:
     """All stages of one run over ``inputs`` with ``k`` picks per user."""
 
-    def __init__(self, inputs: RecInputs, k: int = 3):
+    def __init__(
+        self,
+        inputs: RecInputs,
+        k: int = 3,
+        user_keys: DataFrame | None = None,
+        user_lookup: DataFrame | None = None,
+    ):
+        """``user_keys`` (a ``user_key`` column) limits the run to those users;
+        ``user_lookup`` (``user_key, user_id``) replaces the decoded user
+        lookup.  Either way, the ids of the selected users restrict the user
+        factors before scoring, so only those users are scored."""
         if k < 1:
             raise ValueError("k must be at least 1")
         self.inputs = inputs
         self.k = int(k)
+        self.user_keys = user_keys
+        self._user_lookup = user_lookup
 
     @property
     def rank(self) -> int:
@@ -50,7 +62,13 @@ class RecommendationRun:
 
     @cached_property
     def user_lookup(self) -> DataFrame:
-        return lookups.decode_user_lookup(self.inputs.user_cells)
+        if self._user_lookup is not None:
+            decoded = self._user_lookup.select("user_key", "user_id")
+        else:
+            decoded = lookups.decode_user_lookup(self.inputs.user_cells)
+        if self.user_keys is not None:
+            decoded = decoded.join(self.user_keys.select("user_key"), "user_key", "left_semi")
+        return decoded
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -67,7 +85,11 @@ class RecommendationRun:
 
     @cached_property
     def valid_users(self) -> DataFrame:
-        return topk.valid_factors(self.inputs.model.users, self.rank)
+        users = topk.valid_factors(self.inputs.model.users, self.rank)
+        if self.user_keys is not None or self._user_lookup is not None:
+            ids = self.user_lookup.select(F.col("user_id").alias("id"))
+            users = users.join(ids, "id", "left_semi")
+        return users
 
     @cached_property
     def valid_items(self) -> DataFrame:
