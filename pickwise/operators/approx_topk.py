@@ -5,15 +5,18 @@ very large, most of that work is spent on items that cannot make a user's
 list.  This operator clusters the items and scores each user only against
 the items of the clusters most likely to hold its best items:
 
-1. Spark ML's k-means groups the valid item vectors into ``n_clusters``
-   clusters.  For each cluster we keep its centre ``c``, its radius ``r``
-   (largest distance of a member from the centre) and its size.  These are
-   ``n_clusters`` rows, a bound fixed by the caller, so they are shipped to
-   the tasks with the function.
-2. For a user ``u`` and any item ``i`` of a cluster,
-   ``u.i = u.c + u.(i - c) <= u.c + |u| r``.  Each user probes the
-   ``n_probe`` clusters with the highest bound, plus more if needed so the
-   probed clusters hold at least ``k`` items.
+1. Inner products are turned into distances (Bachrach et al., RecSys
+   2014): with ``M`` the largest item norm, item ``i`` becomes
+   ``[i, sqrt(M^2 - |i|^2)]`` and user ``u`` becomes ``[u / |u|, 0]``;
+   then ``|q - x|^2 = 1 + M^2 - 2 u.i / |u|``, so the nearest items are
+   the best-scoring ones.  Spark ML's k-means clusters the transformed
+   items into ``n_clusters`` clusters; the centres are ``n_clusters`` rows,
+   a bound fixed by the caller, and travel with the task functions.
+2. Each user probes the ``n_probe`` clusters whose centres are nearest to
+   it, plus more if needed so the probed clusters hold at least ``k`` items.
+   When ``n_probe`` is not given it is calibrated: a bounded sample of users
+   is scored exactly, and the smallest probe count whose clusters hold at
+   least ``target_recall`` of the sample's true top-k items is used.
 3. Users and items are packed into blocks per cluster (large clusters are
    split by a hash of the id into several blocks, so one popular cluster is
    spread over many tasks), user blocks are joined to the item blocks of the
@@ -22,7 +25,8 @@ the items of the clusters most likely to hold its best items:
 
 Scores are exact dot products of the returned items; only the candidate set
 is approximate.  The work falls from users x items to about users x items x
-``n_probe / n_clusters``.
+``n_probe / n_clusters``; how far it falls for a given recall depends on how
+clustered the item vectors are.
 """
 
 from __future__ import annotations
@@ -37,7 +41,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.topk import _emit_block, _score_blocks, keep_top_k, valid_factors
+from pickwise.operators.topk import (
+    _emit_block,
+    _score_blocks,
+    block_candidates,
+    keep_top_k,
+    valid_factors,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,26 +56,35 @@ PROBE_SCHEMA = "cluster int, id bigint, features array<double>"
 MAX_CLUSTERS = 1024
 
 
-def _probe(centres: np.ndarray, radius: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
+def _probe_order(users: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Clusters of each user, nearest centre first, in the transformed space.
+
+    With ``q = [u / |u|, 0]``, ``|q - c|^2 = 1 - 2 q.c + |c|^2``, so the
+    order is by ``2 q.c - |c|^2`` descending.
+    """
+    rank = users.shape[1]
+    norm = np.sqrt((users * users).sum(axis=1))
+    q = users / np.where(norm > 0, norm, 1.0)[:, None]
+    closeness = 2.0 * (q @ centres[:, :rank].T) - (centres * centres).sum(axis=1)[None, :]
+    return np.argsort(-closeness, axis=1, kind="stable")
+
+
+def _probe(centres: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = centres.shape[1]
+        rank = centres.shape[1] - 1
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            feats = batch.column(1)
-            users = feats.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            norm = np.sqrt((users * users).sum(axis=1))
-            bound = users @ centres.T + norm[:, None] * radius[None, :]
-            order = np.argsort(-bound, axis=1, kind="stable")
+            users = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            order = _probe_order(users, centres)
             covered = np.cumsum(sizes[order], axis=1)
             # clusters needed so that the probed ones hold at least k items
             need = (covered < k).sum(axis=1) + 1
             take = np.minimum(np.maximum(need, n_probe), len(sizes))
             width = int(take.max())
             sel = order[:, :width]
-            mask = np.arange(width)[None, :] < take[:, None]
-            rows, cols = np.nonzero(mask)
+            rows, cols = np.nonzero(np.arange(width)[None, :] < take[:, None])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(sel[rows, cols].astype(np.int32), pa.int32()),
@@ -80,6 +99,32 @@ def _probe(centres: np.ndarray, radius: np.ndarray, sizes: np.ndarray, n_probe:
     return probe
 
 
+def _positions(centres: np.ndarray):
+    """For each sampled user, the probe position of every cluster."""
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = centres.shape[1] - 1
+        n = centres.shape[0]
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            users = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            order = _probe_order(users, centres)
+            pos = np.empty_like(order)
+            np.put_along_axis(pos, order, np.arange(n)[None, :].repeat(len(ids), 0), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(ids, n), pa.int64()),
+                    pa.array(np.tile(np.arange(n, dtype=np.int32), len(ids)), pa.int32()),
+                    pa.array(pos.ravel().astype(np.int32), pa.int32()),
+                ],
+                names=["user_id", "cluster", "position"],
+            )
+
+    return positions
+
+
 def _keyed_blockify(rank: int, block_rows: int):
     """Blocks per (cluster, sub) group of a partition sorted by those keys."""
 
@@ -151,6 +196,36 @@ def _cluster_blocks(rows: DataFrame, rank: int, block_rows: int) -> DataFrame:
     )
 
 
+def _calibrate_probes(
+    sample: DataFrame,
+    items: DataFrame,
+    assigned: DataFrame,
+    centres: np.ndarray,
+    rank: int,
+    k: int,
+    target_recall: float,
+) -> int:
+    """Smallest probe count reaching ``target_recall`` on a user sample.
+
+    The sample's exact top-k is computed with the exact operator; for each
+    of those items we look up how far down the user's probe order its
+    cluster lies.  The histogram has at most ``n_clusters`` rows.
+    """
+    exact = keep_top_k(block_candidates(sample, items, rank, k), k)
+    positions = sample.mapInArrow(_positions(centres), "user_id bigint, cluster int, position int")
+    found = exact.join(
+        assigned.select(F.col("id").alias("item_id"), "cluster"), on="item_id", how="inner"
+    ).join(positions, on=["user_id", "cluster"], how="inner")
+    hist = found.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not hist:
+        return 1
+    counts = np.zeros(len(centres), dtype=np.int64)
+    for row in hist:
+        counts[row["position"]] = row["n"]
+    covered = np.cumsum(counts) / counts.sum()
+    return int(np.searchsorted(covered, target_recall) + 1)
+
+
 def approximate_top_k(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -158,6 +233,8 @@ def approximate_top_k(
     k: int = 10,
     n_clusters: int | None = None,
     n_probe: int | None = None,
+    target_recall: float = 0.97,
+    sample_users: int = 2000,
     user_block: int = 4096,
     item_block: int = 8192,
     seed: int = 42,
@@ -167,58 +244,43 @@ def approximate_top_k(
     ``user_id, rank, item_id, score`` for every user with a valid vector,
     ranks ``1 .. min(k, valid items)``, distinct items, exact scores.
     ``n_clusters`` defaults to about the square root of the catalogue size
-    (at most 1024) and ``n_probe`` to a quarter of the clusters (at least
-    4); both trade cost for recall.
+    (at most 1024).  ``n_probe`` defaults to the calibrated count for
+    ``target_recall`` on about ``sample_users`` users.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    spark = user_factors.sparkSession
     users = valid_factors(user_factors, rank)
     items = valid_factors(item_factors, rank)
-    n_items = items.count()
+    sq_norm = F.aggregate(F.transform("features", lambda x: x * x), F.lit(0.0), lambda a, x: a + x)
+    head = items.agg(F.count(F.lit(1)).alias("n"), F.max(sq_norm).alias("m2")).first()
+    n_items, max_sq = int(head["n"]), head["m2"]
     if n_items == 0:
-        return users.sparkSession.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
+        return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
     c = n_clusters or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(n_items)))))
     c = max(1, min(int(c), n_items))
-    probes = n_probe or max(4, int(math.ceil(c / 4)))
 
-    vec_items = items.select("id", "features", array_to_vector("features").alias("_v"))
+    lifted = F.concat(
+        F.col("features"), F.array(F.sqrt(F.greatest(F.lit(float(max_sq)) - sq_norm, F.lit(0.0))))
+    )
+    vec_items = items.select("id", "features", array_to_vector(lifted).alias("_v"))
     km = KMeans(k=c, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20).fit(vec_items)
     centres = np.array([np.asarray(x, dtype=np.float64) for x in km.clusterCenters()])
     assigned = km.transform(vec_items).select(
         F.col("cluster").cast("int").alias("cluster"), "id", "features"
     )
-    # radius and size per cluster: n_clusters rows, fetched to build the probe
-    spark = users.sparkSession
-    centre_df = spark.createDataFrame(
-        [(i, [float(v) for v in centres[i]]) for i in range(len(centres))],
-        "cluster int, centre array<double>",
-    )
-    stats = (
-        assigned.join(F.broadcast(centre_df), on="cluster", how="inner")
-        .select(
-            "cluster",
-            F.sqrt(
-                F.aggregate(
-                    F.zip_with("features", "centre", lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0),
-                    lambda acc, x: acc + x,
-                )
-            ).alias("dist"),
-        )
-        .groupBy("cluster")
-        .agg(F.max("dist").alias("radius"), F.count(F.lit(1)).alias("size"))
-        .collect()
-    )
-    radius = np.zeros(len(centres))
     sizes = np.zeros(len(centres), dtype=np.int64)
-    for row in stats:
-        radius[row["cluster"]] = row["radius"]
-        sizes[row["cluster"]] = row["size"]
-    # empty clusters can never be chosen usefully; give them no bound
-    radius[sizes == 0] = -np.inf
+    for row in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[row["cluster"]] = row["n"]
+
+    if n_probe is None:
+        n_users = users.count()
+        frac = min(1.0, sample_users / max(n_users, 1))
+        sample = users.sample(withReplacement=False, fraction=frac, seed=seed)
+        n_probe = _calibrate_probes(sample, items, assigned, centres, rank, k, target_recall)
 
-    probed = users.mapInArrow(_probe(centres, radius, sizes, probes, k), PROBE_SCHEMA)
+    probed = users.mapInArrow(_probe(centres, sizes, int(n_probe), k), PROBE_SCHEMA)
     ub = _cluster_blocks(probed, rank, user_block).select(
         "cluster", F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs")
     )
