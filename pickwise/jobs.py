@@ -408,6 +408,11 @@ def write_item_rating_counts(spark: SparkSession, folder: str, out_path: str) ->
     basics.write_key_value_lines(item_rating_counts(spark, folder), "item_id", "n_ratings", out_path)
 
 
+def rejected_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows set aside before training: null or outside 0.5 to 5.0."""
+    return ratings.rejected_ratings(_inputs(spark, folder).require("ratings"))
+
+
 def score_rated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Model score of every distinct rated pair with valid vectors."""
     run = _run(spark, folder)

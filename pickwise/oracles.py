@@ -341,6 +341,16 @@ CURRENT_STORE_CELLS_SQL = _STORED + " SELECT row_key, family, qualifier, value,
 
 PARSE_STORED_RECS_SQL = _PARSED + " SELECT row_key, pos, item_key, score FROM parsed"
 
+REJECTED_STORED_RECS_SQL = (
+    _PARSED.split(",\n    ok AS")[0]
+    + """
+SELECT row_key, value FROM prod
+WHERE len(pieces) % 2 <> 0
+   OR NOT list_bool_and(list_transform(
+          generate_series(1, len(pieces) // 2),
+          lambda i: TRY_CAST(pieces[2 * i] AS DOUBLE) IS NOT NULL))"""
+)
+
 STORED_RECS_WITH_DENIED_ITEMS_SQL = (
     _PARSED
     + """
@@ -356,6 +366,9 @@ FROM item_factors f
 LEFT JOIN (SELECT item_id, CAST(count(*) AS BIGINT) AS n FROM ratings GROUP BY item_id) c
     ON c.item_id = f.id"""
 
+REJECTED_RATINGS_SQL = """
+SELECT * FROM ratings WHERE rating IS NULL OR rating < 0.5 OR rating > 5.0"""
+
 SCORE_RATED_PAIRS_SQL = f"""WITH {_VALID}
 SELECT p.user_id, p.item_id, {_dot("u.features", "i.features")} AS score
 FROM (SELECT DISTINCT user_id, item_id FROM ratings) p
@@ -410,6 +423,8 @@ def oracle_queries() -> dict[str, str]:
         "current_store_cells": CURRENT_STORE_CELLS_SQL,
         "parse_stored_recs": PARSE_STORED_RECS_SQL,
         "stored_recs_with_denied_items": STORED_RECS_WITH_DENIED_ITEMS_SQL,
+        "rejected_stored_recs": REJECTED_STORED_RECS_SQL,
+        "rejected_ratings": REJECTED_RATINGS_SQL,
         "item_rating_counts": ITEM_RATING_COUNTS_SQL,
         "score_rated_pairs": SCORE_RATED_PAIRS_SQL,
         "evaluate_model_rmse": EVALUATE_MODEL_RMSE_SQL,

@@ -21,6 +21,8 @@ base partition is a plain rewrite of ``current()`` when that matters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ class CellStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        # A relative local path would be read relative to the working folder
+        # but registered relative to the warehouse; pin it down once.
+        self.path = path if "://" in path or os.path.isabs(path) else os.path.abspath(path)
 
     def exists(self) -> bool:
         try:
