@@ -119,6 +119,11 @@ def sequential_dot(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     return acc
 
 
+# Up to this k, the best columns are found by k rounds of a row-wise argmax,
+# which is several times faster than a partial sort for small k.
+ARGMAX_ROUNDS_UP_TO = 16
+
+
 def _select_top(
     users: np.ndarray, items: np.ndarray, item_norm_max: float, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,14 +141,32 @@ def _select_top(
     kk = min(k, n_cols)
     approx = users @ items.T
     if kk == n_cols:
-        mask = np.ones_like(approx, dtype=bool)
+        rows, cols = np.nonzero(np.ones_like(approx, dtype=bool))
     else:
-        part = np.argpartition(-approx, kk - 1, axis=1)[:, :kk]
-        kth = np.take_along_axis(approx, part, axis=1).min(axis=1)
+        every = np.arange(n_rows)
+        if kk <= ARGMAX_ROUNDS_UP_TO:
+            picked = np.empty((n_rows, kk), dtype=np.int64)
+            kth = np.empty(n_rows)
+            for j in range(kk):
+                best = approx.argmax(axis=1)
+                picked[:, j] = best
+                kth = approx[every, best]
+                approx[every, best] = -np.inf
+        else:
+            picked = np.argpartition(-approx, kk - 1, axis=1)[:, :kk]
+            kth = np.take_along_axis(approx, picked, axis=1).min(axis=1)
+            np.put_along_axis(approx, picked, -np.inf, axis=1)
         user_norm = np.sqrt((users * users).sum(axis=1))
-        margin = 4.0 * users.shape[1] * 2.0**-53 * user_norm * item_norm_max
-        mask = approx >= (kth - margin)[:, None]
-    rows, cols = np.nonzero(mask)
+        floor = kth - 4.0 * users.shape[1] * 2.0**-53 * user_norm * item_norm_max
+        # picked entries are now -inf; anything left at or above the floor
+        # could still beat the k-th pick once scored exactly
+        close = np.nonzero((approx >= floor[:, None]).any(axis=1))[0]
+        rows = np.repeat(every, kk)
+        cols = picked.ravel()
+        if len(close):
+            r_extra, c_extra = np.nonzero(approx[close] >= floor[close][:, None])
+            rows = np.concatenate([rows, close[r_extra]])
+            cols = np.concatenate([cols, c_extra])
     exact = sequential_dot(users[rows], items[cols])
     order = np.lexsort((cols, -exact, rows))
     rows, cols, exact = rows[order], cols[order], exact[order]
@@ -212,14 +235,15 @@ def block_candidates(
     ``user_id, item_id, score`` with at most ``k`` rows per user per item
     block.
     """
-    ub = blockify(users, rank, user_block)
     spark = users.sparkSession
     target = spark.sparkContext.defaultParallelism
-    # Few large input files give few user partitions; spread the blocks so
-    # every core takes part in the multiply.  Hashing on the block's first id
-    # keeps the placement deterministic when a task is retried.
-    if ub.rdd.getNumPartitions() < target:
-        ub = ub.repartition(target, F.element_at("ids", 1))
+    # Few large input files give few user partitions; spread the rows before
+    # packing so that every core gets blocks to multiply.  Hashing on the id
+    # keeps the placement deterministic when a task is retried.  Large
+    # inputs already arrive in many partitions and are packed in place.
+    if users.rdd.getNumPartitions() < target:
+        users = users.repartition(target, "id")
+    ub = blockify(users, rank, user_block)
     ib = blockify(items, rank, item_block)
     return pair_blocks(ub, ib).mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
 

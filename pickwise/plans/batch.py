@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators import lists, lookups, model_checks, recs, topk
+from pickwise.operators import lists, lookups, model_checks, recs, sizing, topk
 from pickwise.plans.inputs import RecInputs
 
 
@@ -79,7 +79,15 @@ class RecommendationRun:
 
     @cached_property
     def eligible_keys(self) -> DataFrame:
-        return lookups.eligible_item_keys(self.eligible)
+        """``item_id, item_key, copies``, broadcast when measured small.
+
+        Joining the picks to a broadcast table keeps them partitioned by
+        user from the top-k window to the final grouping, so the picks are
+        never shuffled by item (where one popular item would form a hot
+        partition).
+        """
+        keys = lookups.eligible_item_keys(self.eligible)
+        return sizing.broadcast_if_small(keys, F.length("item_key") + F.lit(48))
 
     # -- model --------------------------------------------------------------
 
