@@ -29,14 +29,14 @@ from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import incremental_recommendations as _incremental
 from pickwise.plans.publish import publish_run
-from pickwise.session import fresh_subdir
+from pickwise.session import fresh_subdir, work_dir
 from pickwise.sources.cells import current_cells, current_column
 from pickwise.sources.model import load_factor_model, model_rank, save_factor_model
 from pickwise.sources.tables import read_table, table_path
 from pickwise.streaming.lookup_stream import (
     CELL_STREAM_SCHEMA,
+    UserRecommendationStream,
     published_lists,
-    start_user_recommendation_stream,
 )
 
 # Lookup changes at or after this instant count as new for the incremental
@@ -383,14 +383,13 @@ def stream_user_recommendations(
         .option("pathGlobFilter", os.path.basename(table_path(folder, "user_lookup_cells")))
         .parquet(folder)
     )
-    query = start_user_recommendation_stream(
-        inputs,
-        stream,
-        os.path.join(base, "store"),
-        os.path.join(base, "checkpoint"),
-        available_now=True,
-    )
-    query.awaitTermination()
+    job = UserRecommendationStream(inputs)
+    try:
+        job.start(
+            stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"), available_now=True
+        ).awaitTermination()
+    finally:
+        job.release()
     return published_lists(os.path.join(base, "store"), inputs)
 
 
@@ -437,6 +436,8 @@ def train_factor_model(
     read back from it.
     """
     rank = model_rank(read_table(spark, folder, "model_metadata"))
+    # ALS cuts its lineage by checkpointing into the shared work folder
+    work_dir(spark)
     users, items = ratings.train_factors(read_table(spark, folder, "ratings"), rank)
     path = model_path or fresh_subdir(spark, "model")
     save_factor_model(spark, path, rank, users, items)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import dot
 from pickwise.operators.basics import override_defaults
+from pickwise.operators.sizing import broadcast_if_small
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -44,9 +45,16 @@ def item_rating_counts(item_factors: DataFrame, ratings: DataFrame) -> DataFrame
 
 
 def _with_vectors(pairs: DataFrame, valid_users: DataFrame, valid_items: DataFrame) -> DataFrame:
+    """Attach both factor vectors to (user, item) rows.
+
+    The item side is broadcast when its measured size allows, so the rows of
+    a very popular item never meet in one reducer; above the threshold the
+    join is shuffled and AQE splits the hot item's partition.
+    """
     u = valid_users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     i = valid_items.select(F.col("id").alias("item_id"), F.col("features").alias("_i"))
-    return pairs.join(u, on="user_id", how="inner").join(i, on="item_id", how="inner")
+    i = broadcast_if_small(i, F.size("_i") * F.lit(8) + F.lit(32))
+    return pairs.join(i, on="item_id", how="inner").join(u, on="user_id", how="inner")
 
 
 def score_rated_pairs(

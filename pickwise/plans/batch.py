@@ -45,6 +45,15 @@ class RecommendationRun:
         self.user_keys = user_keys
         self._user_lookup = user_lookup
 
+    def share_item_side(self, other: RecommendationRun) -> None:
+        """Reuse ``other``'s item-side tables (eligible keys, valid items).
+
+        Runs over the same catalogue, such as the micro-batches of a stream,
+        then build those tables once.
+        """
+        self.__dict__["eligible_keys"] = other.eligible_keys
+        self.__dict__["valid_items"] = other.valid_items
+
     @property
     def rank(self) -> int:
         return self.inputs.model.rank

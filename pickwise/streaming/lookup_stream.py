@@ -47,10 +47,11 @@ def current_lookup_stream(cells: DataFrame) -> DataFrame:
 class _Publisher:
     """``foreachBatch`` handler: score the batch's users and upsert them."""
 
-    def __init__(self, inputs: RecInputs, store: CellStore, k: int):
+    def __init__(self, inputs: RecInputs, store: CellStore, k: int, base: RecommendationRun):
         self.inputs = inputs
         self.store = store
         self.k = k
+        self.base = base
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         current = batch.select(
@@ -61,6 +62,7 @@ class _Publisher:
         try:
             lookup = current.where(F.col("user_id").isNotNull()).select("user_key", "user_id")
             run = RecommendationRun(self.inputs, self.k, user_lookup=lookup)
+            run.share_item_side(self.base)
             cells = current.join(run.packed, on="user_key", how="left").select(
                 F.col("user_key").alias("row_key"),
                 F.lit(REC_FAMILY).alias("family"),
@@ -74,6 +76,61 @@ class _Publisher:
             current.unpersist()
 
 
+class UserRecommendationStream:
+    """The streaming job over static lists, lookups and model.
+
+    With ``cache_item_side`` the catalogue side (eligible item keys and valid
+    item vectors) is built once and cached for the life of the stream
+    instead of once per micro-batch; call ``release`` after the query ends.
+    A cached block lost with an executor is recomputed from its plan.
+    """
+
+    def __init__(self, inputs: RecInputs, k: int = 3, cache_item_side: bool = True):
+        self.inputs = inputs
+        self.k = k
+        self.base = RecommendationRun(inputs, k)
+        self._cached: list[DataFrame] = []
+        if cache_item_side:
+            for name in ("eligible_keys", "valid_items"):
+                df = getattr(self.base, name).persist()
+                self.base.__dict__[name] = df
+                self._cached.append(df)
+
+    def start(
+        self,
+        cell_stream: DataFrame,
+        store_path: str,
+        checkpoint_path: str,
+        available_now: bool = False,
+        processing_time: str | None = None,
+    ) -> StreamingQuery:
+        """Start consuming ``cell_stream`` (streaming user lookup cells).
+
+        With ``available_now`` the query processes everything available and
+        stops, which suits scheduled catch-up runs; otherwise it runs
+        continuously, every ``processing_time`` if given.
+        """
+        store = CellStore(self.inputs.spark, store_path)
+        store.ensure()
+        writer = (
+            current_lookup_stream(cell_stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(_Publisher(self.inputs, store, self.k, self.base))
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+
+    def release(self) -> None:
+        """Drop the cached catalogue side."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
+
+
 def start_user_recommendation_stream(
     inputs: RecInputs,
     cell_stream: DataFrame,
@@ -83,25 +140,9 @@ def start_user_recommendation_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream; returns the running query.
-
-    ``cell_stream`` is a streaming DataFrame of user lookup cells.  With
-    ``available_now`` the query processes everything available and stops,
-    which suits scheduled catch-up runs; otherwise it runs continuously.
-    """
-    store = CellStore(inputs.spark, store_path)
-    store.ensure()
-    writer = (
-        current_lookup_stream(cell_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_Publisher(inputs, store, k))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    """Start the stream without caching; returns the running query."""
+    stream = UserRecommendationStream(inputs, k, cache_item_side=False)
+    return stream.start(cell_stream, store_path, checkpoint_path, available_now, processing_time)
 
 
 def published_lists(store_path: str, inputs: RecInputs) -> DataFrame:
