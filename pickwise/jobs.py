@@ -88,6 +88,19 @@ def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return lists.join_lists(i.allow, i.require("campaign"), "allow_line", "campaign_line")
 
 
+def list_conflict_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Item keys on both the allow and the deny list, with their line counts."""
+    i = _inputs(spark, folder)
+    allow = lists.key_lines(i.allow).groupBy("item_key").agg(F.count(F.lit(1)).alias("allow_lines"))
+    deny = lists.key_lines(i.deny).groupBy("item_key").agg(F.count(F.lit(1)).alias("deny_lines"))
+    return allow.join(deny, on="item_key", how="inner")
+
+
+def list_conflicts_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: whether no allow line shares an item key with a deny line."""
+    return lists.is_empty(list_conflicts(spark, folder))
+
+
 def lists_disjoint(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the allow and deny lists share no item key."""
     i = _inputs(spark, folder)
@@ -302,6 +315,13 @@ def campaign_targets(spark: SparkSession, folder: str) -> DataFrame:
     return recs.campaign_targets(run.resolved_folded, run.inputs.require("campaign"))
 
 
+def segment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user segment: known users, users with a vector, users published."""
+    run = _run(spark, folder)
+    segments = current_column(run.inputs.user_cells, "profile", "segment").select("row_key", "value")
+    return recs.segment_coverage(run.user_lookup, segments, run.valid_users, run.packed)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row health summary of a run."""
     return _run(spark, folder).run_summary()

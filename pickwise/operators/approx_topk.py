@@ -235,6 +235,7 @@ def approximate_top_k(
     n_probe: int | None = None,
     target_recall: float = 0.97,
     sample_users: int = 2000,
+    kmeans_iterations: int = 10,
     user_block: int = 4096,
     item_block: int = 8192,
     seed: int = 42,
@@ -265,7 +266,15 @@ def approximate_top_k(
         F.col("features"), F.array(F.sqrt(F.greatest(F.lit(float(max_sq)) - sq_norm, F.lit(0.0))))
     )
     vec_items = items.select("id", "features", array_to_vector(lifted).alias("_v"))
-    km = KMeans(k=c, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20).fit(vec_items)
+    # k-means passes over its input once per iteration; keep it cached for
+    # the fit only (a lost block is recomputed from the plan)
+    fit_input = vec_items.select("_v").persist()
+    try:
+        km = KMeans(
+            k=c, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=kmeans_iterations
+        ).fit(fit_input)
+    finally:
+        fit_input.unpersist()
     centres = np.array([np.asarray(x, dtype=np.float64) for x in km.clusterCenters()])
     assigned = km.transform(vec_items).select(
         F.col("cluster").cast("int").alias("cluster"), "id", "features"

@@ -314,3 +314,29 @@ def users_without_recs(
         "user_id",
         F.coalesce(F.col("_t.item_id"), F.array().cast("array<bigint>")).alias("top_items"),
     )
+
+
+def segment_coverage(
+    user_lookup: DataFrame, segments: DataFrame, valid_user_ids: DataFrame, published: DataFrame
+) -> DataFrame:
+    """Publication coverage per user segment.
+
+    ``user_lookup`` is ``user_key, user_id``; ``segments`` is ``row_key,
+    value`` of the current segment cells (keys without one fall in a null
+    segment).  One row per segment: ``users`` (known keys), ``scorable``
+    (their id has a valid vector) and ``published`` (they received a list).
+    Each input is reduced to one row per key before the joins.
+    """
+    seg = segments.select(F.col("row_key").alias("user_key"), F.col("value").alias("segment"))
+    scorable = valid_user_ids.select(F.col("id").alias("user_id"), F.lit(True).alias("_scorable"))
+    pub = published.select("user_key", F.lit(True).alias("_published"))
+    rows = (
+        user_lookup.join(seg, on="user_key", how="left")
+        .join(scorable, on="user_id", how="left")
+        .join(pub, on="user_key", how="left")
+    )
+    return rows.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("_scorable").alias("scorable"),
+        F.count("_published").alias("published"),
+    )

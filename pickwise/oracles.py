@@ -137,6 +137,15 @@ SELECT a.k AS item_key, a.line AS allow_line, c.line AS campaign_line
 FROM (SELECT split_part(line, ' ', 1) AS k, line FROM allow_list) a
 JOIN (SELECT split_part(line, ' ', 1) AS k, line FROM campaign_list) c ON a.k = c.k"""
 
+LIST_CONFLICT_KEYS_SQL = """
+SELECT a.item_key, a.allow_lines, d.deny_lines
+FROM (SELECT split_part(line, ' ', 1) AS item_key, CAST(count(*) AS BIGINT) AS allow_lines
+      FROM allow_list GROUP BY 1) a
+JOIN (SELECT split_part(line, ' ', 1) AS item_key, CAST(count(*) AS BIGINT) AS deny_lines
+      FROM deny_list GROUP BY 1) d USING (item_key)"""
+
+LIST_CONFLICTS_EMPTY_SQL = f"SELECT count(*) = 0 AS is_empty FROM ({LIST_CONFLICTS_SQL})"
+
 LISTS_DISJOINT_SQL = """
 WITH shared AS (
     SELECT DISTINCT split_part(line, ' ', 1) AS k FROM allow_list
@@ -318,6 +327,18 @@ LAST_REC_AUDIT_SQL = f"""WITH {_VALID}, {_top(3)},
 SELECT CAST(l.item_id AS VARCHAR) AS item_key, l.user_id, a.line, l.score
 FROM last l JOIN allow_list a ON split_part(a.line, ' ', 1) = CAST(l.item_id AS VARCHAR)"""
 
+SEGMENT_COVERAGE_SQL = (
+    _RESOLVED
+    + f""",
+    seg AS ({_current('user_lookup_cells', 'profile', 'segment')})
+SELECT s.value AS segment, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE l.user_id IN (SELECT id FROM vu)) AS BIGINT) AS scorable,
+       CAST(count(*) FILTER (WHERE l.user_key IN (SELECT user_key FROM resolved)) AS BIGINT)
+           AS published
+FROM user_lookup l LEFT JOIN seg s ON s.row_key = l.user_key
+GROUP BY s.value"""
+)
+
 RUN_SUMMARY_SQL = (
     _RESOLVED
     + f""",
@@ -391,6 +412,9 @@ def oracle_queries() -> dict[str, str]:
         "list_conflicts": LIST_CONFLICTS_SQL,
         "list_overlap": LIST_OVERLAP_SQL,
         "lists_disjoint": LISTS_DISJOINT_SQL,
+        "list_conflict_keys": LIST_CONFLICT_KEYS_SQL,
+        "list_conflicts_empty": LIST_CONFLICTS_EMPTY_SQL,
+        "segment_coverage": SEGMENT_COVERAGE_SQL,
         "duplicate_list_lines": DUPLICATE_LIST_LINES_SQL,
         "first_list_lines": FIRST_LIST_LINES_SQL,
         "deny_effect_summary": DENY_EFFECT_SUMMARY_SQL,
