@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import is_valid_vector, vector_problem
+from pickwise.operators.sizing import broadcast_if_small
 
 
 def validate_factor_model(sides: dict[str, DataFrame], rank: int) -> DataFrame:
@@ -51,6 +52,7 @@ def tied_item_vectors(item_factors: DataFrame, rank: int) -> DataFrame:
         .agg(F.min("id").alias("group_min_id"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
+    groups = broadcast_if_small(groups, F.size("vec") * F.lit(8) + F.lit(48))
     return norm.join(groups, on="vec", how="inner").select(
         F.col("id").alias("item_id"), "group_min_id", "group_size"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.sources.model import FactorModel, load_factor_model, model_from_tables
@@ -39,15 +40,23 @@ class RecInputs:
     def from_folder(cls, spark: SparkSession, folder: str) -> RecInputs:
         """Inputs stored as Parquet tables named after their role.
 
-        Expected tables: ``allow_list``, ``deny_list``, ``campaign_list``
-        (``line``), ``item_lookup_cells``, ``user_lookup_cells``,
-        ``rec_store_cells`` (cells), ``model_metadata``, ``user_factors``,
-        ``item_factors`` and ``ratings``.
+        Expected tables: ``allow_list``, ``deny_list`` (``line``),
+        ``item_lookup_cells``, ``user_lookup_cells`` (cells),
+        ``model_metadata``, ``user_factors`` and ``item_factors``; optional:
+        ``campaign_list``, ``rec_store_cells`` and ``ratings``.
         """
 
         def t(name: str) -> DataFrame:
             return read_table(spark, folder, name)
 
+        def optional(name: str) -> DataFrame | None:
+            try:
+                return t(name)
+            except AnalysisException:
+                return None
+
+        campaign = optional("campaign_list")
+
         return cls(
             spark=spark,
             allow=t("allow_list").select("line"),
@@ -55,9 +64,9 @@ class RecInputs:
             item_cells=t("item_lookup_cells"),
             user_cells=t("user_lookup_cells"),
             _model_parts=(t("model_metadata"), t("user_factors"), t("item_factors")),
-            campaign=t("campaign_list").select("line"),
-            store_cells=t("rec_store_cells"),
-            ratings=t("ratings"),
+            campaign=campaign.select("line") if campaign is not None else None,
+            store_cells=optional("rec_store_cells"),
+            ratings=optional("ratings"),
         )
 
     @classmethod

@@ -99,6 +99,21 @@ class CellStore:
             cur = cur.where(~F.coalesce(F.col("deleted"), F.lit(False)))
         return cur.select("row_key", "family", "qualifier", "value", "ts")
 
+    def compact_into(self, path: str) -> CellStore:
+        """Write the current cells as the base of a new store at ``path``.
+
+        Reading a store scans every run partition, so a long-lived store
+        (for example one fed by a stream) is compacted from time to time:
+        the new store starts from today's current values, tombstoned cells
+        are left out, and readers switch to it.  Nothing is deleted here;
+        the old store stays intact until its owner removes it.
+        """
+        target = CellStore(self.spark, path)
+        if target.exists():
+            raise ValueError(f"compaction target {path} already holds a store")
+        target.write_run(BASE_RUN, self.current())
+        return target
+
     def register(self, table: str) -> None:
         """Expose the store as catalog table ``table`` (created only when absent)."""
         self.spark.sql(

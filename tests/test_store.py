@@ -63,6 +63,15 @@ def test_incremental_upserts_only_changed_users(spark, data_dir, tmp_path):
     full = {r.user_key: r.packed for r in jobs.batch_recommendations(spark, folder).collect()}
     rows = changed.collect()
     assert rows and all(full[r.user_key] == r.packed for r in rows)
+    # every changed key that the full run publishes is re-published
+    cells = inputs.user_cells.where("family = 'lookup' AND qualifier = 'lookup_id'").collect()
+    latest = {}
+    for c in cells:
+        if c.row_key not in latest or c.ts > latest[c.row_key]:
+            latest[c.row_key] = c.ts
+    cutoff = dt.datetime(2026, 7, 1)
+    changed_keys_all = {k for k, ts in latest.items() if ts >= cutoff}
+    assert {r.user_key for r in rows} == changed_keys_all & set(full)
 
     path = str(tmp_path / "store")
     table = publish_incremental(inputs, path, 1, since).collect()
@@ -82,3 +91,27 @@ def test_registered_table_reads_the_same_cells(spark, data_dir, tmp_path):
     publish_run(inputs, path, run_id=1, table="rec_results")
     assert spark.table("rec_results").where(F.col("run_id") == 1).count() > 0
     spark.sql("DROP TABLE rec_results")
+
+
+def test_compaction_keeps_current_values(spark, tmp_path):
+    t1 = dt.datetime(2025, 1, 1)
+    store = CellStore(spark, str(tmp_path / "a"))
+    store.ensure(spark.createDataFrame([("r", "f", "q", "v1", t1), ("s", "f", "q", "x", t1)], CELLS))
+    store.write_run(1, spark.createDataFrame([("r", "f", "q", "v2", t1)], CELLS))
+    dead = spark.createDataFrame([("s", "f", "q", None, t1)], CELLS).withColumn("deleted", F.lit(True))
+    store.write_run(2, dead)
+    new = store.compact_into(str(tmp_path / "b"))
+    assert sorted((r.row_key, r.value) for r in new.current().collect()) == [("r", "v2")]
+    assert sorted(map(tuple, new.current().collect())) == sorted(map(tuple, store.current().collect()))
+
+
+def test_folder_without_optional_tables(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    folder = tmp_path / "inputs"
+    folder.mkdir()
+    for name in ("allow_list", "deny_list", "item_lookup_cells", "user_lookup_cells",
+                 "model_metadata", "user_factors", "item_factors"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), folder / f"{name}.parquet")
+    inputs = RecInputs.from_folder(spark, str(folder))
+    assert inputs.ratings is None and inputs.campaign is None and inputs.store_cells is None
+    assert jobs.batch_recommendations(spark, str(folder)).count() == jobs.batch_recommendations(spark, src).count()
