@@ -52,7 +52,8 @@ def tied_item_vectors(item_factors: DataFrame, rank: int) -> DataFrame:
         .agg(F.min("id").alias("group_min_id"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    groups = broadcast_if_small(groups, F.size("vec") * F.lit(8) + F.lit(48))
+    # at most one group per valid item, so the valid items bound its size
+    groups = broadcast_if_small(groups, F.size("vec") * F.lit(8) + F.lit(48), bound=norm)
     return norm.join(groups, on="vec", how="inner").select(
         F.col("id").alias("item_id"), "group_min_id", "group_size"
     )

@@ -28,14 +28,23 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(raw)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int | None = None) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame,
+    row_bytes: Column,
+    limit: int | None = None,
+    bound: DataFrame | None = None,
+) -> DataFrame:
     """``df`` marked for broadcast when its measured size is under ``limit``.
 
-    ``row_bytes`` estimates one row's size.  The measurement is one
-    aggregate job over ``df``.
+    ``row_bytes`` gives one row's size.  The measurement is one aggregate
+    job, over ``df`` itself or, when ``bound`` is given, over a cheaper table
+    whose measured size is known to bound ``df``'s (for example the input
+    rows a derived table is made from, each producing at most one row no
+    larger than ``row_bytes``).
     """
     limit = broadcast_limit(df) if limit is None else limit
     if limit < 0:
         return df
-    size = df.agg(F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")).first()["b"]
+    measured = df if bound is None else bound
+    size = measured.agg(F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")).first()["b"]
     return F.broadcast(df) if size <= limit else df
