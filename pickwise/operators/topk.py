@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import is_valid_vector
+from pickwise.operators.sizing import broadcast_if_small
+from pickwise.session import fresh_subdir
 
 # The block functions run in Python workers; ship them by value so executors
 # need numpy and pyarrow but not this package.
@@ -206,18 +208,17 @@ def _score_blocks(rank: int, k: int):
     return score
 
 
-def pair_blocks(user_blocks: DataFrame, item_blocks: DataFrame) -> DataFrame:
+def pair_blocks(user_blocks: DataFrame, item_side: DataFrame) -> DataFrame:
     """Every user block next to every item block.
 
     This is the blocked form of the all-pairs product that exact top-k
     requires: its row count is (user blocks x item blocks), and each row is
     consumed in one task without ever materialising a pair of single
-    vectors.  Spark broadcasts the item blocks when their measured size is
-    under the broadcast threshold and otherwise runs a partitioned
-    Cartesian product of the two block tables.
+    vectors.  ``item_blocks`` decides whether the item side is broadcast
+    (measured small) or joined as a partitioned Cartesian product.
     """
     u = user_blocks.select(F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs"))
-    i = item_blocks.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"))
+    i = item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"))
     return u.crossJoin(i)
 
 
@@ -228,6 +229,7 @@ def block_candidates(
     k: int,
     user_block: int = 4096,
     item_block: int = 8192,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Each user's best ``k`` items within every item block.
 
@@ -244,8 +246,31 @@ def block_candidates(
     if users.rdd.getNumPartitions() < target:
         users = users.repartition(target, "id")
     ub = blockify(users, rank, user_block)
-    ib = blockify(items, rank, item_block)
-    return pair_blocks(ub, ib).mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
+    return pair_blocks(ub, item_blocks(items, rank, item_block, broadcast_limit)).mapInArrow(
+        _score_blocks(rank, k), CANDIDATE_SCHEMA
+    )
+
+
+def item_blocks(
+    items: DataFrame, rank: int, item_block: int, broadcast_limit: int | None = None
+) -> DataFrame:
+    """The catalogue as blocks, placed for the all-pairs product.
+
+    The valid item vectors are measured (one aggregate job).  Under the
+    session's broadcast threshold the blocks are broadcast, so every user
+    partition streams past one in-memory copy.  Above it they are written
+    once to the shared work folder and read back: the partitioned Cartesian
+    product then reads finished blocks instead of re-running the scan and
+    the packing in each of its tasks, and the read-back table's file sizes
+    give Spark an honest size for planning.
+    """
+    blocks = blockify(items, rank, item_block)
+    placed = broadcast_if_small(blocks, F.lit(rank * 8 + 24), limit=broadcast_limit, bound=items)
+    if placed is not blocks:
+        return placed
+    path = fresh_subdir(items.sparkSession, "item-blocks")
+    blocks.write.parquet(path)
+    return items.sparkSession.read.parquet(path)
 
 
 def keep_top_k(candidates: DataFrame, k: int) -> DataFrame:
@@ -265,6 +290,7 @@ def recommend_top_k(
     k: int = 3,
     user_block: int = 4096,
     item_block: int = 8192,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """For every user with a valid vector, the ``k`` best items.
 
@@ -277,7 +303,7 @@ def recommend_top_k(
         raise ValueError("k must be at least 1")
     users = valid_factors(user_factors, rank)
     items = valid_factors(item_factors, rank)
-    cands = block_candidates(users, items, rank, k, user_block, item_block)
+    cands = block_candidates(users, items, rank, k, user_block, item_block, broadcast_limit)
     return keep_top_k(cands, k)
 
 

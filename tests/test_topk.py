@@ -77,3 +77,19 @@ def test_plan_keeps_python_to_the_block_multiply(spark):
     plan = recommend_top_k(users, items, 3, k=2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_large_catalogue_path_matches(spark):
+    """With broadcasting ruled out, item blocks are written and paired by a
+    partitioned Cartesian product; the result must not change."""
+    users = random_factors(spark, 40, 4, seed=6)
+    items = random_factors(spark, 30, 4, seed=7, dup_every=4)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = recommend_top_k(users, items, 4, k=3, user_block=6, item_block=5)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan
+        assert sorted(got.collect()) == sorted(brute_force(users, items, 4, 3).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
