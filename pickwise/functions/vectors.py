@@ -37,19 +37,42 @@ def vector_problem(features: Column | str, rank: int | Column) -> Column:
 
 
 def is_valid_vector(features: Column | str, rank: int | Column) -> Column:
-    """True when the vector has the model's rank and only finite elements."""
+    """True when the vector has the model's rank and only finite elements.
+
+    With a known integer rank the element checks are unrolled into plain
+    expressions, which whole-stage code generation compiles; higher-order
+    functions such as ``forall`` are interpreted row by row.
+    """
     v = _col(features)
-    r = rank if isinstance(rank, Column) else F.lit(int(rank))
-    return F.coalesce(
-        v.isNotNull()
-        & (F.size(v) == r)
-        & F.forall(v, lambda x: x.isNotNull() & _is_finite(x)),
-        F.lit(False),
-    )
+    if isinstance(rank, Column):
+        return F.coalesce(
+            v.isNotNull()
+            & (F.size(v) == rank)
+            & F.forall(v, lambda x: x.isNotNull() & _is_finite(x)),
+            F.lit(False),
+        )
+    ok = v.isNotNull() & (F.size(v) == int(rank))
+    for i in range(1, int(rank) + 1):
+        # try_element_at never raises, whatever order the checks run in
+        x = F.try_element_at(v, F.lit(i))
+        ok = ok & x.isNotNull() & _is_finite(x)
+    return F.coalesce(ok, F.lit(False))
+
 
+def dot(a: Column | str, b: Column | str, rank: int | None = None) -> Column:
+    """Dot product of two equal-length double arrays, summed left to right.
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    """Dot product of two equal-length double arrays, summed left to right."""
+    With ``rank`` given (vectors already checked to have that length) the
+    sum is unrolled into ``a[0]*b[0] + a[1]*b[1] + ...``, evaluated in the
+    same left-to-right order, so both forms give identical bits.
+    """
+    if rank is not None:
+        x, y = _col(a), _col(b)
+        total = None
+        for i in range(int(rank)):
+            term = x.getItem(i) * y.getItem(i)
+            total = term if total is None else total + term
+        return total if total is not None else F.lit(0.0)
     return F.aggregate(
         F.zip_with(_col(a), _col(b), lambda x, y: x * y),
         F.lit(0.0).cast("double"),

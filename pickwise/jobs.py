@@ -436,14 +436,16 @@ def score_rated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Model score of every distinct rated pair with valid vectors."""
     run = _run(spark, folder)
     return ratings.score_rated_pairs(
-        run.inputs.require("ratings"), run.valid_users, run.valid_items
+        run.inputs.require("ratings"), run.valid_users, run.valid_items, run.rank
     )
 
 
 def evaluate_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE and MAE of the model on the recorded ratings."""
     run = _run(spark, folder)
-    return ratings.evaluate_model(run.inputs.require("ratings"), run.valid_users, run.valid_items)
+    return ratings.evaluate_model(
+        run.inputs.require("ratings"), run.valid_users, run.valid_items, run.rank
+    )
 
 
 def train_factor_model(

@@ -58,7 +58,7 @@ def _with_vectors(pairs: DataFrame, valid_users: DataFrame, valid_items: DataFra
 
 
 def score_rated_pairs(
-    ratings: DataFrame, valid_users: DataFrame, valid_items: DataFrame
+    ratings: DataFrame, valid_users: DataFrame, valid_items: DataFrame, rank: int | None = None
 ) -> DataFrame:
     """Model score of every distinct rated (user, item) pair.
 
@@ -68,11 +68,13 @@ def score_rated_pairs(
     """
     pairs = ratings.select("user_id", "item_id").distinct()
     return _with_vectors(pairs, valid_users, valid_items).select(
-        "user_id", "item_id", dot("_u", "_i").alias("score")
+        "user_id", "item_id", dot("_u", "_i", rank).alias("score")
     )
 
 
-def evaluate_model(ratings: DataFrame, valid_users: DataFrame, valid_items: DataFrame) -> DataFrame:
+def evaluate_model(
+    ratings: DataFrame, valid_users: DataFrame, valid_items: DataFrame, rank: int | None = None
+) -> DataFrame:
     """How well the model reproduces recorded ratings.
 
     Over usable ratings whose user and item have valid vectors (repeated rows
@@ -81,7 +83,7 @@ def evaluate_model(ratings: DataFrame, valid_users: DataFrame, valid_items: Data
     """
     scored = _with_vectors(
         usable_ratings(ratings).select("user_id", "item_id", "rating"), valid_users, valid_items
-    ).select((dot("_u", "_i") - F.col("rating")).alias("err"))
+    ).select((dot("_u", "_i", rank) - F.col("rating")).alias("err"))
     return scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),

@@ -12,6 +12,9 @@ everything else in the job is small next to it.  The plan is blocked:
    stays bounded whatever the block sizes, and emits only each user's best
    ``k`` items of that item block.  Only ``k`` rows per user per item block
    ever leave the task.
+   Arrow hands the block pairs to Python in batches bounded by
+   ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds only a
+   few pairs at a time.
 3. A ``row_number`` window keeps the best ``k`` per user across item blocks.
    Catalyst plans it with a partial ``WindowGroupLimit`` before the shuffle,
    so each map task already cuts its output to ``k`` rows per user.
@@ -43,7 +46,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "ids array<bigint>, vecs binary"
 CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double"
-TOP_K_COLUMNS = ["user_id", "rank", "item_id", "score"]
 
 # Rows of the user matrix multiplied at once inside a task; bounds the score
 # buffer to SCORE_CHUNK x item_block doubles.

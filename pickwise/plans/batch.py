@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators import lists, lookups, model_checks, recs, sizing, topk
+from pickwise.operators import lookups, model_checks, recs, sizing, topk
 from pickwise.plans.inputs import RecInputs
 
 
@@ -60,11 +60,6 @@ class RecommendationRun:
 
     # -- lists and lookups --------------------------------------------------
 
-    @cached_property
-    def kept_entries(self) -> DataFrame:
-        """Allow entries not removed by an identical deny line."""
-        return lists.subtract_lists(self.inputs.allow, self.inputs.deny)
-
     @cached_property
     def item_lookup(self) -> DataFrame:
         return lookups.decode_item_lookup(self.inputs.item_cells)
@@ -82,9 +77,7 @@ class RecommendationRun:
     @cached_property
     def eligible(self) -> DataFrame:
         """``item_key, line, item_id`` of every surviving entry with an id."""
-        return self.kept_entries.join(self.item_lookup, on="item_key", how="inner").select(
-            "item_key", "line", "item_id"
-        )
+        return lookups.eligible_items(self.inputs.allow, self.inputs.deny, self.item_lookup)
 
     @cached_property
     def eligible_keys(self) -> DataFrame:

@@ -32,7 +32,6 @@ from pickwise.sources.cells import current_cells
 STORE_SCHEMA = (
     "row_key string, family string, qualifier string, value string, ts timestamp, deleted boolean"
 )
-STORE_COLUMNS = ["row_key", "family", "qualifier", "value", "ts", "deleted"]
 BASE_RUN = 0
 
 

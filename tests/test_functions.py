@@ -83,3 +83,20 @@ def test_square_widens_and_nulls_overflow(spark):
     assert got[3037000500] is None
     assert got[None] is None
     assert not math.isnan(float(got[1]))
+
+
+def test_unrolled_dot_matches_the_sequential_sum(spark):
+    import random
+
+    from pickwise.functions.vectors import dot
+
+    rnd = random.Random(3)
+    rows = [([rnd.uniform(-1e3, 1e3) for _ in range(5)], [rnd.uniform(-1, 1) for _ in range(5)]) for _ in range(50)]
+    df = spark.createDataFrame(rows, "a array<double>, b array<double>")
+    got = df.select(dot("a", "b").alias("x"), dot("a", "b", 5).alias("y")).collect()
+    assert all(r.x == r.y for r in got)
+    for (a, b), r in zip(rows, got):
+        acc = 0.0
+        for p, q in zip(a, b):
+            acc += p * q
+        assert r.y == acc
