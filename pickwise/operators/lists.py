@@ -126,16 +126,21 @@ def deny_effect_summary(allow: DataFrame, deny: DataFrame) -> DataFrame:
     * ``kept`` -- neither.
 
     One row per outcome that occurs: ``outcome, rows, keys``.  Both lookups
-    are left joins against de-duplicated deny lines and deny keys.
+    are left joins of the distinct allow lines against de-duplicated deny
+    lines and deny keys.
     """
     deny_lines = deny.select("line").distinct().withColumn("_line_hit", F.lit(True))
     deny_keys = key_lines(deny).select("item_key").distinct().withColumn("_key_hit", F.lit(True))
+    # allow rows are counted per distinct line first, so repeated lines
+    # reach the joins as one row each
+    lines = allow.groupBy("line").agg(F.count(F.lit(1)).alias("_n"))
     classified = (
-        key_lines(allow)
+        lines.select(first_token("line").alias("item_key"), "line", "_n")
         .join(deny_lines, on="line", how="left")
         .join(deny_keys, on="item_key", how="left")
         .select(
             "item_key",
+            "_n",
             F.when(F.col("_line_hit"), F.lit("removed"))
             .when(F.col("_key_hit"), F.lit("key_denied_only"))
             .otherwise(F.lit("kept"))
@@ -143,5 +148,5 @@ def deny_effect_summary(allow: DataFrame, deny: DataFrame) -> DataFrame:
         )
     )
     return classified.groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("item_key").alias("keys")
+        F.sum("_n").cast("bigint").alias("rows"), F.countDistinct("item_key").alias("keys")
     )

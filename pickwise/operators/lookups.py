@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.ids import parse_model_id
+from pickwise.functions.text import first_token
 from pickwise.functions.vectors import is_valid_vector
 from pickwise.operators.lists import key_lines, subtract_lists
 from pickwise.sources.cells import current_column
@@ -83,15 +84,25 @@ def eligible_items(allow: DataFrame, deny: DataFrame, item_lookup: DataFrame) ->
     )
 
 
-def eligible_item_keys(eligible: DataFrame) -> DataFrame:
+def eligible_item_keys(allow: DataFrame, deny: DataFrame, item_lookup: DataFrame) -> DataFrame:
     """Eligible entries folded to ``item_id, item_key, copies``.
 
-    ``copies`` counts the eligible rows of the pair (repeated allow lines).
-    Joining picks to this table instead of the raw entries keeps the join
-    and the later shuffles one row per distinct pair; the repeats are
-    restored only where the output lists them.
+    The same rows as ``eligible_items``, counted per (id, key): ``copies`` is
+    the number of eligible allow rows of the pair.  Allow lines are counted
+    per distinct line *before* the deny anti join and the lookup join
+    (a partial aggregate, combined map-side), so a line repeated millions of
+    times travels as one row and cannot form a hot join key.  Joining picks
+    to this table keeps later shuffles at one row per distinct pair; the
+    repeats are restored only where a result lists them.
     """
-    return eligible.groupBy("item_id", "item_key").agg(F.count(F.lit(1)).alias("copies"))
+    lines = allow.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    kept = lines.join(deny.select("line").distinct(), on="line", how="left_anti")
+    keyed = kept.select(first_token("line").alias("item_key"), "copies")
+    return (
+        keyed.join(item_lookup, on="item_key", how="inner")
+        .groupBy("item_id", "item_key")
+        .agg(F.sum("copies").cast("bigint").alias("copies"))
+    )
 
 
 def items_by_model_id(eligible: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ class RecommendationRun:
         never shuffled by item (where one popular item would form a hot
         partition).
         """
-        keys = lookups.eligible_item_keys(self.eligible)
+        keys = lookups.eligible_item_keys(self.inputs.allow, self.inputs.deny, self.item_lookup)
         # At most one row per allow line, each no larger than the line plus
         # an id and a count: measuring the allow list bounds the table.
         return sizing.broadcast_if_small(
