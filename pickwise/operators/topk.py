@@ -240,13 +240,13 @@ def block_candidates(
     block.
     """
     spark = users.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    # Few large input files give few user partitions; spread the rows before
-    # packing so that every core gets blocks to multiply.  Hashing on the id
-    # keeps the placement deterministic when a task is retried.  Large
-    # inputs already arrive in many partitions and are packed in place.
-    if users.rdd.getNumPartitions() < target:
-        users = users.repartition(target, "id")
+    # Spread the users evenly over the shuffle partitions before packing, so
+    # every core gets blocks to multiply whatever the input's file layout.
+    # Moving a user's vector costs far less than scoring it against the
+    # catalogue, and hashing on the id keeps the placement deterministic
+    # when a task is retried.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    users = users.repartition(max(parts, 1), "id")
     ub = blockify(users, rank, user_block)
     return pair_blocks(ub, item_blocks(items, rank, item_block, broadcast_limit)).mapInArrow(
         _score_blocks(rank, k), CANDIDATE_SCHEMA
