@@ -226,19 +226,26 @@ def pair_blocks(user_blocks: DataFrame, item_side: DataFrame) -> DataFrame:
 
 def block_candidates(
     users: DataFrame,
-    items: DataFrame,
+    items: DataFrame | None,
     rank: int,
     k: int,
     user_block: int = 4096,
     item_block: int = 8192,
     broadcast_limit: int | None = None,
+    item_side: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's best ``k`` items within every item block.
 
-    ``users`` and ``items`` must already hold only valid vectors.  Returns
-    ``user_id, item_id, score`` with at most ``k`` rows per user per item
-    block.
+    ``users`` and ``items`` must already hold only valid vectors; instead of
+    ``items``, an already placed ``item_side`` (from ``item_blocks``) can be
+    given, so that several scorings against one catalogue pack and measure
+    it once.  Returns ``user_id, item_id, score`` with at most ``k`` rows
+    per user per item block.
     """
+    if item_side is None:
+        if items is None:
+            raise ValueError("give items or item_side")
+        item_side = item_blocks(items, rank, item_block, broadcast_limit)
     spark = users.sparkSession
     # Spread the users evenly over the shuffle partitions before packing, so
     # every core gets blocks to multiply whatever the input's file layout.
@@ -248,9 +255,7 @@ def block_candidates(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     users = users.repartition(max(parts, 1), "id")
     ub = blockify(users, rank, user_block)
-    return pair_blocks(ub, item_blocks(items, rank, item_block, broadcast_limit)).mapInArrow(
-        _score_blocks(rank, k), CANDIDATE_SCHEMA
-    )
+    return pair_blocks(ub, item_side).mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
 
 
 def item_blocks(

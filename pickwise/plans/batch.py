@@ -53,6 +53,7 @@ class RecommendationRun:
         """
         self.__dict__["eligible_keys"] = other.eligible_keys
         self.__dict__["valid_items"] = other.valid_items
+        self.__dict__["item_side"] = other.item_side
 
     @property
     def rank(self) -> int:
@@ -109,10 +110,17 @@ class RecommendationRun:
     def valid_items(self) -> DataFrame:
         return topk.valid_factors(self.inputs.model.items, self.rank)
 
+    @cached_property
+    def item_side(self) -> DataFrame:
+        """The catalogue packed into blocks and placed for the block product."""
+        return topk.item_blocks(self.valid_items, self.rank, 8192)
+
     @cached_property
     def top_k(self) -> DataFrame:
         """``user_id, rank, item_id, score`` over the whole catalogue."""
-        cands = topk.block_candidates(self.valid_users, self.valid_items, self.rank, self.k)
+        cands = topk.block_candidates(
+            self.valid_users, None, self.rank, self.k, item_side=self.item_side
+        )
         return topk.keep_top_k(cands, self.k)
 
     @cached_property

@@ -79,8 +79,9 @@ class _Publisher:
 class UserRecommendationStream:
     """The streaming job over static lists, lookups and model.
 
-    With ``cache_item_side`` the catalogue side (eligible item keys and valid
-    item vectors) is built once and cached for the life of the stream
+    With ``cache_item_side`` the catalogue side (eligible item keys, valid
+    item vectors and their packed blocks) is built, measured and cached once
+    for the life of the stream
     instead of once per micro-batch; call ``release`` after the query ends.
     A cached block lost with an executor is recomputed from its plan.
     """
@@ -91,7 +92,7 @@ class UserRecommendationStream:
         self.base = RecommendationRun(inputs, k)
         self._cached: list[DataFrame] = []
         if cache_item_side:
-            for name in ("eligible_keys", "valid_items"):
+            for name in ("eligible_keys", "valid_items", "item_side"):
                 df = getattr(self.base, name).persist()
                 self.base.__dict__[name] = df
                 self._cached.append(df)
