@@ -33,7 +33,7 @@ def packed_cells(packed: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.lit(REC_FAMILY).alias("family"),
         F.lit(REC_QUALIFIER).alias("qualifier"),
         F.col("packed").alias("value"),
-        F.lit(run_ts).cast("timestamp").alias("ts"),
+        utc_instant(run_ts).alias("ts"),
     )
 
 
@@ -72,12 +72,27 @@ def publish_run(
     return store.current().select(*CELL_COLUMNS)
 
 
+def utc_instant(when: dt.datetime | str):
+    """A timestamp column for ``when``; times without a zone are UTC.
+
+    Spark casts zone-less text in the session time zone, so the zone is
+    made explicit here and results do not depend on session settings.
+    """
+    if isinstance(when, dt.datetime):
+        if when.tzinfo is not None:
+            when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = when.isoformat(sep=" ")
+    else:
+        text = str(when).strip()
+    rest = text[19:].lstrip("0123456789.")
+    has_zone = text.endswith("Z") or rest[:1] in ("+", "-")
+    return F.lit(text if has_zone else text + "Z").cast("timestamp")
+
+
 def changed_user_keys(user_cells: DataFrame, since: dt.datetime | str) -> DataFrame:
     """User keys whose current lookup cell was written at or after ``since``."""
     cur = current_column(user_cells, "lookup", "lookup_id")
-    return cur.where(F.col("ts") >= F.lit(since).cast("timestamp")).select(
-        F.col("row_key").alias("user_key")
-    )
+    return cur.where(F.col("ts") >= utc_instant(since)).select(F.col("row_key").alias("user_key"))
 
 
 def incremental_recommendations(

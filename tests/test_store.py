@@ -115,3 +115,18 @@ def test_folder_without_optional_tables(spark, data_dir, tmp_path):
     inputs = RecInputs.from_folder(spark, str(folder))
     assert inputs.ratings is None and inputs.campaign is None and inputs.store_cells is None
     assert jobs.batch_recommendations(spark, str(folder)).count() == jobs.batch_recommendations(spark, src).count()
+
+
+def test_times_without_zone_are_utc_in_any_session_zone(spark):
+    from pickwise.plans.publish import utc_instant
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            vals = ["2026-07-01 00:00:00", "2026-07-01T00:00:00Z", "2026-07-01 02:00:00+02:00",
+                    dt.datetime(2026, 7, 1)]
+            row = spark.range(1).select(*[utc_instant(v).cast("long").alias(f"c{i}") for i, v in enumerate(vals)]).first()
+            assert set(row) == {1782864000}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
