@@ -37,26 +37,15 @@ def vector_problem(features: Column | str, rank: int | Column) -> Column:
 
 
 def is_valid_vector(features: Column | str, rank: int | Column) -> Column:
-    """True when the vector has the model's rank and only finite elements.
-
-    With a known integer rank the element checks are unrolled into plain
-    expressions, which whole-stage code generation compiles; higher-order
-    functions such as ``forall`` are interpreted row by row.
-    """
+    """True when the vector has the model's rank and only finite elements."""
     v = _col(features)
-    if isinstance(rank, Column):
-        return F.coalesce(
-            v.isNotNull()
-            & (F.size(v) == rank)
-            & F.forall(v, lambda x: x.isNotNull() & _is_finite(x)),
-            F.lit(False),
-        )
-    ok = v.isNotNull() & (F.size(v) == int(rank))
-    for i in range(1, int(rank) + 1):
-        # try_element_at never raises, whatever order the checks run in
-        x = F.try_element_at(v, F.lit(i))
-        ok = ok & x.isNotNull() & _is_finite(x)
-    return F.coalesce(ok, F.lit(False))
+    r = rank if isinstance(rank, Column) else F.lit(int(rank))
+    return F.coalesce(
+        v.isNotNull()
+        & (F.size(v) == r)
+        & F.forall(v, lambda x: x.isNotNull() & _is_finite(x)),
+        F.lit(False),
+    )
 
 
 def dot(a: Column | str, b: Column | str, rank: int | None = None) -> Column:
