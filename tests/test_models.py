@@ -86,3 +86,23 @@ def test_item_rating_counts_text_output(spark, data_dir, tmp_path):
     lines = {tuple(r.value.split(" ")) for r in spark.read.text(out).collect()}
     want = {(str(r.item_id), str(r.n_ratings)) for r in jobs.item_rating_counts(spark, folder).collect()}
     assert lines == want
+
+
+def test_approximate_with_fewer_items_than_k(spark):
+    users = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.5]), (4, None)], "id bigint, features array<double>"
+    )
+    items = spark.createDataFrame(
+        [(10, [1.0, 1.0]), (11, [2.0, -1.0]), (12, [0.5, 3.0]), (13, [float("nan"), 1.0])],
+        "id bigint, features array<double>",
+    )
+    got = approx_topk.approximate_top_k(users, items, 2, k=10, n_clusters=2).collect()
+    per_user = {}
+    for r in got:
+        per_user.setdefault(r.user_id, []).append(r)
+    assert set(per_user) == {1, 2, 3}
+    for uid, rows in per_user.items():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == [1, 2, 3]
+        assert sorted(r.item_id for r in rows) == [10, 11, 12]
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
