@@ -44,3 +44,24 @@ def test_change_status(spark):
     )
     got = {r.user_key: r.status for r in recs.rec_changes(new, old).collect()}
     assert got == {"u1": "new", "u2": "changed", "u3": "unchanged", "u4": "stale"}
+
+
+def test_change_report_partitions_both_sides(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    report = jobs.rec_changes_vs_store(spark, folder).collect()
+    new = {r.user_key: r.packed for r in jobs.batch_recommendations(spark, folder).collect()}
+    stored = {
+        r.row_key: r.value
+        for r in jobs.current_store_cells(spark, folder).collect()
+        if (r.family, r.qualifier) == (recs.REC_FAMILY, recs.REC_QUALIFIER)
+    }
+    by_status = {}
+    for r in report:
+        by_status.setdefault(r.status, set()).add(r.user_key)
+        assert r.old_value == stored.get(r.user_key)
+        assert r.new_value == new.get(r.user_key)
+    assert len(report) == len({r.user_key for r in report}) == len(set(new) | set(stored))
+    assert by_status.get("new", set()) == set(new) - set(stored)
+    assert by_status.get("stale", set()) == set(stored) - set(new)
+    both = by_status.get("unchanged", set()) | by_status.get("changed", set())
+    assert both == set(new) & set(stored)
