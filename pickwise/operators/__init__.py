@@ -8,4 +8,5 @@
 * ``recs``         -- from ranked picks to packed, published strings
 * ``ratings``      -- rating counts, model evaluation and training
 * ``basics``       -- small general transformations (squares, overrides)
+* ``sizing``       -- measured, size-checked broadcasts
 """
