@@ -115,18 +115,23 @@ def shared_lookup_ids(decoded: dict[str, tuple[DataFrame, str, str]]) -> DataFra
 
     ``decoded`` maps a lookup name to ``(table, key column, id column)``.
     One row per ``(lookup, id)`` with at least two keys: ``n_keys`` and the
-    keys sorted by code point.  Keys are unique per lookup, so collecting
-    them per id gathers only ids that are actually shared.
+    keys sorted by code point.  Keys are unique per lookup.  Keys are first
+    counted per id (combined map-side); only the keys of shared ids are
+    then gathered into arrays, so most ids never build one.
     """
     out = None
     for name, (df, key_col, id_col) in decoded.items():
+        keys = df.select(F.col(id_col).alias("id"), F.col(key_col).alias("_key"))
+        shared = (
+            keys.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("id")
+        )
         grouped = (
-            df.groupBy(F.col(id_col).alias("id"))
+            keys.join(shared, on="id", how="left_semi")
+            .groupBy("id")
             .agg(
                 F.count(F.lit(1)).alias("n_keys"),
-                F.sort_array(F.collect_list(F.col(key_col))).alias("row_keys"),
+                F.sort_array(F.collect_list("_key")).alias("row_keys"),
             )
-            .where(F.col("n_keys") >= 2)
             .select(F.lit(name).alias("lookup"), "id", "n_keys", "row_keys")
         )
         out = grouped if out is None else out.unionByName(grouped)
