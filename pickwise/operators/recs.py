@@ -306,8 +306,11 @@ def users_without_recs(
         valid_user_ids.select(F.col("id").alias("user_id")), on="user_id", how="left_semi"
     )
     silent = known.join(published.select("user_key"), on="user_key", how="left_anti")
-    tops = top_k.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("_t")
+    # gather top-k lists only for the users being reported
+    tops = (
+        top_k.join(silent.select("user_id"), on="user_id", how="left_semi")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("_t"))
     )
     return silent.join(tops, on="user_id", how="left").select(
         "user_key",
