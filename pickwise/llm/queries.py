@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import language, near_dup, packing, repeats, token_files, url_rules, web_archive
+from pickwise.llm import decontaminate, language, licences, near_dup, packing, repeats, token_files, url_rules, web_archive
 
 URL_RULES = {
     "com/": "allow",
@@ -78,3 +78,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = repeats.cut_repeats(_read(spark, folder, "documents").select("doc_id", "text"), window=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that contains an item of the benchmark, with the item."""
+    return decontaminate.find_benchmark_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, and the sentences that tell so."""
+    found = licences.find_licences(F.col("text")).alias("found")
+    return _read(spark, folder, "documents").select("doc_id", found).select("doc_id", "found.licences", "found.sentences")
