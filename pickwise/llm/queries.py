@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, language, licences, near_dup, packing, repeats, token_files, url_rules, web_archive
+from pickwise.llm import decontaminate, language, licences, near_dup, packing, repeats, token_files, url_rules, vector_graph, web_archive
 
 URL_RULES = {
     "com/": "allow",
@@ -89,3 +89,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes, and the sentences that tell so."""
     found = licences.find_licences(F.col("text")).alias("found")
     return _read(spark, folder, "documents").select("doc_id", found).select("doc_id", "found.licences", "found.sentences")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return vector_graph.link_vectors(_read(spark, folder, "embeddings"), least=0.93)
