@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from pickwise.llm.tables import written
 from pickwise.llm.words import hash_runs, hash_words, split_words
 
-CHUNK_WORDS = 1_000_000
-GROUP_WINDOWS = 4_000_000
+CHUNK_WORDS = 400_000
+GROUP_WINDOWS = 2_000_000
 PREFIX, LONGER_PREFIX = 8, 20
 SLOTS = 1024
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")

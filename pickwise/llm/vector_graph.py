@@ -6,10 +6,10 @@
    shard of more than ``SHARD_LIMIT`` vectors is split into blocks, and each two
    blocks are searched together.
 3. Each shard links its vectors to their nearest ones and prunes these links
-   robustly: a neighbour is left out if a nearer one leads there.  The lists
+   robustly: a neighbour is left out if a nearer one is much closer to it.  The lists
    that a vector has in several shards are united.
-4. Every vector is searched in its shards.  The search starts at the medoid,
-   follows the best vectors found so far, and from there on everything in range.
+4. Every vector is searched in its shards.  The search starts at the vector's
+   own place and at medoids of the shard, follows the best vectors found so far, and from there on everything in range.
 5. Each shard audits a sample of its vectors against a full comparison.  If the
    search has missed any link, the shard is compared in full instead.
 
@@ -29,8 +29,8 @@ from pickwise.llm.components import components
 from pickwise.llm.tables import list_column, written
 
 SHARD, SHARD_LIMIT, MAX_CENTRES, OVERLAP = 1000, 8000, 16_384, 3
-NEAREST, DEGREE, DETOUR = 48, 24, 1.2
-MIN_STEPS, SLACK, QUERIES, AUDITED = 12, 0.1, 256, 64
+NEAREST, DEGREE, DETOUR = 48, 24, 3
+MEDOIDS, MIN_STEPS, SLACK, QUERIES, AUDITED = 8, 8, 0.1, 256, 64
 
 _PLACED = "id long, copies long, vector array<double>, shards array<long>"
 
@@ -55,7 +55,7 @@ def _placed(batches, centres: dict[tuple[int, int], tuple[int, np.ndarray]]):
 
 
 def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
-    """Up to ``DEGREE`` neighbours of each unit vector, near ones in different directions first."""
+    """Neighbours of each unit vector: up to ``DEGREE`` near ones in different directions, and links back."""
     out = []
     count = min(NEAREST, len(vectors) - 1)
     for start in range(0, len(vectors), QUERIES):
@@ -71,8 +71,13 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
                 kept.append(row[best])
                 open_rows &= DETOUR * between[best] > distance
                 open_rows[best] = False
-            out.append(np.array(kept, np.int64))
-    return out
+            out.append(kept)
+    back = [[] for _ in out]
+    for at, own in enumerate(out):
+        for neighbour in own:
+            if len(back[neighbour]) < DEGREE:
+                back[neighbour].append(at)
+    return [np.unique(np.array(own + more, np.int64)) for own, more in zip(out, back)]
 
 
 def _graph(shard: pa.Table) -> pa.Table:
@@ -81,16 +86,32 @@ def _graph(shard: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "neighbours": list_column(neighbours, pa.int64())})
 
 
-def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
-    """Which vectors (columns) the search finds within ``least`` of each query (rows).
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where those of ``wanted`` that are in the sorted ``ids`` are."""
+    found = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return found[ids[found] == wanted]
 
-    ``lists`` has a row of neighbours for each vector, filled up with its own place.
+
+def fill_up(neighbours: list[np.ndarray]) -> np.ndarray:
+    """The lists as rows of one array, filled up with the row's own place."""
+    lists = np.tile(np.arange(len(neighbours))[:, None], max(1, *map(len, neighbours), 1))
+    for row, own in zip(lists, neighbours):
+        row[: len(own)] = own
+    return lists
+
+
+def range_search(vectors: np.ndarray, lists: np.ndarray, places: np.ndarray, least: float) -> np.ndarray:
+    """Which vectors (columns) the search finds within ``least`` of those at ``places`` (rows).
+
+    ``lists`` has the places of each vector's neighbours, from ``fill_up``.
     """
-    medoid = int(np.argmax(vectors @ vectors.sum(axis=0)))
+    parts = np.array_split(np.arange(len(vectors)), min(MEDOIDS, len(vectors)))
+    medoids = [x[np.argmax(vectors[x] @ vectors[x].sum(axis=0))] for x in parts]
+    queries = vectors[places]
     seen = np.full((len(queries), len(vectors)), -np.inf)
-    seen[:, medoid] = queries @ vectors[medoid]
-    waiting = np.zeros(seen.shape, bool)
-    waiting[:, medoid] = True
+    seen[:, medoids] = queries @ vectors[medoids].T
+    seen[np.arange(len(places)), places] = 1
+    waiting = seen > -np.inf
     step = 0
     while True:
         rank = np.where(waiting, seen, -np.inf)
@@ -133,21 +154,16 @@ def _links(shard: pa.Table, least: float) -> pa.Table:
     vectors, shards, (number, low, high) = _matrix(shard.column("vector")), shard.column("shards").to_pylist(), (
         shard.column(x)[0].as_py() for x in ("shard", "low", "high")
     )
-    lists = np.tile(np.arange(len(ids))[:, None], DEGREE * OVERLAP)
-    for at, neighbours in enumerate(shard.column("neighbours")):
-        own = neighbours.values.to_numpy()
-        place = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
-        place = place[ids[place] == own][: lists.shape[1]]
-        lists[at, : len(place)] = place
+    lists = fill_up([_places(ids, x.values.to_numpy()) for x in shard.column("neighbours")])
 
     sample = np.linspace(0, len(ids) - 1, min(AUDITED, len(ids))).astype(int)
-    complete = (range_search(vectors, lists, vectors[sample], least) == (vectors[sample] @ vectors.T >= least)).all()
+    complete = (range_search(vectors, lists, sample, least) == (vectors[sample] @ vectors.T >= least)).all()
     # a pair counts in the first shard that both vectors share, and there in its own two blocks
     earlier = [{x for x in own if x < number} for own in shards]
     counts, groups = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(ids), QUERIES):
-        queries = vectors[start : start + QUERIES]
-        found = range_search(vectors, lists, queries, least) if complete else queries @ vectors.T >= least
+        places = np.arange(start, min(start + QUERIES, len(ids)))
+        found = range_search(vectors, lists, places, least) if complete else vectors[places] @ vectors.T >= least
         row, node = np.nonzero(found)
         row += start
         own = (row != node) & (np.minimum(blocks[row], blocks[node]) == low) & (np.maximum(blocks[row], blocks[node]) == high)
