@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.session import fresh_subdir
 
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _made: list[str] = []
 
 
@@ -24,9 +26,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as a Parquet work table and read back."""
-    path = new_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    """``df`` written as a Parquet work table and read back.
+
+    Meanwhile Python steps get ``BATCH_ROWS`` rows at a time, since texts are long.
+    """
+    path, conf = new_folder(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(_BATCH_SETTING)
+    conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -58,24 +58,28 @@ class TokenFileWriter:
     def __init__(self, path: str, bits: int):
         system, name = fs.FileSystem.from_uri(path)
         self._file, self._bits = system.open_output_stream(name), bits
-        self._waiting, self._offsets, self._doc_ids, self._starts = np.empty(0, "<u4"), [], [], [0]
+        self._waiting, self._size = [], 0
+        self._offsets, self._doc_ids, self._starts = [], [], [0]
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self._doc_ids.append(_NO_ID if doc_id is None else doc_id)
         self._starts.append(self._starts[-1] + len(ids))
-        self._waiting = np.concatenate([self._waiting, ids])
-        while len(self._waiting) >= BLOCK:
-            self._write_block(BLOCK)
-
-    def _write_block(self, size: int) -> None:
-        self._offsets.append(self._file.tell())
-        self._file.write(pack_bits(self._waiting[:size], self._bits))
-        self._waiting = self._waiting[size:]
+        self._waiting.append(ids)
+        self._size += len(ids)
+        if self._size >= BLOCK:
+            self._write_blocks(self._size // BLOCK * BLOCK)
+
+    def _write_blocks(self, size: int) -> None:
+        ids = np.concatenate(self._waiting)
+        for start in range(0, size, BLOCK):
+            self._offsets.append(self._file.tell())
+            self._file.write(pack_bits(ids[start : min(start + BLOCK, size)], self._bits))
+        self._waiting, self._size = [ids[size:]], len(ids) - size
 
     def close(self) -> tuple[int, int]:
         """Finish the file; the numbers of its documents and ids."""
-        if len(self._waiting):
-            self._write_block(len(self._waiting))
+        if self._size:
+            self._write_blocks(self._size)
         index, counts = self._file.tell(), (len(self._doc_ids), self._starts[-1])
         for values, kind in ((self._offsets, "<u8"), (self._doc_ids, "<i8"), (self._starts, "<u8")):
             self._file.write(np.array(values, kind).tobytes())

@@ -14,6 +14,7 @@ import numpy as np
 # Unicode's White_Space characters, as the tokenizers' own patterns see them.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+_WORDS = re.compile(f"[^{_SPACE}]+").findall
 _MARKED = re.compile(r".*[A-Za-z][.,]", re.DOTALL).fullmatch
 _CACHED_PIECES = 1_000_000
 _BATCH_CHARS = 4_000_000
@@ -31,6 +32,11 @@ class _PieceIds(dict):
         return slot
 
 
+def _lower_words(text: str) -> list[str]:
+    """Words in lower case; a capital sigma is left alone, as its lower case depends on its place."""
+    return _WORDS(text if "\u03a3" in text else text.lower())
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer in ``path``."""
 
@@ -41,6 +47,9 @@ class TextEncoder:
         # the names of special tokens are ordinary text when a document holds them
         self._tokenizer.encode_special_tokens = True
         self._ids = _PieceIds()
+        # without regard to case and white space there are fewer different pieces
+        same = {tuple(self._tokenizer.encode(x, add_special_tokens=False).ids) for x in ("a", " A")}
+        self._split = _lower_words if len(same) == 1 else _PIECES
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     @classmethod
@@ -54,7 +63,7 @@ class TextEncoder:
         """The ids of each text (none for null), four bytes each."""
         out, waiting, chars = [], [], 0
         for text in texts:
-            waiting.append(list(map(self._ids.__getitem__, _PIECES(text or ""))))
+            waiting.append(list(map(self._ids.__getitem__, self._split(text or ""))))
             chars += len(text or "")
             if chars > _BATCH_CHARS:
                 out += self._filled(waiting)

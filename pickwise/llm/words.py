@@ -12,7 +12,7 @@ import numpy as np
 import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
