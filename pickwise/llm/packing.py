@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.tables import written
-from pickwise.llm.tokens import TextEncoder
+from pickwise.llm.tokens import CACHED_PIECES, TextEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, rank long"
 _LENGTH_SHIFT = 44
@@ -97,9 +97,9 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, keep_ids: bool
+    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, keep_ids: bool, cached: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, ranks, part = TextEncoder.load(tokenizer), Counter(), TaskContext.get().partitionId()
+    encoder, ranks, part = TextEncoder.load(tokenizer, cached), Counter(), TaskContext.get().partitionId()
     end = end_id.to_bytes(4, "little")
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
@@ -135,6 +135,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 1024,
     keep_ids: bool = True,
+    cached_pieces: int = CACHED_PIECES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -142,11 +143,12 @@ def pack_documents(
 
     Columns: ``doc_id, piece, start, length, ids_crc32, ids, sequence_id,
     offset``; ``ids`` holds little-endian unsigned 32-bit ids, or null without
-    ``keep_ids``.  Null and empty texts are documents of the end id alone; rows
+    ``keep_ids``.  ``cached_pieces`` bounds the memory that a task spends on
+    tokens of words it has met.  Null and empty texts are documents of the end id alone; rows
     that repeat a document, or have no id, are packed like any other.
     """
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    pieces = texts.mapInArrow(lambda x: _cut(x, tokenizer, end_id, capacity, keep_ids), _PIECES)
+    pieces = texts.mapInArrow(lambda x: _cut(x, tokenizer, end_id, capacity, keep_ids, cached_pieces), _PIECES)
     pieces = written(pieces, "pieces")
     # rank within the task's pieces of a length -> rank among all pieces of that length
     counts = pieces.groupBy("length", "part").count()

@@ -16,7 +16,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 _WORDS = re.compile(f"[^{_SPACE}]+").findall
 _MARKED = re.compile(r".*[A-Za-z][.,]", re.DOTALL).fullmatch
-_CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_000_000  # of about 200 bytes each
 _BATCH_CHARS = 4_000_000
 _encoders: dict[str, TextEncoder] = {}
 
@@ -40,9 +40,10 @@ def _lower_words(text: str) -> list[str]:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer in ``path``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
         from tokenizers import Tokenizer
 
+        self._cached_pieces = cached_pieces
         self._tokenizer = Tokenizer.from_file(path)
         # the names of special tokens are ordinary text when a document holds them
         self._tokenizer.encode_special_tokens = True
@@ -53,10 +54,10 @@ class TextEncoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     @classmethod
-    def load(cls, path: str) -> TextEncoder:
+    def load(cls, path: str, cached_pieces: int = CACHED_PIECES) -> TextEncoder:
         """The encoder of ``path``, read once in each worker process."""
         if path not in _encoders:
-            _encoders[path] = cls(path)
+            _encoders[path] = cls(path, cached_pieces)
         return _encoders[path]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -88,6 +89,6 @@ class TextEncoder:
             slot += self._ids[stem] if stem is piece else self._ids[stem] + self._ids[piece[-1]]
             self._ids[piece] = bytes(slot)
         out = list(map(b"".join, waiting))
-        if len(self._ids) > _CACHED_PIECES:
+        if len(self._ids) > self._cached_pieces:
             self._ids.clear()
         return out
