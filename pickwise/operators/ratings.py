@@ -18,6 +18,7 @@ from pickwise.operators.sizing import broadcast_if_small
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+RATINGS_PER_BLOCK = 2_000_000
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
@@ -47,14 +48,15 @@ def item_rating_counts(item_factors: DataFrame, ratings: DataFrame) -> DataFrame
 def _with_vectors(pairs: DataFrame, valid_users: DataFrame, valid_items: DataFrame) -> DataFrame:
     """Attach both factor vectors to (user, item) rows.
 
-    The item side is broadcast when its measured size allows, so the rows of
-    a very popular item never meet in one reducer; above the threshold the
-    join is shuffled and AQE splits the hot item's partition.
+    Users come first, so the shuffle by user carries no item vectors.  The item
+    side is broadcast when its measured size allows, so the rows of a very
+    popular item never meet in one reducer; above the threshold the join is
+    shuffled and AQE splits the hot item's partition.
     """
     u = valid_users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     i = valid_items.select(F.col("id").alias("item_id"), F.col("features").alias("_i"))
     i = broadcast_if_small(i, F.size("_i") * F.lit(8) + F.lit(32))
-    return pairs.join(i, on="item_id", how="inner").join(u, on="user_id", how="inner")
+    return pairs.join(u, on="user_id", how="inner").join(i, on="item_id", how="inner")
 
 
 def score_rated_pairs(
@@ -102,8 +104,10 @@ def train_factors(
     """Fit user and item factors to usable ratings with Spark's ALS.
 
     ALS partitions users and items into blocks and exchanges only the factor
-    blocks each iteration, so it scales with the cluster; it checkpoints its
-    lineage to the session's checkpoint folder every few iterations.
+    blocks each iteration.  By default there is a block for each
+    ``RATINGS_PER_BLOCK`` ratings and at least one for each core, so training
+    scales with the data and the cluster.  ALS checkpoints its lineage to the
+    session's checkpoint folder every few iterations.
     Returns ``(user_factors, item_factors)`` as ``id bigint, features
     array<double>``.
     """
@@ -126,9 +130,10 @@ def train_factors(
         implicitPrefs=False,
         checkpointInterval=5,
     )
-    if num_blocks:
-        als = als.setNumBlocks(num_blocks)
-    model = als.fit(used)
+    if not num_blocks:
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        num_blocks = max(cores, -(-used.count() // RATINGS_PER_BLOCK))
+    model = als.setNumBlocks(num_blocks).fit(used)
 
     def widen(df: DataFrame) -> DataFrame:
         return df.select(

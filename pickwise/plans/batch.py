@@ -93,7 +93,7 @@ class RecommendationRun:
         # At most one row per allow line, each no larger than the line plus
         # an id and a count: measuring the allow list bounds the table.
         return sizing.broadcast_if_small(
-            keys, F.length("line") + F.lit(48), bound=self.inputs.allow
+            keys, F.octet_length("line") + F.lit(48), bound=self.inputs.allow
         )
 
     # -- model --------------------------------------------------------------

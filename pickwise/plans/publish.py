@@ -17,7 +17,7 @@ from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
-from pickwise.sources.cells import current_column
+from pickwise.sources.cells import scan_cell_column
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value"]
 
@@ -59,16 +59,14 @@ def publish_run(
     The store starts from ``inputs.store_cells`` when it does not exist yet.
     The caller supplies an increasing ``run_id``; repeating a run id (for
     example after a failure) rewrites the same partition, so the stored
-    table comes out the same.  When ``table`` is given, the store is also
-    registered under that catalog name.
+    table comes out the same.  When ``table`` is given, that catalog name
+    shows the current cells.
     """
     store = CellStore(inputs.spark, store_path)
     store.ensure(seed=inputs.store_cells)
     if table:
         store.register(table)
     publish_packed(store, RecommendationRun(inputs, k).packed, run_id, run_ts)
-    if table:
-        inputs.spark.catalog.recoverPartitions(table)
     return store.current().select(*CELL_COLUMNS)
 
 
@@ -90,9 +88,13 @@ def utc_instant(when: dt.datetime | str):
 
 
 def changed_user_keys(user_cells: DataFrame, since: dt.datetime | str) -> DataFrame:
-    """User keys whose current lookup cell was written at or after ``since``."""
-    cur = current_column(user_cells, "lookup", "lookup_id")
-    return cur.where(F.col("ts") >= utc_instant(since)).select(F.col("row_key").alias("user_key"))
+    """User keys whose current lookup cell was written at or after ``since``.
+
+    A key's latest version is that recent exactly if any version is, so the
+    scan itself drops older cells.
+    """
+    recent = scan_cell_column(user_cells, "lookup", "lookup_id").where(F.col("ts") >= utc_instant(since))
+    return recent.select(F.col("row_key").alias("user_key")).distinct()
 
 
 def incremental_recommendations(

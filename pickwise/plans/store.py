@@ -1,22 +1,21 @@
-"""The keyed result table, kept as Parquet cells partitioned by run.
+"""The keyed result table, kept as Parquet cells in one folder for each run.
 
 Plain Parquet has no in-place update, and overwriting a folder that the same
 plan reads deletes the input before it is read.  The store therefore keeps a
-log of runs: every run (or streaming micro-batch) writes its cells into its
-own ``run_id=<n>`` partition, and readers take, for each cell address, the
-version with the highest ``(run_id, ts)``.
-
-* Upsert: a run's cells win over every earlier version of the same cell;
-  all other cells are untouched.  Nothing is ever deleted from disk.
-* Idempotent: a run rewrites only its own partition (dynamic partition
-  overwrite), so repeating a run, or restarting it after a stop at any
-  point, leaves exactly one copy of its cells.  Files of an unfinished
-  write stay in Spark's hidden staging folders and are never read.
+log: every run writes its cells into a partition of its own, named by the
+writer, its run number and the run's place in the log.  Readers take, for each
+cell address, the version with the highest ``(place, ts)``.
+
+* Upsert: a run's cells win over every earlier version of the same cell; all
+  other cells are untouched.  A run is later than what was there when it first
+  wrote, whatever the writers' own numbers are, so batch jobs and streams can
+  share a store.
+* Idempotent: a run that is repeated keeps its place and replaces its own
+  partition, also with no cells at all.
 * Deletion of a published value is a tombstone (``deleted = true``) that
   hides the cell from readers.
 
-The run log grows by one partition per run; compacting old runs into a new
-base partition is a plain rewrite of ``current()`` when that matters.
+The log grows by one partition per run; ``compact_into`` starts a new one.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ from pickwise.sources.cells import current_cells
 STORE_SCHEMA = (
     "row_key string, family string, qualifier string, value string, ts timestamp, deleted boolean"
 )
+LOG_SCHEMA = f"{STORE_SCHEMA}, writer string, run_id bigint, place bigint"
 BASE_RUN = 0
 
 
@@ -61,14 +61,29 @@ class CellStore:
         if self.exists():
             return
         base = seed if seed is not None else self.spark.createDataFrame([], STORE_SCHEMA)
-        self.write_run(BASE_RUN, base)
-
-    def write_run(self, run_id: int, cells: DataFrame) -> None:
-        """Write one run's cells, replacing only that run's partition.
+        self.write_run(BASE_RUN, base, writer="base")
+
+    def _place(self, writer: str, run_id: int) -> int:
+        """The run's place in the log: its old one if it is repeated, else the next."""
+        if not self.exists():
+            return 0
+        runs = self.versions().select("writer", "run_id", "place").distinct().collect()
+        for run in runs:
+            if (run["writer"], run["run_id"]) == (writer, run_id):
+                return run["place"]
+        latest = max((x["run_id"] for x in runs if x["writer"] == writer), default=run_id)
+        if run_id < latest:
+            raise ValueError(f"run {run_id} of {writer} is older than its run {latest}, which is stored")
+        return max((x["place"] for x in runs), default=0) + 1
+
+    def write_run(self, run_id: int, cells: DataFrame, writer: str = "batch") -> None:
+        """Write one run's cells, replacing what the same run has written before.
 
         ``cells`` has ``row_key, family, qualifier, value, ts`` and optionally
-        ``deleted``.
+        ``deleted``.  A new run of a writer must have a higher number than its
+        stored ones.
         """
+        place = self._place(writer, int(run_id))
         if "deleted" not in cells.columns:
             cells = cells.withColumn("deleted", F.lit(False))
         (
@@ -80,20 +95,17 @@ class CellStore:
                 F.col("ts").cast("timestamp"),
                 F.col("deleted").cast("boolean"),
             )
-            .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path)
+            .parquet(f"{self.path}/writer={writer}/run_id={int(run_id)}/place={place}")
         )
 
     def versions(self) -> DataFrame:
-        """Every stored version with its ``run_id``."""
-        return self.spark.read.parquet(self.path)
+        """Every stored version with its ``writer``, ``run_id`` and ``place``."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def current(self, include_deleted: bool = False) -> DataFrame:
         """The current value of every cell: ``row_key, family, qualifier, value, ts``."""
-        cur = current_cells(self.versions(), version_order=("run_id", "ts"), extra=("deleted",))
+        cur = current_cells(self.versions(), version_order=("place", "ts"), extra=("deleted",))
         if not include_deleted:
             cur = cur.where(~F.coalesce(F.col("deleted"), F.lit(False)))
         return cur.select("row_key", "family", "qualifier", "value", "ts")
@@ -110,13 +122,18 @@ class CellStore:
         target = CellStore(self.spark, path)
         if target.exists():
             raise ValueError(f"compaction target {path} already holds a store")
-        target.write_run(BASE_RUN, self.current())
+        target.write_run(BASE_RUN, self.current(), writer="base")
         return target
 
     def register(self, table: str) -> None:
-        """Expose the store as catalog table ``table`` (created only when absent)."""
+        """Make catalog name ``table`` a view of the current cells."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({STORE_SCHEMA}, run_id bigint) "
-            f"USING parquet PARTITIONED BY (run_id) LOCATION '{self.path}'"
+            f"""CREATE OR REPLACE VIEW {table} AS
+            SELECT row_key, family, qualifier, latest.value, latest.ts
+            FROM (
+              SELECT row_key, family, qualifier,
+                     max_by(struct(value, ts, deleted), struct(place, ts)) AS latest
+              FROM parquet.`{self.path}` GROUP BY row_key, family, qualifier
+            )
+            WHERE NOT coalesce(latest.deleted, false)"""
         )
-        self.spark.catalog.recoverPartitions(table)

@@ -11,14 +11,17 @@ upserts the result table:
 * a key whose current value is invalid, or whose picks were all filtered
   out, gets a tombstone, so an earlier list does not linger.
 
-Each micro-batch writes its own run partition of the cell store, named after
-the epoch, so replaying an epoch after a restart rewrites the same partition:
-no user is lost or doubled.  The stream's checkpoint records the committed
-position and the state.
+Each micro-batch is a run of its own in the cell store, named after the stream's
+checkpoint folder and the epoch, so replaying an epoch after a restart rewrites
+the same partition: no user is lost or doubled, and runs of other writers stay.
+The stream's checkpoint records the committed position and the state; a stream
+that starts anew needs a new checkpoint folder.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +50,8 @@ def current_lookup_stream(cells: DataFrame) -> DataFrame:
 class _Publisher:
     """``foreachBatch`` handler: score the batch's users and upsert them."""
 
-    def __init__(self, inputs: RecInputs, store: CellStore, k: int, base: RecommendationRun):
+    def __init__(self, inputs: RecInputs, store: CellStore, k: int, base: RecommendationRun, writer: str):
+        self.writer = writer
         self.inputs = inputs
         self.store = store
         self.k = k
@@ -71,7 +75,7 @@ class _Publisher:
                 F.col("ts"),
                 F.col("packed").isNull().alias("deleted"),
             )
-            self.store.write_run(int(epoch_id) + 1, cells)
+            self.store.write_run(int(epoch_id) + 1, cells, writer=self.writer)
         finally:
             current.unpersist()
 
@@ -113,11 +117,12 @@ class UserRecommendationStream:
         """
         store = CellStore(self.inputs.spark, store_path)
         store.ensure()
+        name = f"stream-{sha256(checkpoint_path.encode()).hexdigest()[:16]}"
         writer = (
             current_lookup_stream(cell_stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_Publisher(self.inputs, store, self.k, self.base))
+            .foreachBatch(_Publisher(self.inputs, store, self.k, self.base, name))
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

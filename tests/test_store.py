@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pickwise import jobs
@@ -85,12 +86,37 @@ def test_incremental_upserts_only_changed_users(spark, data_dir, tmp_path):
         assert after[(r.user_key, "recommendation", "product")] == r.packed
 
 
-def test_registered_table_reads_the_same_cells(spark, data_dir, tmp_path):
+def test_the_named_table_shows_each_current_cell_once(spark, data_dir, tmp_path):
     inputs = RecInputs.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     path = str(tmp_path / "store")
-    publish_run(inputs, path, run_id=1, table="rec_results")
-    assert spark.table("rec_results").where(F.col("run_id") == 1).count() > 0
-    spark.sql("DROP TABLE rec_results")
+    for run_id in (1, 2):
+        current = publish_run(inputs, path, run_id=run_id, table="rec_results")
+    left = current.count() - 1
+    gone = current.limit(1).selectExpr("*", "timestamp'2026-01-01' as ts", "true as deleted")
+    CellStore(spark, path).write_run(3, gone)
+    shown = spark.table("rec_results")
+    assert shown.count() == shown.dropDuplicates(["row_key", "family", "qualifier"]).count() == left
+    assert sorted(map(tuple, shown.collect())) == sorted(map(tuple, CellStore(spark, path).current().collect()))
+    spark.sql("DROP VIEW rec_results")
+
+
+def test_writers_share_a_store(spark, tmp_path):
+    """Runs count as later in the order in which they first came, whatever their numbers are."""
+    store, now = CellStore(spark, str(tmp_path / "store")), dt.datetime(2025, 1, 1)
+
+    def write(run_id, values, writer="batch"):
+        rows = [(key, "f", "q", value, now) for key, value in values.items()]
+        store.write_run(run_id, spark.createDataFrame(rows, CELLS), writer=writer)
+        return {x.row_key: x.value for x in store.current().collect()}
+
+    store.ensure()
+    assert store.exists() and store.current().count() == 0
+    assert write(20270109, {"a": "1", "b": "1"}) == {"a": "1", "b": "1"}
+    assert write(1, {"b": "2"}, "stream") == {"a": "1", "b": "2"}
+    assert write(20270110, {"a": "3"}) == {"a": "3", "b": "2"}
+    assert write(20270110, {}) == {"a": "1", "b": "2"}
+    with pytest.raises(ValueError, match="older than its run"):
+        write(5, {"a": "4"})
 
 
 def test_compaction_keeps_current_values(spark, tmp_path):

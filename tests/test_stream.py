@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from pickwise import jobs
@@ -24,6 +25,20 @@ def test_stream_equals_batch(spark, data_dir):
     assert got == want
 
 
+@pytest.mark.parametrize("rows", [None, 0])
+def test_stream_reads_a_lookup_table_of_part_files(spark, data_dir, tmp_path, rows):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(source):
+        if name != "user_lookup_cells.parquet":
+            os.symlink(os.path.join(source, name), tmp_path / name)
+    cells = read_table(spark, source, "user_lookup_cells")
+    cells = cells.repartition(3) if rows is None else cells.limit(rows)
+    cells.write.parquet(str(tmp_path / "user_lookup_cells.parquet"))
+    got = {r.user_key: r.packed for r in jobs.stream_user_recommendations(spark, str(tmp_path)).collect()}
+    want = {r.user_key: r.packed for r in jobs.batch_recommendations(spark, str(tmp_path)).collect()}
+    assert got == want and bool(got) == (rows is None)
+
+
 def test_restart_resumes_without_loss_or_doubles(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     inputs = RecInputs.from_folder(spark, folder)
