@@ -18,6 +18,7 @@ _WORDS = re.compile(f"[^{_SPACE}]+").findall
 _MARKED = re.compile(r".*[A-Za-z][.,]", re.DOTALL).fullmatch
 CACHED_PIECES = 1_000_000  # of about 200 bytes each
 _BATCH_CHARS = 4_000_000
+_PIECES_AT_ONCE = 10_000  # bounds what the tokenizer holds besides the ids
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -75,8 +76,9 @@ class TextEncoder:
         slots, self._ids.slots = self._ids.slots, {}
         # a full stop or comma after a letter is always a token of its own
         stems = {x: x[:-1] if _MARKED(x) else x for x in slots}
-        new = [x for x in {*stems.values(), ".", ","} if not self._ids.get(x)]
-        if new:
+        unknown = [x for x in {*stems.values(), ".", ","} if not self._ids.get(x)]
+        for at in range(0, len(unknown), _PIECES_AT_ONCE):
+            new = unknown[at : at + _PIECES_AT_ONCE]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
             ends = 4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(new)), "right")
