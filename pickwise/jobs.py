@@ -218,7 +218,7 @@ def recommend_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 
 def approximate_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Top-``k`` items per user from the most promising item clusters only."""
+    """Top-``k`` items per user, skipping unpromising item clusters."""
     m = _inputs(spark, folder).model
     return approx_topk.approximate_top_k(m.users, m.items, m.rank, k)
 

@@ -4,7 +4,7 @@
 * ``lookups``      -- decoding key-to-id lookup cells and reconciling them
 * ``model_checks`` -- factor vector validation and tied vectors
 * ``topk``         -- blocked exact top-k scoring
-* ``approx_topk``  -- cluster-probing top-k for very large catalogues
+* ``approx_topk``  -- cluster-skipping top-k for very large catalogues
 * ``recs``         -- from ranked picks to packed, published strings
 * ``ratings``      -- rating counts, model evaluation and training
 * ``basics``       -- small general transformations (squares, overrides)

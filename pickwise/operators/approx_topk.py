@@ -1,32 +1,23 @@
 """Approximate top-k for very large catalogues.
 
-Exact top-k scores every user against every item.  When the catalogue is
-very large, most of that work is spent on items that cannot make a user's
-list.  This operator clusters the items and scores each user only against
-the items of the clusters most likely to hold its best items:
-
-1. Inner products are turned into distances (Bachrach et al., RecSys
-   2014): with ``M`` the largest item norm, item ``i`` becomes
-   ``[i, sqrt(M^2 - |i|^2)]`` and user ``u`` becomes ``[u / |u|, 0]``;
-   then ``|q - x|^2 = 1 + M^2 - 2 u.i / |u|``, so the nearest items are
-   the best-scoring ones.  Spark ML's k-means clusters the transformed
-   items into ``n_clusters`` clusters; the centres are ``n_clusters`` rows,
-   a bound fixed by the caller, and travel with the task functions.
-2. Each user probes the ``n_probe`` clusters whose centres are nearest to
-   it, plus more if needed so the probed clusters hold at least ``k`` items.
-   When ``n_probe`` is not given it is calibrated: a bounded sample of users
-   is scored exactly, and the smallest probe count whose clusters hold at
-   least ``target_recall`` of the sample's true top-k items is used.
-3. Users and items are packed into blocks per cluster (large clusters are
-   split by a hash of the id into several blocks, so one popular cluster is
-   spread over many tasks), user blocks are joined to the item blocks of the
-   same cluster, and the block scoring and final window of the exact
-   operator pick the top ``k``.
-
-Scores are exact dot products of the returned items; only the candidate set
-is approximate.  The work falls from users x items to about users x items x
-``n_probe / n_clusters``; how far it falls for a given recall depends on how
-clustered the item vectors are.
+Exact top-k scores every user against every item.  Here the items are
+clustered, and a task skips the clusters that are unlikely to improve a
+user's list:
+
+1. Spark ML's k-means puts the items into about as many clusters as the square
+   root of their number.  Items are laid out by cluster and packed into blocks
+   that tell where each cluster starts.
+2. User vectors stay in their blocks, and the item blocks pass by them.  From
+   the mean ``m`` and the variances ``v`` of a cluster's vectors, the scores
+   that user ``u`` gives its items have a mean of ``u.m`` and a deviation of
+   about ``sqrt(u^2.v)``.  A cluster is scored only for the users whose k-th
+   best score so far is below the mean plus ``spread`` deviations.
+3. The window of the exact operator merges the lists of tasks that saw
+   different items.
+
+Scores are exact dot products of the returned items; only the choice of items
+is approximate.  A larger ``spread`` finds more of the true top-k and skips
+less.  The more clustered the catalogue is, the more is skipped.
 """
 
 from __future__ import annotations
@@ -42,188 +33,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.topk import (
-    _emit_block,
-    _score_blocks,
-    block_candidates,
+    CANDIDATE_SCHEMA,
+    SCORE_CHUNK,
     keep_top_k,
+    place_blocks,
+    select_top,
+    user_blocks,
     valid_factors,
 )
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KEYED_BLOCK_SCHEMA = "cluster int, ids array<bigint>, vecs binary"
-PROBE_SCHEMA = "cluster int, id bigint, features array<double>"
-MAX_CLUSTERS = 1024
-
-
-def _probe_order(users: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Clusters of each user, nearest centre first, in the transformed space.
-
-    With ``q = [u / |u|, 0]``, ``|q - c|^2 = 1 - 2 q.c + |c|^2``, so the
-    order is by ``2 q.c - |c|^2`` descending.
-    """
-    rank = users.shape[1]
-    norm = np.sqrt((users * users).sum(axis=1))
-    q = users / np.where(norm > 0, norm, 1.0)[:, None]
-    closeness = 2.0 * (q @ centres[:, :rank].T) - (centres * centres).sum(axis=1)[None, :]
-    return np.argsort(-closeness, axis=1, kind="stable")
-
-
-def _probe(centres: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = centres.shape[1] - 1
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            users = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            order = _probe_order(users, centres)
-            covered = np.cumsum(sizes[order], axis=1)
-            # clusters needed so that the probed ones hold at least k items
-            need = (covered < k).sum(axis=1) + 1
-            take = np.minimum(np.maximum(need, n_probe), len(sizes))
-            width = int(take.max())
-            sel = order[:, :width]
-            rows, cols = np.nonzero(np.arange(width)[None, :] < take[:, None])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(sel[rows, cols].astype(np.int32), pa.int32()),
-                    pa.array(ids[rows], pa.int64()),
-                    pa.FixedSizeListArray.from_arrays(
-                        pa.array(users[rows].ravel(), pa.float64()), rank
-                    ).cast(pa.list_(pa.float64())),
-                ],
-                names=["cluster", "id", "features"],
-            )
-
-    return probe
-
-
-def _positions(centres: np.ndarray):
-    """For each sampled user, the probe position of every cluster."""
-
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = centres.shape[1] - 1
-        n = centres.shape[0]
+CLUSTERED_BLOCK_SCHEMA = "ids array<bigint>, starts array<bigint>, vecs binary"
+
+
+def _clustered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each batch of ``cluster, id, features`` rows sorted by cluster."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        clusters = batch.column(0).to_numpy(zero_copy_only=False)
+        vectors = batch.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        starts = np.flatnonzero(np.diff(clusters, prepend=-1))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([batch.column(1).to_numpy(zero_copy_only=False)], pa.list_(pa.int64())),
+                pa.array([starts], pa.list_(pa.int64())),
+                pa.array([vectors.tobytes()], pa.binary()),
+            ],
+            names=["ids", "starts", "vecs"],
+        )
+
+
+class BestItems:
+    """The best ``k`` items so far of each user of a block."""
+
+    def __init__(self, user_ids: np.ndarray, users: np.ndarray, k: int, spread: float):
+        self.user_ids, self.users, self.k, self.spread = user_ids, users, k, spread
+        self.items = np.zeros((len(users), k), np.int64)
+        self.scores = np.full((len(users), k), -np.inf)
+        self.scored_pairs = 0
+
+    def offer(self, ids: np.ndarray, items: np.ndarray, starts: np.ndarray) -> None:
+        """Take in the items of a block, each user's most promising cluster first."""
+        ends = np.append(starts[1:], len(ids))
+        sizes = (ends - starts)[:, None]
+        means = np.add.reduceat(items, starts) / sizes
+        variances = np.maximum(np.add.reduceat(items * items, starts) / sizes - means * means, 0)
+        hopes = self.users @ means.T + self.spread * np.sqrt((self.users * self.users) @ variances.T)
+        nearest = hopes.argmax(axis=1)
+        for first in (True, False):
+            for cluster in np.argsort(-hopes.max(axis=0)):
+                useful = ~(hopes[:, cluster] <= self.scores[:, -1]) & ((nearest == cluster) == first)
+                own = slice(starts[cluster], ends[cluster])
+                rows = np.flatnonzero(useful)
+                for at in range(0, len(rows), SCORE_CHUNK):
+                    self._score(rows[at : at + SCORE_CHUNK], ids[own], items[own])
+
+    def _score(self, rows: np.ndarray, ids: np.ndarray, items: np.ndarray) -> None:
+        _, columns, scores = select_top(self.users[rows], items, self.k)
+        self.scored_pairs += len(rows) * len(items)
+        scores = np.hstack([self.scores[rows], scores.reshape(len(rows), -1)])
+        found = np.hstack([self.items[rows], ids[columns].reshape(len(rows), -1)])
+        order = np.lexsort((found, -scores), axis=1)[:, : self.k]
+        self.scores[rows] = np.take_along_axis(scores, order, axis=1)
+        self.items[rows] = np.take_along_axis(found, order, axis=1)
+
+    def candidates(self) -> pa.RecordBatch:
+        row, column = np.nonzero(self.scores > -np.inf)
+        columns = [self.user_ids[row], self.items[row, column], self.scores[row, column]]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["user_id", "item_id", "score"])
+
+
+def _score_clusters(rank: int, k: int, spread: float):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            users = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            order = _probe_order(users, centres)
-            pos = np.empty_like(order)
-            np.put_along_axis(pos, order, np.arange(n)[None, :].repeat(len(ids), 0), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(ids, n), pa.int64()),
-                    pa.array(np.tile(np.arange(n, dtype=np.int32), len(ids)), pa.int32()),
-                    pa.array(pos.ravel().astype(np.int32), pa.int32()),
-                ],
-                names=["user_id", "cluster", "position"],
-            )
-
-    return positions
-
-
-def _keyed_blockify(rank: int, block_rows: int):
-    """Blocks per (cluster, sub) group of a partition sorted by those keys."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur_key = None
-        ids: list[np.ndarray] = []
-        mats: list[np.ndarray] = []
-        held = 0
-
-        def flush(key):
-            blk = _emit_block(ids, mats)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([key], pa.int32()), blk.column(0), blk.column(1)],
-                names=["cluster", "ids", "vecs"],
-            )
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            subs = batch.column(1).to_numpy(zero_copy_only=False)
-            bid = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-            mat = batch.column(3).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            # boundaries where the (cluster, sub) group changes
-            change = np.nonzero((np.diff(keys) != 0) | (np.diff(subs) != 0))[0] + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(bid)]])
-            for s, e in zip(starts, ends):
-                key = (int(keys[s]), int(subs[s]))
-                if cur_key is not None and key != cur_key and held:
-                    yield flush(cur_key[0])
-                    ids, mats, held = [], [], 0
-                cur_key = key
-                pos = s
-                while pos < e:
-                    take = min(block_rows - held, e - pos)
-                    ids.append(bid[pos : pos + take])
-                    mats.append(mat[pos : pos + take])
-                    held += take
-                    pos += take
-                    if held == block_rows:
-                        yield flush(cur_key[0])
-                        ids, mats, held = [], [], 0
-        if held:
-            yield flush(cur_key[0])
-
-    return pack
-
-
-def _cluster_blocks(rows: DataFrame, rank: int, block_rows: int) -> DataFrame:
-    """Pack ``cluster, id, features`` rows into blocks of one cluster each.
-
-    Clusters larger than a block are split by a hash of the id into
-    ``ceil(size / block_rows)`` sub-groups, and rows are shuffled on
-    ``(cluster, sub)``, so a popular cluster is spread across tasks.
-    """
-    sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"))
-    with_sub = rows.join(F.broadcast(sizes), on="cluster", how="inner").withColumn(
-        "_sub",
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("_n") / F.lit(block_rows)).cast("bigint")).cast(
-            "int"
-        ),
-    )
-    return (
-        with_sub.repartition("cluster", "_sub")
-        .sortWithinPartitions("cluster", "_sub")
-        .select("cluster", "_sub", "id", "features")
-        .mapInArrow(_keyed_blockify(rank, block_rows), KEYED_BLOCK_SCHEMA)
-    )
-
-
-def _calibrate_probes(
-    sample: DataFrame,
-    items: DataFrame,
-    assigned: DataFrame,
-    centres: np.ndarray,
-    rank: int,
-    k: int,
-    target_recall: float,
-) -> int:
-    """Smallest probe count reaching ``target_recall`` on a user sample.
+            for u_ids, u_vecs, i_ids, starts, i_vecs in zip(*batch.columns):
+                user_ids = u_ids.values.to_numpy(zero_copy_only=False)
+                # the item blocks for one user block usually come in a row
+                if best is None or not np.array_equal(best.user_ids, user_ids):
+                    if best is not None:
+                        yield best.candidates()
+                    users = np.frombuffer(u_vecs.as_buffer(), np.float64).reshape(-1, rank)
+                    best = BestItems(user_ids.copy(), users.copy(), k, spread)
+                items = np.frombuffer(i_vecs.as_buffer(), np.float64).reshape(-1, rank)
+                best.offer(i_ids.values.to_numpy(), items, starts.values.to_numpy())
+        if best is not None:
+            yield best.candidates()
+
+    return score
+
+
+def cluster_items(items: DataFrame, n_clusters: int, iterations: int, seed: int) -> DataFrame:
+    """``cluster, id, features`` for each item, with clusters from k-means."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
-    The sample's exact top-k is computed with the exact operator; for each
-    of those items we look up how far down the user's probe order its
-    cluster lies.  The histogram has at most ``n_clusters`` rows.
-    """
-    exact = keep_top_k(block_candidates(sample, items, rank, k), k)
-    positions = sample.mapInArrow(_positions(centres), "user_id bigint, cluster int, position int")
-    found = exact.join(
-        assigned.select(F.col("id").alias("item_id"), "cluster"), on="item_id", how="inner"
-    ).join(positions, on=["user_id", "cluster"], how="inner")
-    hist = found.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not hist:
-        return 1
-    counts = np.zeros(len(centres), dtype=np.int64)
-    for row in hist:
-        counts[row["position"]] = row["n"]
-    covered = np.cumsum(counts) / counts.sum()
-    return int(np.searchsorted(covered, target_recall) + 1)
+    vectors = items.select("id", "features", array_to_vector("features").alias("_v"))
+    # k-means passes over its input once per iteration; keep it cached for
+    # the fit only (a lost block is recomputed from the plan)
+    fit_input = vectors.select("_v").persist()
+    try:
+        model = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=iterations).fit(fit_input)
+    finally:
+        fit_input.unpersist()
+    return model.transform(vectors).select("cluster", "id", "features")
 
 
 def approximate_top_k(
@@ -232,70 +147,33 @@ def approximate_top_k(
     rank: int,
     k: int = 10,
     n_clusters: int | None = None,
-    n_probe: int | None = None,
-    target_recall: float = 0.97,
-    sample_users: int = 2000,
-    kmeans_iterations: int = 10,
+    spread: float = 3.5,
+    kmeans_iterations: int = 5,
     user_block: int = 4096,
-    item_block: int = 8192,
+    broadcast_limit: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Approximate top-``k`` items per user, best first.
 
     ``user_id, rank, item_id, score`` for every user with a valid vector,
     ranks ``1 .. min(k, valid items)``, distinct items, exact scores.
-    ``n_clusters`` defaults to about the square root of the catalogue size
-    (at most 1024).  ``n_probe`` defaults to the calibrated count for
-    ``target_recall`` on about ``sample_users`` users.
+    ``n_clusters`` defaults to the square root of the catalogue size.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    spark = user_factors.sparkSession
     users = valid_factors(user_factors, rank)
     items = valid_factors(item_factors, rank)
-    sq_norm = F.aggregate(F.transform("features", lambda x: x * x), F.lit(0.0), lambda a, x: a + x)
-    head = items.agg(F.count(F.lit(1)).alias("n"), F.max(sq_norm).alias("m2")).first()
-    n_items, max_sq = int(head["n"]), head["m2"]
+    n_items = items.count()
     if n_items == 0:
-        return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
-    c = n_clusters or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(n_items)))))
-    c = max(1, min(int(c), n_items))
-
-    lifted = F.concat(
-        F.col("features"), F.array(F.sqrt(F.greatest(F.lit(float(max_sq)) - sq_norm, F.lit(0.0))))
-    )
-    vec_items = items.select("id", "features", array_to_vector(lifted).alias("_v"))
-    # k-means passes over its input once per iteration; keep it cached for
-    # the fit only (a lost block is recomputed from the plan)
-    fit_input = vec_items.select("_v").persist()
-    try:
-        km = KMeans(
-            k=c, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=kmeans_iterations
-        ).fit(fit_input)
-    finally:
-        fit_input.unpersist()
-    centres = np.array([np.asarray(x, dtype=np.float64) for x in km.clusterCenters()])
-    assigned = km.transform(vec_items).select(
-        F.col("cluster").cast("int").alias("cluster"), "id", "features"
-    )
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for row in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect():
-        sizes[row["cluster"]] = row["n"]
-
-    if n_probe is None:
-        n_users = users.count()
-        frac = min(1.0, sample_users / max(n_users, 1))
-        sample = users.sample(withReplacement=False, fraction=frac, seed=seed)
-        n_probe = _calibrate_probes(sample, items, assigned, centres, rank, k, target_recall)
-
-    probed = users.mapInArrow(_probe(centres, sizes, int(n_probe), k), PROBE_SCHEMA)
-    ub = _cluster_blocks(probed, rank, user_block).select(
-        "cluster", F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs")
-    )
-    ib = _cluster_blocks(assigned, rank, item_block).select(
-        "cluster", F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs")
+        return user_factors.sparkSession.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
+    n_clusters = min(n_clusters or round(math.sqrt(n_items)), n_items)
+
+    clustered = items.withColumn("cluster", F.lit(0))
+    if n_clusters > 1:
+        clustered = cluster_items(items, n_clusters, kmeans_iterations, seed)
+    clustered = clustered.select("cluster", "id", "features").repartitionByRange("cluster", "id")
+    blocks = clustered.sortWithinPartitions("cluster", "id").mapInArrow(_clustered_blocks, CLUSTERED_BLOCK_SCHEMA)
+    item_side = place_blocks(blocks, items, rank, broadcast_limit)
+
+    pairs = user_blocks(users, rank, user_block).crossJoin(
+        item_side.select(F.col("ids").alias("i_ids"), "starts", F.col("vecs").alias("i_vecs"))
     )
-    pairs = ub.join(ib, on="cluster", how="inner").select("u_ids", "u_vecs", "i_ids", "i_vecs")
-    cands = pairs.mapInArrow(_score_blocks(rank, k), "user_id bigint, item_id bigint, score double")
-    return keep_top_k(cands, k)
+    return keep_top_k(pairs.mapInArrow(_score_clusters(rank, k, spread), CANDIDATE_SCHEMA), k)

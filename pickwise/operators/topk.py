@@ -128,16 +128,28 @@ def sequential_dot(users: np.ndarray, items: np.ndarray) -> np.ndarray:
 ARGMAX_ROUNDS_UP_TO = 16
 
 
-def _select_top(
-    users: np.ndarray, items: np.ndarray, item_norm_max: float, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def without_spare_copies(items: np.ndarray, k: int) -> np.ndarray:
+    """Places of the items that fewer than ``k`` equal vectors precede, in order.
+
+    Equal vectors score alike and ties go to the earlier one, so the others
+    are in nobody's top ``k``.
+    """
+    keys = np.ascontiguousarray(items).view(np.dtype((np.void, items.itemsize * items.shape[1]))).ravel()
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]))
+    nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    return np.sort(order[nth < k])
+
+
+def select_top(users: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each user's best ``k`` items of one block, best first.
 
     A BLAS product ranks the items; its rounding differs from the exact
     left-to-right sum by at most ``rank * 2**-53 * |u| * |i|``, so every item
     within four times that margin of the k-th product score is rescored
     exactly and the final choice is made on exact scores, ties going to the
-    lower column (= lower item id, as blocks are sorted by id).
+    lower column (= lower item id, as blocks are sorted by id).  A user whose
+    vector is zero scores every item alike and gets the first ``k`` columns.
 
     Returns ``(row, column, score)`` arrays ordered by row, then rank.
     """
@@ -161,7 +173,10 @@ def _select_top(
             kth = np.take_along_axis(approx, picked, axis=1).min(axis=1)
             np.put_along_axis(approx, picked, -np.inf, axis=1)
         user_norm = np.sqrt((users * users).sum(axis=1))
+        item_norm_max = np.sqrt((items * items).sum(axis=1).max())
         floor = kth - 4.0 * users.shape[1] * 2.0**-53 * user_norm * item_norm_max
+        zero = ~users.any(axis=1)
+        picked[zero], floor[zero] = np.arange(kk), np.inf
         # picked entries are now -inf; anything left at or above the floor
         # could still beat the k-th pick once scored exactly
         close = np.nonzero((approx >= floor[:, None]).any(axis=1))[0]
@@ -194,10 +209,11 @@ def _score_blocks(rank: int, k: int):
                     continue
                 users = np.frombuffer(u_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
                 items = np.frombuffer(i_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
-                item_norm_max = float(np.sqrt((items * items).sum(axis=1)).max())
+                useful = without_spare_copies(items, k)
+                i_ids, items = i_ids[useful], items[useful]
                 for lo in range(0, len(u_ids), SCORE_CHUNK):
                     chunk = users[lo : lo + SCORE_CHUNK]
-                    rows, cols, exact = _select_top(chunk, items, item_norm_max, k)
+                    rows, cols, exact = select_top(chunk, items, k)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(u_ids[lo + rows], pa.int64()),
@@ -210,7 +226,7 @@ def _score_blocks(rank: int, k: int):
     return score
 
 
-def pair_blocks(user_blocks: DataFrame, item_side: DataFrame) -> DataFrame:
+def pair_blocks(users: DataFrame, item_side: DataFrame) -> DataFrame:
     """Every user block next to every item block.
 
     This is the blocked form of the all-pairs product that exact top-k
@@ -219,9 +235,20 @@ def pair_blocks(user_blocks: DataFrame, item_side: DataFrame) -> DataFrame:
     vectors.  ``item_blocks`` decides whether the item side is broadcast
     (measured small) or joined as a partitioned Cartesian product.
     """
-    u = user_blocks.select(F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs"))
-    i = item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"))
-    return u.crossJoin(i)
+    return users.crossJoin(item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs")))
+
+
+def user_blocks(users: DataFrame, rank: int, block_rows: int) -> DataFrame:
+    """Valid user vectors in blocks, ``u_ids, u_vecs``, spread evenly over the shuffle partitions.
+
+    So every core gets blocks to multiply whatever the input's file layout.
+    Moving a user's vector costs far less than scoring it against the
+    catalogue, and hashing on the id keeps the placement deterministic when a
+    task is retried.
+    """
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blockify(users.repartition(max(parts, 1), "id"), rank, block_rows)
+    return blocks.select(F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs"))
 
 
 def block_candidates(
@@ -246,22 +273,19 @@ def block_candidates(
         if items is None:
             raise ValueError("give items or item_side")
         item_side = item_blocks(items, rank, item_block, broadcast_limit)
-    spark = users.sparkSession
-    # Spread the users evenly over the shuffle partitions before packing, so
-    # every core gets blocks to multiply whatever the input's file layout.
-    # Moving a user's vector costs far less than scoring it against the
-    # catalogue, and hashing on the id keeps the placement deterministic
-    # when a task is retried.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    users = users.repartition(max(parts, 1), "id")
-    ub = blockify(users, rank, user_block)
+    ub = user_blocks(users, rank, user_block)
     return pair_blocks(ub, item_side).mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
 
 
 def item_blocks(
     items: DataFrame, rank: int, item_block: int, broadcast_limit: int | None = None
 ) -> DataFrame:
-    """The catalogue as blocks, placed for the all-pairs product.
+    """The catalogue as blocks, placed for the all-pairs product."""
+    return place_blocks(blockify(items, rank, item_block), items, rank, broadcast_limit)
+
+
+def place_blocks(blocks: DataFrame, items: DataFrame, rank: int, broadcast_limit: int | None = None) -> DataFrame:
+    """``blocks`` of ``items``, broadcast or written, ready to meet every user block.
 
     The valid item vectors are measured (one aggregate job).  Under the
     session's broadcast threshold the blocks are broadcast, so every user
@@ -271,7 +295,6 @@ def item_blocks(
     the packing in each of its tasks, and the read-back table's file sizes
     give Spark an honest size for planning.
     """
-    blocks = blockify(items, rank, item_block)
     placed = broadcast_if_small(blocks, F.lit(rank * 8 + 24), limit=broadcast_limit, bound=items)
     if placed is not blocks:
         return placed

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pickwise import jobs
 from pickwise.functions.vectors import dot
-from pickwise.operators import approx_topk, ratings
+from pickwise.operators import approx_topk, ratings, topk
 from pickwise.plans.inputs import RecInputs
 from pickwise.sources.model import load_factor_model, model_rank, save_factor_model
 
@@ -106,3 +107,25 @@ def test_approximate_with_fewer_items_than_k(spark):
         assert [r.rank for r in rows] == [1, 2, 3]
         assert sorted(r.item_id for r in rows) == [10, 11, 12]
         assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+
+
+def test_approximate_skips_distant_clusters():
+    rng = np.random.default_rng(3)
+    centres, cluster = rng.normal(size=(50, 8)), np.repeat(np.arange(50), 40)
+    items = centres[cluster] + 0.1 * rng.normal(size=(2000, 8))
+    users = centres[rng.integers(0, 50, 100)]
+    best = approx_topk.BestItems(np.arange(100), users, k=5, spread=3.5)
+    for block in (slice(0, 1000), slice(1000, 2000)):
+        best.offer(np.arange(2000)[block], items[block], np.arange(0, 1000, 40))
+    exact = np.argsort(-(users @ items.T), axis=1)[:, :5]
+    hits = sum(len(set(a) & set(b)) for a, b in zip(best.items.tolist(), exact.tolist()))
+    assert hits >= 0.95 * exact.size
+    assert best.scored_pairs < 0.25 * len(users) * len(items)
+
+
+def test_approximate_path_for_large_catalogues(spark, data_dir):
+    m = RecInputs.from_folder(spark, f"{data_dir}/sf0.001").model
+    exact = {(r.user_id, r.item_id) for r in topk.recommend_top_k(m.users, m.items, m.rank, 5).collect()}
+    got = approx_topk.approximate_top_k(m.users, m.items, m.rank, 5, user_block=50, broadcast_limit=0).collect()
+    assert len(got) == len(exact)
+    assert sum((r.user_id, r.item_id) in exact for r in got) >= 0.95 * len(exact)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import dot
-from pickwise.operators.topk import recommend_top_k
+from pickwise.operators.topk import recommend_top_k, without_spare_copies
 
 
 def brute_force(users, items, rank, k):
@@ -93,3 +94,17 @@ def test_large_catalogue_path_matches(spark):
         assert sorted(got.collect()) == sorted(brute_force(users, items, 4, 3).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_equal_vectors_beyond_k_are_left_out():
+    items = np.array([[1.0, 2.0], [3.0, 4.0], [1.0, 2.0], [1.0, 2.0], [3.0, 4.0], [0.0, 5.0]])
+    assert without_spare_copies(items, 1).tolist() == [0, 1, 5]
+    assert without_spare_copies(items, 2).tolist() == [0, 1, 2, 4, 5]
+
+
+def test_zero_users_get_the_lowest_items(spark):
+    items = random_factors(spark, 60, 3, seed=8)
+    users = spark.createDataFrame([(1, [0.0] * 3), (2, [0.5, 0.0, -1.0])], "id bigint, features array<double>")
+    for k in (3, 20):  # both ways of picking the best columns
+        got = recommend_top_k(users, items, 3, k=k, item_block=40)
+        assert sorted(got.collect()) == sorted(brute_force(users, items, 3, k).collect())
