@@ -214,7 +214,8 @@ def parse_stored_recs(current_product: DataFrame) -> tuple[DataFrame, DataFrame]
 def _same_list(a: Column, b: Column, rel_tol: float) -> Column:
     """Two packed strings list the same keys in order with close scores."""
     ua, ub = unpack(a), unpack(b)
-    return (
+    # equal strings are the same list even if a key holds the separator
+    return F.coalesce(a == b, F.lit(False)) | (
         (unpack_status(a) == unpack_status(b))
         & (F.size(ua) == F.size(ub))
         & F.coalesce(

@@ -65,3 +65,9 @@ def test_change_report_partitions_both_sides(spark, data_dir):
     assert by_status.get("stale", set()) == set(stored) - set(new)
     both = by_status.get("unchanged", set()) | by_status.get("changed", set())
     assert both == set(new) & set(stored)
+
+
+def test_equal_strings_are_unchanged_even_with_a_separator_in_a_key(spark):
+    lists = spark.createDataFrame([("A;B;0.5;", "A;B;0.5;"), ("A;0.5;", "B;0.5;")], "a string, b string")
+    got = lists.select(recs._same_list(F.col("a"), F.col("b"), 1e-9)).collect()
+    assert [r[0] for r in got] == [True, False]
