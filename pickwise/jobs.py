@@ -21,6 +21,7 @@ from pickwise.operators import (
     lists,
     lookups,
     model_checks,
+    neighbours,
     ratings,
     recs,
     topk,
@@ -28,7 +29,7 @@ from pickwise.operators import (
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import incremental_recommendations as _incremental
-from pickwise.plans.publish import publish_run
+from pickwise.plans.publish import publish_run, utc_instant
 from pickwise.session import fresh_subdir, work_dir
 from pickwise.sources.cells import current_cells, current_column
 from pickwise.sources.model import load_factor_model, model_rank, save_factor_model
@@ -42,6 +43,8 @@ from pickwise.streaming.lookup_stream import (
 # Lookup changes at or after this instant count as new for the incremental
 # job when no other time is given.
 DEFAULT_SINCE = "2026-07-01 00:00:00"
+# Ratings from before this instant were delivered late.
+DEFAULT_WINDOW_START = "2025-01-01 00:00:00"
 
 
 def _inputs(spark: SparkSession, folder: str) -> RecInputs:
@@ -126,6 +129,12 @@ def deny_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     return lists.deny_effect_summary(i.allow, i.deny)
 
 
+def list_entry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every allow-list key on all three lists, and what became of each."""
+    i = _inputs(spark, folder)
+    return lists.list_entry_history(i.allow, i.deny, i.require("campaign"))
+
+
 # -- lookups ------------------------------------------------------------------
 
 
@@ -223,6 +232,12 @@ def approximate_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return approx_topk.approximate_top_k(m.users, m.items, m.rank, k)
 
 
+def similar_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every item, the ``k`` other items that point most nearly the same way."""
+    run = _run(spark, folder)
+    return neighbours.similar_items(run.valid_items, run.rank, k)
+
+
 def last_rec(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's lowest-ranked top-3 pick."""
     run = _run(spark, folder)
@@ -315,6 +330,26 @@ def campaign_targets(spark: SparkSession, folder: str) -> DataFrame:
     return recs.campaign_targets(run.resolved_folded, run.inputs.require("campaign"))
 
 
+def campaign_audience(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """For every promoted item, the ``n`` known users who score highest for it."""
+    run = _run(spark, folder)
+    return neighbours.campaign_audience(
+        run.inputs.require("campaign"),
+        run.item_lookup,
+        run.user_lookup,
+        run.valid_users,
+        run.valid_items,
+        run.rank,
+        n,
+    )
+
+
+def pick_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each top-3 pick was published and, if not, what dropped it."""
+    run = _run(spark, folder)
+    return recs.pick_outcomes(run.top_k, run.inputs.allow, run.inputs.deny, run.item_lookup, run.user_lookup)
+
+
 def segment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per user segment: known users, users with a vector, users published."""
     run = _run(spark, folder)
@@ -450,6 +485,21 @@ def evaluate_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def evaluate_top_k(spark: SparkSession, folder: str, k: int = 3, liked_from: float = 4.0) -> DataFrame:
+    """How often top-``k`` lists hold liked items, beside one list of popular items for all."""
+    run = _run(spark, folder)
+    return ratings.evaluate_top_k(
+        run.inputs.require("ratings"), run.valid_users, run.valid_items, run.rank, k, liked_from
+    )
+
+
+def late_rating_share(
+    spark: SparkSession, folder: str, window_start: str | dt.datetime = DEFAULT_WINDOW_START
+) -> DataFrame:
+    """Per item, the share of its ratings from before the training window."""
+    return ratings.late_rating_share(_inputs(spark, folder).require("ratings"), utc_instant(window_start))
+
+
 def train_factor_model(
     spark: SparkSession, folder: str, model_path: str | None = None
 ) -> DataFrame:

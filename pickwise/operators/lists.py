@@ -150,3 +150,37 @@ def deny_effect_summary(allow: DataFrame, deny: DataFrame) -> DataFrame:
     return classified.groupBy("outcome").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.countDistinct("item_key").alias("keys")
     )
+
+
+def list_entry_history(allow: DataFrame, deny: DataFrame, campaign: DataFrame) -> DataFrame:
+    """What became of each line whose item key is on the allow list.
+
+    One row per distinct line of a list: ``item_key, list_name, line, copies,
+    outcome``.  Allow lines are ``removed`` by an equal deny line,
+    ``key_denied_only`` when only their key is denied, else ``kept``.  Deny
+    lines have the outcome ``removes`` or ``no_effect``; campaign lines are
+    ``promotable`` while an allow line of their key is left, else ``blocked``.
+    """
+
+    def folded(lines: DataFrame) -> DataFrame:
+        return key_lines(lines).groupBy("item_key", "line").agg(F.count(F.lit(1)).alias("copies"))
+
+    def flagged(rows: DataFrame, other: DataFrame, column: str, flag: str) -> DataFrame:
+        return rows.join(other.select(column).distinct().withColumn(flag, F.lit(True)), column, "left")
+
+    allowed, denied, promoted = folded(allow), folded(deny), folded(campaign)
+    allowed = flagged(flagged(allowed, denied, "line", "same_line"), denied, "item_key", "same_key")
+    keys = allowed.groupBy("item_key").agg(F.bool_or(F.col("same_line").isNull()).alias("left"))
+    denied = flagged(denied.join(keys, "item_key"), allowed, "line", "same_line")
+    promoted = promoted.join(keys, "item_key")
+
+    outcomes = {
+        "allow": (allowed, F.when(F.col("same_line"), "removed").when(F.col("same_key"), "key_denied_only").otherwise("kept")),
+        "deny": (denied, F.when(F.col("same_line"), "removes").otherwise("no_effect")),
+        "campaign": (promoted, F.when(F.col("left"), "promotable").otherwise("blocked")),
+    }
+    rows = [
+        df.select("item_key", F.lit(name).alias("list_name"), "line", "copies", outcome.alias("outcome"))
+        for name, (df, outcome) in outcomes.items()
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -15,7 +15,7 @@ from pickwise.functions.ids import parse_model_id
 from pickwise.functions.text import first_token
 from pickwise.functions.vectors import is_valid_vector
 from pickwise.operators.lists import key_lines, subtract_lists
-from pickwise.sources.cells import current_column
+from pickwise.sources.cells import current_column, scan_cell_column
 
 LOOKUP_FAMILY = "lookup"
 LOOKUP_QUALIFIER = "lookup_id"
@@ -35,11 +35,12 @@ def decode_lookup(cells: DataFrame, key_name: str, id_name: str) -> DataFrame:
 
     Several keys may share one id; each key appears once.
     """
-    return (
-        current_lookup_values(cells)
-        .where(F.col("id").isNotNull())
-        .select(F.col("row_key").alias(key_name), F.col("id").alias(id_name))
+    # parsed before the aggregation, whose state is then two numbers and hashable
+    ids = scan_cell_column(cells, LOOKUP_FAMILY, LOOKUP_QUALIFIER).select(
+        F.col("row_key").alias(key_name), parse_model_id("value").alias("_id"), "ts"
     )
+    current = ids.groupBy(key_name).agg(F.max_by("_id", "ts").alias(id_name))
+    return current.where(F.col(id_name).isNotNull())
 
 
 def decode_item_lookup(cells: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ side when it is small and otherwise splits the partitions of hot items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import dot
 from pickwise.operators.basics import override_defaults
 from pickwise.operators.sizing import broadcast_if_small
+from pickwise.operators.topk import block_candidates, keep_top_k
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -149,3 +150,55 @@ def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     return user_factors.select(F.lit("user").alias("side"), "id", "features").unionByName(
         item_factors.select(F.lit("item").alias("side"), "id", "features")
     )
+
+
+def late_rating_share(ratings: DataFrame, window_start: Column) -> DataFrame:
+    """Per item, how many of its ratings carry a time before ``window_start``.
+
+    Every rating row counts; one without a time is not late.  Columns
+    ``item_id, n_ratings, late_ratings, late_share``.
+    """
+    counts = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.col("rated_at") < window_start).alias("late_ratings")
+    )
+    return counts.withColumn("late_share", F.col("late_ratings") / F.col("n_ratings"))
+
+
+def evaluate_top_k(
+    ratings: DataFrame, valid_users: DataFrame, valid_items: DataFrame, rank: int, k: int, liked_from: float
+) -> DataFrame:
+    """How often top-``k`` lists hold items that their users like.
+
+    A user likes an item with a usable rating of ``liked_from`` or more, and
+    users who like something are evaluated.  Method ``model`` gives them their
+    own lists, ``popular`` gives everyone the ``k`` items with the most such
+    users.  Columns ``method, users, hits, hit_users, precision``.
+    """
+    likes = usable_ratings(ratings).where(F.col("rating") >= liked_from).select("user_id", "item_id").distinct()
+    likes = likes.join(valid_users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    items = broadcast_if_small(valid_items.select(F.col("id").alias("item_id")), F.lit(16))
+    likes = likes.join(items, "item_id", "left_semi")
+    users = valid_users.join(likes.select(F.col("user_id").alias("id")), "id", "left_semi")
+    picks = keep_top_k(block_candidates(users, valid_items, rank, k), k)
+    fans = likes.groupBy("item_id").agg(F.count(F.lit(1)).alias("fans"))
+    popular = fans.orderBy(F.col("fans").desc(), "item_id").limit(k).select("item_id")
+
+    evaluated = likes.agg(F.countDistinct("user_id").alias("users"))
+    shown = {
+        "model": (picks.join(likes, ["user_id", "item_id"], "left_semi"), picks.agg(F.count(F.lit(1))).scalar()),
+        "popular": (
+            likes.join(F.broadcast(popular), "item_id", "left_semi"),
+            popular.agg(F.count(F.lit(1))).scalar() * evaluated.scalar(),
+        ),
+    }
+    rows = [
+        hits.agg(F.count(F.lit(1)).alias("hits"), F.countDistinct("user_id").alias("hit_users")).select(
+            F.lit(method).alias("method"),
+            evaluated.scalar().alias("users"),
+            "hits",
+            "hit_users",
+            F.try_divide(F.col("hits").cast("double"), entries).alias("precision"),
+        )
+        for method, (hits, entries) in shown.items()
+    ]
+    return rows[0].unionByName(rows[1])

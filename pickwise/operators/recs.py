@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.text import java_double_text
 from pickwise.operators.lists import key_lines
+from pickwise.operators.sizing import broadcast_if_small
 
 REC_FAMILY = "recommendation"
 REC_QUALIFIER = "product"
@@ -344,3 +345,34 @@ def segment_coverage(
         F.count("_scorable").alias("scorable"),
         F.count("_published").alias("published"),
     )
+
+
+def pick_outcomes(
+    top_k: DataFrame, allow: DataFrame, deny: DataFrame, item_lookup: DataFrame, user_lookup: DataFrame
+) -> DataFrame:
+    """Whether each pick was published and, if not, what dropped it.
+
+    ``outcome`` is the first that applies: ``unknown_item`` (no key),
+    ``not_listed`` (no allow line), ``denied`` (no allow line is left),
+    ``unknown_user`` (no key), else ``published``.  An item with several keys
+    or lines passes as soon as one of them does.  Columns ``user_id, rank,
+    item_id, outcome``.
+    """
+    denied = deny.select("line").distinct().withColumn("denied", F.lit(True))
+    lines = key_lines(allow).distinct().join(denied, "line", "left")
+    keys = lines.groupBy("item_key").agg(F.bool_or(F.col("denied").isNull()).alias("open"))
+    items = item_lookup.join(keys, "item_key", "left").groupBy("item_id").agg(
+        F.bool_or(F.col("open").isNotNull()).alias("listed"), F.bool_or("open").alias("open")
+    )
+    # one row an item, so a popular item's picks need no shuffle while this is small
+    items = broadcast_if_small(items, F.lit(24))
+    users = user_lookup.select("user_id").distinct().withColumn("known", F.lit(True))
+    outcome = (
+        F.when(F.col("listed").isNull(), "unknown_item")
+        .when(~F.col("listed"), "not_listed")
+        .when(~F.col("open"), "denied")
+        .when(F.col("known").isNull(), "unknown_user")
+        .otherwise("published")
+    )
+    joined = top_k.join(items, "item_id", "left").join(users, "user_id", "left")
+    return joined.select("user_id", "rank", "item_id", outcome.alias("outcome"))

@@ -402,9 +402,74 @@ EVALUATE_MODEL_RMSE_SQL = f"""WITH {_VALID},
 SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae FROM e"""
 
 
+LIST_ENTRY_HISTORY_SQL = """
+WITH a AS (SELECT split_part(line, ' ', 1) AS item_key, line, count(*) AS copies FROM allow_list GROUP BY ALL),
+d AS (SELECT split_part(line, ' ', 1) AS item_key, line, count(*) AS copies FROM deny_list GROUP BY ALL),
+c AS (SELECT split_part(line, ' ', 1) AS item_key, line, count(*) AS copies FROM campaign_list GROUP BY ALL)
+SELECT item_key, 'allow' AS list_name, line, copies,
+       CASE WHEN EXISTS (SELECT 1 FROM d WHERE d.line = a.line) THEN 'removed'
+            WHEN EXISTS (SELECT 1 FROM d WHERE d.item_key = a.item_key) THEN 'key_denied_only'
+            ELSE 'kept' END AS outcome FROM a
+UNION ALL
+SELECT item_key, 'deny', line, copies,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.line = d.line) THEN 'removes' ELSE 'no_effect' END
+FROM d WHERE EXISTS (SELECT 1 FROM a WHERE a.item_key = d.item_key)
+UNION ALL
+SELECT item_key, 'campaign', line, copies,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.item_key = c.item_key
+                         AND NOT EXISTS (SELECT 1 FROM d WHERE d.line = a.line)) THEN 'promotable' ELSE 'blocked' END
+FROM c WHERE EXISTS (SELECT 1 FROM a WHERE a.item_key = c.item_key)"""
+
+LATE_RATING_SHARE_SQL = """
+SELECT item_id, count(*) AS n_ratings, late AS late_ratings, late / count(*) AS late_share
+FROM (SELECT item_id, count(*) FILTER (rated_at::TIMESTAMPTZ < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+             OVER (PARTITION BY item_id) AS late FROM ratings)
+GROUP BY item_id, late"""
+
+PICK_OUTCOMES_SQL = f"""WITH {_LOOKUPS}, {_ELIGIBLE}, {_VALID}, {_top(3)}
+SELECT user_id, rank, item_id,
+       CASE WHEN item_id NOT IN (SELECT item_id FROM item_lookup) THEN 'unknown_item'
+            WHEN item_id NOT IN (SELECT item_id FROM item_lookup JOIN allow_list ON item_key = split_part(line, ' ', 1))
+            THEN 'not_listed'
+            WHEN item_id NOT IN (SELECT item_id FROM eligible) THEN 'denied'
+            WHEN user_id NOT IN (SELECT user_id FROM user_lookup) THEN 'unknown_user'
+            ELSE 'published' END AS outcome
+FROM top"""
+
+CAMPAIGN_AUDIENCE_SQL = f"""WITH {_LOOKUPS}, {_VALID},
+known AS (SELECT user_id, min(user_key) AS user_key FROM user_lookup GROUP BY user_id),
+pairs AS (
+    SELECT i.id AS item_id, user_id, user_key, {_dot("vu.features", "i.features")} AS score
+    FROM vi i CROSS JOIN vu JOIN known ON user_id = vu.id
+    WHERE i.id IN (SELECT item_id FROM item_lookup
+                   WHERE item_key IN (SELECT split_part(line, ' ', 1) FROM campaign_list)))
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_id) AS INTEGER) AS rank,
+       user_id, user_key, score
+FROM pairs QUALIFY rank <= 100"""
+
+EVALUATE_TOP_K_SQL = f"""WITH {_VALID}, {_top(3)},
+likes AS (
+    SELECT DISTINCT user_id, item_id FROM ratings
+    WHERE rating BETWEEN 4.0 AND 5.0 AND user_id IN (SELECT id FROM vu) AND item_id IN (SELECT id FROM vi)),
+people AS (SELECT DISTINCT user_id FROM likes),
+best AS (SELECT item_id FROM likes GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 3),
+shown AS (
+    SELECT 'model' AS method, user_id, item_id FROM top JOIN people USING (user_id)
+    UNION ALL SELECT 'popular', user_id, item_id FROM people CROSS JOIN best),
+judged AS (SELECT s.*, l.user_id AS fan FROM shown s LEFT JOIN likes l USING (user_id, item_id))
+SELECT method, (SELECT count(*) FROM people) AS users, count(fan) AS hits, count(DISTINCT fan) AS hit_users,
+       count(fan) / nullif(count(user_id), 0) AS precision
+FROM (VALUES ('model'), ('popular')) m(method) LEFT JOIN judged USING (method) GROUP BY method"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "list_entry_history": LIST_ENTRY_HISTORY_SQL,
+        "late_rating_share": LATE_RATING_SHARE_SQL,
+        "pick_outcomes": PICK_OUTCOMES_SQL,
+        "campaign_audience": CAMPAIGN_AUDIENCE_SQL,
+        "evaluate_top_k": EVALUATE_TOP_K_SQL,
         "key_list_lines": KEY_LIST_LINES_SQL,
         "subtract_lists": SUBTRACT_LISTS_SQL,
         "tokenize_list_lines": TOKENIZE_LIST_LINES_SQL,

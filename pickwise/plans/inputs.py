@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pickwise.sources.cells import text_cells
 from pickwise.sources.model import FactorModel, load_factor_model, model_from_tables
 from pickwise.sources.tables import read_table
 from pickwise.sources.text_lines import scan_text_lines
@@ -78,13 +79,16 @@ class RecInputs:
         user_cells: DataFrame,
         model_path: str,
     ) -> RecInputs:
-        """Lists from plain text files and the model from a saved model folder."""
+        """Lists from plain text files and the model from a saved model folder.
+
+        The cell tables may hold text or bytes.
+        """
         return cls(
             spark=spark,
             allow=scan_text_lines(spark, allow_path),
             deny=scan_text_lines(spark, deny_path),
-            item_cells=item_cells,
-            user_cells=user_cells,
+            item_cells=text_cells(item_cells),
+            user_cells=text_cells(user_cells),
             _model_path=model_path,
         )
 

@@ -58,3 +58,30 @@ def current_column(
     """Current value of one column for every row key: ``row_key, value, ts``."""
     cur = current_cells(scan_cell_column(cells, family, qualifier), version_order)
     return cur.select("row_key", "value", "ts")
+
+
+def text_cells(cells: DataFrame) -> DataFrame:
+    """A cell table as text, whether it was exported as text or as bytes.
+
+    Bytes are read as UTF-8 and otherwise left as they are; those that are not
+    valid become U+FFFD.
+    """
+    stored_as_bytes = {name for name, kind in cells.dtypes if kind == "binary"}
+    return cells.select(
+        *(F.make_valid_utf8(F.col(c).cast("string")).alias(c) if c in stored_as_bytes else F.col(c) for c in (*CELL_ADDRESS, "value", "ts"))
+    )
+
+
+def import_cells(exports: dict[str, DataFrame]) -> DataFrame:
+    """Every cell version of several exports as text, with the export's name as ``source``.
+
+    A version that was exported more than once is kept once.
+    """
+    key = ["source", *CELL_ADDRESS, "ts"]
+    out = None
+    for name, cells in exports.items():
+        rows = text_cells(cells).select(F.lit(name).alias("source"), *key[1:], "value")
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        raise ValueError("no exports given")
+    return out.dropDuplicates(key)
