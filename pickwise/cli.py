@@ -1,8 +1,8 @@
-"""Command-line entry point of the batch job.
+"""Command-line entry point of the batch, incremental and streaming jobs.
 
 Run with ``spark-submit`` (or ``python -m pickwise.cli`` for a local run)::
 
-    spark-submit --py-files pickwise.zip -m pickwise.cli \\
+    spark-submit --py-files pickwise.zip pickwise/cli.py \\
         --allow hdfs:///lists/allow.txt --deny hdfs:///lists/deny.txt \\
         --item-cells hdfs:///lookups/items --user-cells hdfs:///lookups/users \\
         --model hdfs:///models/current --store hdfs:///results/recs \\
@@ -13,6 +13,11 @@ inputs as Parquet tables named after their role.  The result store is
 created when absent; the run's users get their ``recommendation:product``
 cell replaced and every other stored cell is kept.  Rerunning with the same
 ``--run-id`` leaves the same table.
+
+``--since`` limits the run to users whose lookup cell was written at or after
+that time.  ``--stream`` follows the user lookup cells instead: it publishes the
+lists of users that are new or changed since the last call with the same
+checkpoint folder and stops, or with ``--every`` goes on until it is stopped.
 """
 
 from __future__ import annotations
@@ -20,8 +25,11 @@ from __future__ import annotations
 import argparse
 
 from pickwise.plans.inputs import RecInputs
-from pickwise.plans.publish import publish_run
+from pickwise.plans.publish import publish_incremental, publish_run, write_set_aside
+from pickwise.plans.store import CellStore
 from pickwise.session import build_session
+from pickwise.sources.tables import table_path
+from pickwise.streaming.lookup_stream import UserRecommendationStream, stream_cells
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -35,9 +43,36 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--store", required=True, help="location of the result cell store")
     p.add_argument("--table", help="catalog name to register the result table under")
     p.add_argument("--k", type=int, default=3, help="picks per user before filtering (default 3)")
-    p.add_argument("--run-id", type=int, required=True, help="increasing run number, 1 or more")
+    p.add_argument("--run-id", type=int, help="increasing run number, 1 or more (not for --stream)")
+    p.add_argument("--since", help="only users whose lookup cell is at least this recent (UTC unless it names a zone)")
+    p.add_argument("--set-aside", help="location for lookup cells and vectors that the run cannot use")
+    p.add_argument("--stream", metavar="CHECKPOINT", help="follow the user lookup cells from this checkpoint folder")
+    p.add_argument("--every", metavar="INTERVAL", help="with --stream: go on, a batch per interval such as '1 minute'")
     p.add_argument("--master", help="Spark master (default: from spark-submit)")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if (args.run_id is None) == (args.stream is None):
+        p.error("give either --run-id or --stream")
+    if args.stream and (args.since or args.set_aside):
+        p.error("--since and --set-aside need --run-id")
+    if args.every and not args.stream:
+        p.error("--every needs --stream")
+    return args
+
+
+def follow(inputs: RecInputs, args: argparse.Namespace) -> None:
+    """Publish the lists of users as their lookup cells arrive."""
+    store = CellStore(inputs.spark, args.store)
+    store.ensure(seed=inputs.store_cells)
+    if args.table:
+        store.register(args.table)
+    cells = stream_cells(inputs.spark, args.user_cells or table_path(args.inputs, "user_lookup_cells"))
+    job = UserRecommendationStream(inputs, args.k)
+    try:
+        job.start(
+            cells, args.store, args.stream, available_now=not args.every, processing_time=args.every
+        ).awaitTermination()
+    finally:
+        job.release()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -57,8 +92,15 @@ def main(argv: list[str] | None = None) -> None:
             spark.read.parquet(args.user_cells),
             args.model,
         )
-    table = publish_run(inputs, args.store, args.run_id, k=args.k, table=args.table)
-    print(f"result table holds {table.count()} cells")
+    if args.stream:
+        follow(inputs, args)
+    elif args.since:
+        publish_incremental(inputs, args.store, args.run_id, args.since, k=args.k, table=args.table)
+    else:
+        publish_run(inputs, args.store, args.run_id, k=args.k, table=args.table)
+    if args.set_aside:
+        write_set_aside(inputs, args.set_aside, args.run_id)
+    print(f"result table holds {CellStore(spark, args.store).current().count()} cells")
 
 
 if __name__ == "__main__":

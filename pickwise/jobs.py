@@ -33,12 +33,8 @@ from pickwise.plans.publish import publish_run, utc_instant
 from pickwise.session import fresh_subdir, work_dir
 from pickwise.sources.cells import current_cells, current_column
 from pickwise.sources.model import load_factor_model, model_rank, save_factor_model
-from pickwise.sources.tables import is_folder, read_table, table_path
-from pickwise.streaming.lookup_stream import (
-    CELL_STREAM_SCHEMA,
-    UserRecommendationStream,
-    published_lists,
-)
+from pickwise.sources.tables import read_table, table_path
+from pickwise.streaming.lookup_stream import UserRecommendationStream, published_lists, stream_cells
 
 # Lookup changes at or after this instant count as new for the incremental
 # job when no other time is given.
@@ -432,14 +428,7 @@ def stream_user_recommendations(
     """
     inputs = _inputs(spark, folder)
     base = store_path or fresh_subdir(spark, "stream")
-    # A file stream watches a folder: the table's own, or for a table of one
-    # file the folder around it, with a glob that keeps it to that file.
-    table = table_path(folder, "user_lookup_cells")
-    reader = spark.readStream.schema(CELL_STREAM_SCHEMA)
-    if is_folder(spark, table):
-        stream = reader.parquet(table)
-    else:
-        stream = reader.option("pathGlobFilter", os.path.basename(table)).parquet(folder)
+    stream = stream_cells(spark, table_path(folder, "user_lookup_cells"))
     job = UserRecommendationStream(inputs)
     try:
         job.start(

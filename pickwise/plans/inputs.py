@@ -23,7 +23,7 @@ from pickwise.sources.text_lines import scan_text_lines
 
 @dataclass
 class RecInputs:
-    """DataFrames a run works on.  Every table is read lazily."""
+    """DataFrames a run works on."""
 
     spark: SparkSession
     allow: DataFrame
@@ -43,31 +43,11 @@ class RecInputs:
         Expected tables: ``allow_list``, ``deny_list`` (``line``),
         ``item_lookup_cells``, ``user_lookup_cells`` (cells),
         ``model_metadata``, ``user_factors`` and ``item_factors``; optional:
-        ``campaign_list``, ``rec_store_cells`` and ``ratings``.
+        ``campaign_list``, ``rec_store_cells`` and ``ratings``.  A table is
+        opened when it is first used.
         """
 
-        def t(name: str) -> DataFrame:
-            return read_table(spark, folder, name)
-
-        def optional(name: str) -> DataFrame | None:
-            try:
-                return t(name)
-            except AnalysisException:
-                return None
-
-        campaign = optional("campaign_list")
-
-        return cls(
-            spark=spark,
-            allow=t("allow_list").select("line"),
-            deny=t("deny_list").select("line"),
-            item_cells=t("item_lookup_cells"),
-            user_cells=t("user_lookup_cells"),
-            _model_parts=(t("model_metadata"), t("user_factors"), t("item_factors")),
-            campaign=campaign.select("line") if campaign is not None else None,
-            store_cells=optional("rec_store_cells"),
-            ratings=optional("ratings"),
-        )
+        return _FolderInputs(spark, folder)
 
     @classmethod
     def from_files(
@@ -107,3 +87,29 @@ class RecInputs:
         if df is None:
             raise ValueError(f"this query needs the {name} input")
         return df
+
+
+class _FolderInputs(RecInputs):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = folder
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._folder, name)
+
+    def _optional(self, name: str) -> DataFrame | None:
+        try:
+            return self._table(name)
+        except AnalysisException:
+            return None
+
+    allow = cached_property(lambda self: self._table("allow_list"))
+    deny = cached_property(lambda self: self._table("deny_list"))
+    item_cells = cached_property(lambda self: self._table("item_lookup_cells"))
+    user_cells = cached_property(lambda self: self._table("user_lookup_cells"))
+    campaign = cached_property(lambda self: self._optional("campaign_list"))
+    store_cells = cached_property(lambda self: self._optional("rec_store_cells"))
+    ratings = cached_property(lambda self: self._optional("ratings"))
+    _model_parts = cached_property(
+        lambda self: tuple(map(self._table, ("model_metadata", "user_factors", "item_factors")))
+    )

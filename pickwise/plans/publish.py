@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.operators.lookups import invalid_lookup_cells
 from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
@@ -70,6 +71,19 @@ def publish_run(
     return store.current().select(*CELL_COLUMNS)
 
 
+def write_set_aside(inputs: RecInputs, path: str, run_id: int) -> None:
+    """Write what a run cannot use: lookup values that are no ids, and invalid vectors.
+
+    Each call adds a folder of its own under ``path``: the tables
+    ``lookup_cells`` and ``vectors`` are partitioned by ``run_id`` and
+    ``written``, the time of the call.
+    """
+    place = f"run_id={int(run_id)}/written={_now():%Y%m%dT%H%M%S%f}"
+    cells = invalid_lookup_cells({"item": inputs.item_cells, "user": inputs.user_cells})
+    cells.write.parquet(f"{path}/lookup_cells/{place}")
+    RecommendationRun(inputs).invalid_vectors.write.parquet(f"{path}/vectors/{place}")
+
+
 def utc_instant(when: dt.datetime | str):
     """A timestamp column for ``when``; times without a zone are UTC.
 
@@ -117,10 +131,13 @@ def publish_incremental(
     run_id: int,
     since: dt.datetime | str,
     k: int = 3,
+    table: str | None = None,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Upsert only the changed users' cells; every other stored cell stays."""
     store = CellStore(inputs.spark, store_path)
     store.ensure(seed=inputs.store_cells)
+    if table:
+        store.register(table)
     publish_packed(store, incremental_recommendations(inputs, since, k), run_id, run_ts)
     return store.current().select(*CELL_COLUMNS)

@@ -20,9 +20,10 @@ that starts anew needs a new checkpoint folder.
 
 from __future__ import annotations
 
+import os
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +32,24 @@ from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
+from pickwise.sources.tables import is_folder
 
 CELL_STREAM_SCHEMA = "row_key string, family string, qualifier string, value string, ts timestamp"
 
 
+def stream_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The cells of Parquet table ``table`` as a stream of its files.
+
+    A file stream watches a folder: the table's own, or for a table of one file
+    the folder around it, with a pattern that keeps it to that file.
+    """
+    reader = spark.readStream.schema(CELL_STREAM_SCHEMA)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    folder, name = os.path.split(table)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def current_lookup_stream(cells: DataFrame) -> DataFrame:
     """Streaming current lookup cell per user key: ``row_key, value, ts``.
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from golden import EXPECTED_PACKED, golden_inputs, lookup_cells
 from pickwise import cli, jobs
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
@@ -39,3 +43,53 @@ def test_text_lists_and_saved_model_give_the_folder_result(spark, data_dir, tmp_
     cli.main(args)
     again = {r.row_key: r.value for r in CellStore(spark, store).current().collect()}
     assert again == published
+
+
+def test_incremental_and_streaming_runs_share_the_store(spark, tmp_path):
+    def write(name, df, mode="errorifexists"):
+        df.coalesce(1).write.mode(mode).parquet(str(tmp_path / "in" / f"{name}.parquet"))
+
+    def published():
+        rows = CellStore(spark, store).current().where("family = 'recommendation'").collect()
+        return {x.row_key: x.value for x in rows}
+
+    case = golden_inputs(spark)
+    metadata, users, items = case._model_parts
+    write("allow_list", case.allow)
+    write("deny_list", case.deny)
+    write("item_lookup_cells", case.item_cells)
+    write("user_lookup_cells", case.user_cells.unionByName(lookup_cells(spark, [("u8", "x1")])))
+    write("model_metadata", metadata)
+    write("user_factors", users.unionByName(spark.createDataFrame([(7, [1.0])], users.schema)))
+    write("item_factors", items)
+    store, aside = str(tmp_path / "store"), str(tmp_path / "aside")
+    common = ["--inputs", str(tmp_path / "in"), "--store", store]
+
+    cli.main([*common, "--run-id", "1", "--set-aside", aside])
+    assert published() == EXPECTED_PACKED
+    assert [x.row_key for x in spark.read.parquet(f"{aside}/lookup_cells").collect()] == ["u8"]
+    assert [x.id for x in spark.read.parquet(f"{aside}/vectors").collect()] == [7]
+
+    # a new key for user 1, written a month later
+    later = lookup_cells(spark, [("u1b", 1)]).withColumn("ts", F.lit("2026-02-01").cast("timestamp"))
+    write("user_lookup_cells", later, "append")
+    cli.main([*common, "--run-id", "2", "--since", "2026-01-15 00:00:00"])
+    want = {**EXPECTED_PACKED, "u1b": EXPECTED_PACKED["u1"]}
+    assert published() == want
+
+    # u8 gets a valid id; the second call has nothing new to do
+    write("user_lookup_cells", later.withColumn("row_key", F.lit("u8")), "append")
+    for _ in range(2):
+        cli.main([*common, "--stream", str(tmp_path / "checkpoint")])
+        assert published() == {**want, "u8": EXPECTED_PACKED["u1"]}
+
+
+@pytest.mark.parametrize("args", [[], ["--run-id", "1", "--stream", "c"], ["--stream", "c", "--since", "2026-01-01"]])
+def test_unclear_arguments_are_refused(args):
+    with pytest.raises(SystemExit):
+        cli.parse_args(["--store", "s", *args])
+
+
+def test_inputs_are_opened_when_used(spark, tmp_path):
+    golden_inputs(spark).allow.write.parquet(str(tmp_path / "allow_list.parquet"))
+    assert jobs.key_list_lines(spark, str(tmp_path)).count() == 8
