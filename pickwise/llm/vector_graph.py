@@ -1,10 +1,14 @@
 """Link near-equal vectors of the same label over a pruned neighbour graph.
 
 1. Equal vectors are folded into one.
-2. Some vectors are drawn as centres, about one for ``SHARD`` vectors.  Every
-   vector joins the shards of its ``OVERLAP`` nearest centres of its label.  A
-   shard of more than ``SHARD_LIMIT`` vectors is split into blocks, and each two
-   blocks are searched together.
+2. Some vectors are drawn as centres, about one for ``SHARD`` vectors.  Centres
+   that are linked, directly or over others, make up one shard, so a large group of
+   near copies stays together.  Every vector joins its ``OVERLAP`` nearest shards
+   of its label.  A sample of vectors is compared with their whole label first: the
+   overlap grows until each linked pair found there shares a shard, and where
+   that costs more than it saves, the label is one shard.  A shard of more than
+   ``SHARD_LIMIT`` vectors is split into blocks, and each two blocks are searched
+   together.
 3. Each shard links its vectors to their nearest ones and prunes these links
    robustly: a neighbour is left out if a nearer one is much closer to it.  The lists
    that a vector has in several shards are united.
@@ -20,6 +24,8 @@ written out.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +36,7 @@ from pickwise.llm.tables import list_column, written
 
 SHARD, SHARD_LIMIT, MAX_CENTRES, OVERLAP = 1000, 8000, 16_384, 3
 NEAREST, DEGREE, DETOUR = 48, 24, 3
+SAMPLED, SAMPLED_BY_CENTRE = 256, 8
 MEDOIDS, MIN_STEPS, SLACK, QUERIES, AUDITED = 8, 8, 0.1, 256, 64
 
 _PLACED = "id long, copies long, vector array<double>, shards array<long>"
@@ -40,17 +47,80 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _placed(batches, centres: dict[tuple[int, int], tuple[int, np.ndarray]]):
-    """Unit vectors with the shards of their nearest centres; a shard's number is that of its centre."""
+def _unit(vector: np.ndarray) -> np.ndarray:
+    vector = vector / np.abs(vector).max()
+    return vector / np.sqrt(vector @ vector)
+
+
+def joined_centres(centres: np.ndarray, least: float) -> np.ndarray:
+    """A number for each centre that it shares with all centres it is linked to, directly or over others."""
+    groups = np.full(len(centres), -1)
+    for first in range(len(centres)):
+        waiting = np.array([first] if groups[first] < 0 else [], np.int64)
+        groups[waiting] = first
+        while len(waiting):
+            head, waiting = waiting[:QUERIES], waiting[QUERIES:]
+            near = np.flatnonzero((centres @ centres[head].T >= least).any(axis=1) & (groups < 0))
+            groups[near] = first
+            waiting = np.concatenate([waiting, near])
+    return groups
+
+
+class Shards(NamedTuple):
+    """The shards of a label: their centres, shard by shard, where each shard's centres start, and how many a vector joins."""
+
+    centres: np.ndarray
+    starts: np.ndarray
+    overlap: int
+
+    def ranks(self, units: np.ndarray) -> np.ndarray:
+        """The place of each shard (columns) among those nearest to each unit vector (rows), from 1."""
+        likeness = np.maximum.reduceat(units @ self.centres.T, self.starts, axis=1)
+        ranks = np.empty(likeness.shape, np.int64)
+        np.put_along_axis(ranks, np.argsort(-likeness, axis=1, kind="stable"), np.arange(1, len(self.starts) + 1)[None], 1)
+        return ranks
+
+    def widened(self, overlap: int) -> Shards:
+        """With at least this overlap, or one shard if comparing all vectors costs no more than that."""
+        overlap = max(overlap, self.overlap)
+        if overlap**2 >= len(self.starts):
+            return Shards(self.centres[:1], self.starts[:1], 1)
+        return self._replace(overlap=overlap)
+
+
+def _shards(centres: np.ndarray, least: float) -> Shards:
+    groups = joined_centres(centres, least)
+    order = np.argsort(groups, kind="stable")
+    return Shards(centres[order], np.unique(groups[order], return_index=True)[1], OVERLAP).widened(OVERLAP)
+
+
+def _overlaps(batches, shards: dict[tuple[int, int], Shards], samples: dict[tuple[int, int], np.ndarray], least: float):
+    """By label, the overlap at which all vectors share a shard with each sampled vector that they are linked to."""
+    ranks = {key: shards[key].ranks(units) for key, units in samples.items()}
+    most: dict[tuple[int, int], int] = {}
     for batch in batches:
-        units, shards = [], []
         for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector")):
-            vector = vector.values.to_numpy(zero_copy_only=False).astype(float)
-            vector = vector / np.abs(vector).max()
-            units.append(vector / np.sqrt(vector @ vector))
-            first, own = centres[label, len(vector)]
-            shards.append(first + np.sort(np.argsort(-(own @ units[-1]), kind="stable")[:OVERLAP]))
-        columns = [batch.column("id"), batch.column("copies"), list_column(units, pa.float64()), list_column(shards, pa.int64())]
+            key = label, len(vector)
+            if key not in samples:
+                continue
+            unit = _unit(vector.values.to_numpy(zero_copy_only=False).astype(float))
+            linked = samples[key] @ unit >= least
+            if linked.any():
+                shared = np.maximum(shards[key].ranks(unit[None]), ranks[key][linked]).min(axis=1)
+                most[key] = max(most.get(key, 0), int(shared.max()))
+    rows = [{"label": label, "length": length, "overlap": overlap} for (label, length), overlap in most.items()]
+    yield pa.RecordBatch.from_pylist(rows, pa.schema([(x, pa.int64()) for x in ("label", "length", "overlap")]))
+
+
+def _placed(batches, shards: dict[tuple[int, int], tuple[int, Shards]]):
+    """Unit vectors with the numbers of their nearest shards; a label's shards are numbered from its first one."""
+    for batch in batches:
+        units, places = [], []
+        for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector")):
+            units.append(_unit(vector.values.to_numpy(zero_copy_only=False).astype(float)))
+            first, own = shards[label, len(vector)]
+            places.append(first + np.flatnonzero(own.ranks(units[-1][None])[0] <= own.overlap))
+        columns = [batch.column("id"), batch.column("copies"), list_column(units, pa.float64()), list_column(places, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "vector", "shards"])
 
 
@@ -174,6 +244,14 @@ def _links(shard: pa.Table, least: float) -> pa.Table:
     return pa.table({"id": ids, "n_links": counts, "low": ids[groups]})
 
 
+def _by_label(vectors: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """Unit vectors by label and length, in the order of their ids."""
+    found: dict[tuple[int, int], list[np.ndarray]] = {}
+    for row in vectors.select("label", "length", "vector").orderBy("label", "length", "id").toLocalIterator():
+        found.setdefault((row["label"], row["length"]), []).append(_unit(np.array(row["vector"])))
+    return {key: np.array(own) for key, own in found.items()}
+
+
 def link_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors (vec_id, embedding, label)``.
 
@@ -198,15 +276,22 @@ def link_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     share = min(1 / SHARD, MAX_CENTRES / max(1, firsts.count()))
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share
     chosen = firsts.withColumn("length", F.size("vector")).join(sizes, ["label", "length"]).where(drawn | (F.col("id") == F.col("lowest")))
-    by_label: dict[tuple[int, int], list[np.ndarray]] = {}
-    for row in chosen.select("label", "length", "vector").orderBy("label", "length", "id").toLocalIterator():
-        vector = np.array(row["vector"]) / np.abs(row["vector"]).max()
-        by_label.setdefault((row["label"], row["length"]), []).append(vector / np.sqrt(vector @ vector))
-    centres, first = {}, 0
-    for key, own in by_label.items():
-        centres[key], first = (first, np.array(own)), first + len(own)
-
-    placed = written(firsts.mapInArrow(lambda x: _placed(x, centres), _PLACED), "placed")
+    shards = {key: _shards(own, least) for key, own in _by_label(chosen).items()}
+
+    split = [(*key, share * min(SAMPLED_BY_CENTRE, SAMPLED / len(x.centres))) for key, x in shards.items() if len(x.starts) > 1]
+    if split:
+        split = F.broadcast(spark.createDataFrame(split, "label long, length int, share double"))
+        drawn = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_003)) < 1_000_003 * F.col("share")
+        samples = _by_label(firsts.withColumn("length", F.size("vector")).join(split, ["label", "length"]).where(drawn))
+        overlaps = firsts.select("label", "vector").mapInArrow(lambda x: _overlaps(x, shards, samples, least), "label long, length long, overlap long")
+        for row in overlaps.groupBy("label", "length").agg(F.max("overlap").alias("overlap")).collect():
+            key = row["label"], row["length"]
+            shards[key] = shards[key].widened(row["overlap"])
+    numbered, first = {}, 0
+    for key, own in shards.items():
+        numbered[key], first = (first, own), first + len(own.starts)
+
+    placed = written(firsts.mapInArrow(lambda x: _placed(x, numbered), _PLACED), "placed")
     sizes = placed.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.ceil(F.count("*") / F.lit(SHARD_LIMIT // 2)).alias("blocks"))
     sizes = sizes.withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
     members = placed.select("*", F.explode("shards").alias("shard")).join(sizes, "shard")

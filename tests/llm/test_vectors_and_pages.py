@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pickwise.llm import url_rules, vector_graph, web_archive
@@ -61,6 +62,39 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, shard,
     assert len(found) == len(rows) and all(x.kept == (x.vec_id == x.component_id) for x in found)
 
 
+@pytest.mark.parametrize("noise", [0.028, 0.04])
+def test_links_of_a_large_group_of_near_copies(spark, monkeypatch, noise):
+    monkeypatch.setattr(vector_graph, "SHARD", 20)
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=64)
+    near = base / np.linalg.norm(base) + rng.normal(size=(1500, 64)) * noise
+    vectors = np.concatenate([near, rng.normal(size=(500, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    rows = [(k, x.tolist(), 0) for k, x in enumerate(vectors)]
+    found = vector_graph.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {x.vec_id: x.n_links for x in found} == dict(enumerate(((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
+def test_the_overlap_grows_until_linked_vectors_share_a_shard():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(400, 64))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    shards = vector_graph._shards(centres, 0.93)
+    sample = rng.normal(size=(200, 64))
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    near = sample + rng.normal(size=sample.shape) * 0.04
+    near /= np.linalg.norm(near, axis=1)[:, None]
+    linked = (near * sample).sum(axis=1) >= 0.93
+
+    def apart(own: vector_graph.Shards) -> int:
+        return int((linked & ~((own.ranks(near) <= own.overlap) & (own.ranks(sample) <= own.overlap)).any(axis=1)).sum())
+
+    batch = pa.RecordBatch.from_pydict({"label": [0] * len(near), "vector": near.tolist()})
+    [found] = vector_graph._overlaps([batch], {(0, 64): shards}, {(0, 64): sample}, 0.93)
+    assert apart(shards) > 0
+    assert apart(shards.widened(found.column("overlap")[0].as_py())) == 0
+
+
 def test_the_search_finds_what_is_in_range():
     rng = np.random.default_rng(8)
     vectors = np.repeat(rng.normal(size=(60, 24)), 10, axis=0) + rng.normal(size=(600, 24)) * 0.1
