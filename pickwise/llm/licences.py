@@ -1,8 +1,9 @@
 """Recognise licences in texts by their sentences.
 
-Texts are split into sentences, each sentence is normalised (lower case, no
-punctuation or comment marks, one spelling of "licence") and looked up in
-``SENTENCES``.  The identifiers found, in the order of the text, are matched
+Texts are split at line ends and after punctuation, each part is normalised
+(lower case, no punctuation or comment marks, one spelling of "licence"), and
+neighbouring parts are joined and looked up in ``SENTENCES``, since a sentence
+may run over several lines and hold a colon or an abbreviation.  The identifiers found, in the order of the text, are matched
 against ``RULES`` from the first to the last; a match uses up its sentences, so
 a short rule only sees what longer ones have left.
 """
@@ -10,6 +11,7 @@ a short rule only sees what longer ones have left.
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -48,6 +50,28 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
     " general public license as published by the free software foundation either version 3 of the license or at"
     " your option any later version",
+    "gpl-2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " general public license as published by the free software foundation either"
+    " version 2 of the license or at your option any later version",
+    "lgpl-2-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu"
+    " library general public license as published by the free software foundation either"
+    " version 2 of the license or at your option any later version",
+    "lgpl-2-1-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu"
+    " lesser general public license as published by the free software foundation either"
+    " version 2 1 of the license or at your option any later version",
+    "lgpl-3-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " lesser general public license as published by the free software foundation either"
+    " version 3 of the license or at your option any later version",
+    "lgpl-3-library": "this library is free software you can redistribute it and or modify it under the terms of the gnu"
+    " lesser general public license as published by the free software foundation either"
+    " version 3 of the license or at your option any later version",
+    "agpl-3-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " affero general public license as published by the free software foundation either"
+    " version 3 of the license or at your option any later version",
+    "gpl-2-free-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " general public license version 2 as published by the free software foundation",
+    "gpl-3-free-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " general public license as published by the free software foundation version 3",
     "mpl-2-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
@@ -68,6 +92,14 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("ISC", ["isc-grant"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-2.0-or-later", ["gpl-2-free"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-free"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-1-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-library"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
+    ("GPL-3.0-only", ["gpl-3-free-only"]),
+    ("GPL-2.0-only", ["gpl-2-free-only"]),
     ("GPL-3.0-only", ["gpl-3-work"]),
     ("GPL-3.0-only", ["gpl-3-program"]),
     ("GPL-2.0-only", ["gpl-2-program"]),
@@ -81,41 +113,47 @@ RULES = [
 
 # Every known sentence has one of these words, so texts without them are passed over.
 _CLUES = re.compile("licen[cs]e|permi|redistribut|contributors|copyright", re.IGNORECASE).search
-_SENTENCE = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+_BREAK = re.compile(r"(?<=[.;:!?])\s+|\n")
 _NO_WORD = re.compile(r"[\W_]+")
-_MOST_LINES = 12
+_MOST_PARTS = 16
 
 _exact = {x: name for name, x in SENTENCES.items() if "<" not in x}
 _open = [(re.compile(re.sub("<.*?>", r"\\S+(?: \\S+){0,11}", x)), name) for name, x in SENTENCES.items() if "<" in x]
+_first_words = {x.split()[0] for x in SENTENCES.values()}
 
 
 def normalise(sentence: str) -> str:
     return _NO_WORD.sub(" ", sentence).strip().lower().replace("licence", "license")
 
 
-def _identify(sentence: str) -> str | None:
-    sentence = normalise(sentence)
-    return _exact.get(sentence) or next((name for known, name in _open if known.fullmatch(sentence)), None)
+def _identify(parts: list[str]) -> tuple[str | None, int]:
+    """The known sentence that ``parts`` begin with, and how many of them it takes up."""
+    if parts[0].split()[0] not in _first_words:
+        return None, 1
+    joined = list(accumulate(parts, "{} {}".format))
+    for count in range(len(joined), 0, -1):
+        if name := _exact.get(joined[count - 1]):
+            return name, count
+    # <...> may stand for any words, so the fewest parts that fit are taken
+    fits = ((name, count) for count, x in enumerate(joined, 1) for known, name in _open if known.fullmatch(x))
+    return next(fits, (None, 1))
 
 
 def licence_sentences(text: str | None) -> list[str]:
     """Identifiers of the known sentences in ``text``, in order.
 
-    A sentence may run over up to ``_MOST_LINES`` lines, and may begin or end at
-    a line of its own without a full stop.
+    A sentence may run over up to ``_MOST_PARTS`` lines or parts between
+    punctuation, and may begin or end at a line of its own without a full stop.
     """
-    found = []
+    found, at = [], 0
     if not text or not _CLUES(text):
         return found
-    for sentence in _SENTENCE.split(text):
-        lines, at = sentence.split("\n") if _CLUES(sentence) else [], 0
-        while at < len(lines):
-            for end in range(min(len(lines), at + _MOST_LINES), at, -1):
-                if name := _identify(" ".join(lines[at:end])):
-                    found.append(name)
-                    at = end - 1
-                    break
-            at += 1
+    parts = [x for x in map(normalise, _BREAK.split(text)) if x]
+    while at < len(parts):
+        name, count = _identify(parts[at : at + _MOST_PARTS])
+        at += count
+        if name:
+            found.append(name)
     return found
 
 

@@ -230,6 +230,47 @@ def test_licences_from_sentences():
     assert {x: licences.match_rules(licences.licence_sentences(x)) for x in cases} == cases
 
 
+@pytest.mark.parametrize(
+    "work, stop, name, comma, version, licence",
+    [
+        ("program", ":", "General Public License", ",", "3", "GPL-3.0-or-later"),
+        ("program", ";", "General Public License", ";", "2", "GPL-2.0-or-later"),
+        ("library", ";", "Library General Public License", ";", "2", "LGPL-2.0-or-later"),
+        ("library", ";", "Lesser General Public License", ";", "2.1", "LGPL-2.1-or-later"),
+        ("program", ":", "Lesser General Public License", ",", "3", "LGPL-3.0-or-later"),
+        ("program", ":", "Affero General Public License", ",", "3", "AGPL-3.0-or-later"),
+    ],
+)
+def test_gnu_notices_as_they_are_printed(work, stop, name, comma, version, licence):
+    notice = f""" * This {work} is free software{stop} you can redistribute it and/or modify
+ * it under the terms of the GNU {name} as published by
+ * the Free Software Foundation{comma} either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This {work} is distributed in the hope that it will be useful,"""
+    assert licences.match_rules(licences.licence_sentences(notice)) == [licence]
+    assert licences.match_rules(licences.licence_sentences(" ".join(notice.replace(" * ", "").split("\n")))) == [licence]
+
+
+def test_mozilla_and_apache_notices_as_they_are_printed():
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+    assert licences.match_rules(licences.licence_sentences(mozilla)) == ["MPL-2.0"]
+    assert licences.licence_sentences(apache) == licences.RULES[0][1]
+
+
 def test_every_known_sentence_has_a_clue_and_a_rule():
     named = {x for _, rule in licences.RULES for x in rule}
     assert named == set(licences.SENTENCES)
