@@ -3,7 +3,7 @@
 A language is the set of the n-grams that make up at least ``MIN_SHARE`` of its
 training text, so its size is bounded however much text there is.  All sets
 share one table: slot i holds a bit mask of the languages whose Bloom filter
-has bit i set.  The masks in an n-gram's slots, combined with AND, are all the
+has bit i set, with one 64-bit number for each 64 languages.  The masks in an n-gram's slots, combined with AND, are all the
 languages that contain it.
 
 For each text the n-grams found are counted by language, the counts are
@@ -26,8 +26,9 @@ N = 4
 MIN_SHARE = 1 / 20_000
 SLOTS = 1 << 18
 TRAINING_TEXTS = 2000  # for each language, on average
-MAX_LANGUAGES = 64
 UNKNOWN = "und"
+# From here on scripts have thousands of letters, and two of them say as much as ``N`` of others.
+_MANY_LETTERS = np.uint64(0x2E80)
 _CHUNK = 1 << 20
 _SLOT_FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 _letters: list[np.ndarray] = []
@@ -43,7 +44,8 @@ def ngrams(text: str | None) -> Iterator[np.ndarray]:
     """The n-grams of a text in lower case as numbers, a chunk at a time.
 
     Runs of other characters than letters count as one space.  A text without
-    letters has no n-grams.
+    letters has no n-grams.  One that ends in a Chinese, Japanese or Korean letter
+    has two letters only, since longer ones hardly ever come again.
     """
     text = text or ""
     for start in range(0, len(text), _CHUNK):
@@ -57,7 +59,8 @@ def ngrams(text: str | None) -> Iterator[np.ndarray]:
         grams = np.zeros(max(1, len(codes) - N + 1), np.uint64)
         for k in range(min(N, len(codes))):
             grams = (grams << np.uint64(16)) ^ codes[k : k + len(grams)]
-        yield grams
+        last = codes[len(codes) - len(grams) :]
+        yield np.where(last >= _MANY_LETTERS, grams & np.uint64(0xFFFFFFFF), grams)
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
@@ -66,7 +69,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Languages, their bit masks by slot, and each filter's share of false positives."""
+    """Languages, their bit masks (a row for each 64 languages) by slot, and each filter's share of false positives."""
 
     languages: list[str]
     masks: np.ndarray
@@ -77,8 +80,10 @@ class LanguageModel:
         count, hits = 0, np.zeros(len(self.languages))
         for grams in ngrams(text):
             first, second = _slots(grams)
-            masks = self.masks[first] & self.masks[second]
-            hits += [np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))]
+            for row, masks in enumerate(self.masks):
+                masks = masks[first] & masks[second]
+                own = hits[64 * row : 64 * (row + 1)]
+                own += [np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(own))]
             count += len(grams)
         if not count or not self.languages:
             return UNKNOWN, 0.0
@@ -100,32 +105,46 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
-def train_languages(texts: DataFrame) -> LanguageModel:
-    """Learn from ``texts (text, lang)``; rows without a text or language don't count.
+def training_texts(texts: DataFrame) -> DataFrame:
+    """``lang, text`` of the labelled ones among ``texts``.
 
     Of a language with more than ``TRAINING_TEXTS`` texts, about that many are
-    taken, by a hash of the text.  The most frequent ``MAX_LANGUAGES`` are learned.
+    taken, by a hash of the text.
     """
-    texts = texts.where("lang is not null and text is not null")
-    sizes = {x["lang"]: x["count"] for x in texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return LanguageModel([], np.zeros(SLOTS, np.uint64), np.empty(0))
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, TRAINING_TEXTS / sizes[lang])))
+    texts = texts.where("lang is not null and text is not null").select("lang", "text")
+    sizes = {x["lang"]: x["count"] for x in texts.groupBy("lang").count().collect()}
+    if not sizes:
+        return texts
+    share = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, TRAINING_TEXTS / size)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = texts.where(F.col("lang").isin(languages)).where(draw < F.try_element_at(share, F.col("lang")))
+    return texts.where(draw < F.try_element_at(share, F.col("lang")))
+
 
-    counts = chosen.select("lang", "text").mapInArrow(_counted, "lang string, gram long, n long")
+def train_languages(texts: DataFrame) -> LanguageModel:
+    """Learn every language of ``texts (text, lang)`` that has a text with letters."""
+    counts = training_texts(texts).mapInArrow(_counted, "lang string, gram long, n long")
     counts = written(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * MIN_SHARE)
-
-    masks = np.zeros(SLOTS, np.uint64)
-    for row in frequent.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect():
-        for slots in _slots(np.array(row["grams"], np.int64).view(np.uint64)):
-            masks[slots] |= np.uint64(1 << languages.index(row["lang"]))
-    filled = np.array([np.count_nonzero(masks & np.uint64(1 << k)) / SLOTS for k in range(len(languages))])
-    return LanguageModel(languages, masks, filled ** len(_SLOT_FACTORS))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.max("n").alias("most"))
+    # the most frequent n-gram always counts, so that no language is left without any
+    frequent = counts.join(F.broadcast(totals), "lang").where((F.col("n") >= F.col("total") * MIN_SHARE) | (F.col("n") == F.col("most")))
+    found = frequent.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
+    grams = dict(zip(found.column("lang").to_pylist(), found.column("grams")))
+
+    languages = sorted(grams)
+    masks = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    errors = np.empty(len(languages))
+    for k, lang in enumerate(languages):
+        bit, row = np.uint64(1 << k % 64), masks[k // 64]
+        for slots in _slots(grams[lang].values.to_numpy().view(np.uint64)):
+            row[slots] |= bit
+        errors[k] = (np.count_nonzero(row & bit) / SLOTS) ** len(_SLOT_FACTORS)
+    return LanguageModel(languages, masks, errors)
+
+
+def usual_scores(texts: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """For each language the median score of those ``texts (text, lang)`` that are found to be in it, as labelled."""
+    found = texts.select("lang", identify_languages(F.col("text"), model).alias("found")).where("lang = found.lang")
+    return {x["lang"]: x["score"] for x in found.groupBy("lang").agg(F.percentile_approx("found.score", 0.5).alias("score")).collect()}
 
 
 def identify_languages(texts: Column, model: LanguageModel) -> Column:

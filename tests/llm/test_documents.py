@@ -192,6 +192,18 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert all(0 <= x.f.score <= 1 for x in rows)
 
 
+def test_more_than_64_languages_are_learned(spark):
+    rng = random.Random(3)
+    rows = []
+    for k in range(70):
+        known = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+        rows += [(f"x{k}", " ".join(rng.choices(known, k=50))) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language.train_languages(docs)
+    assert len(model.languages) == 70
+    assert [model.classify(text)[0] for _, text in rows] == [lang for lang, _ in rows]
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     model = language.train_languages(docs.selectExpr("text", "'xx' as lang"))
     rows = [(None,), ("",), ("12 ²½ !",), ("w1 w2",), ("é" * 3_000_000,)]
