@@ -67,7 +67,7 @@ def _sketch(runs: np.ndarray) -> np.ndarray:
 
 
 _SIGNED = "id long, n_shingles long, set_a long, set_b long, near array<long>, close array<long>"
-_FULL = "id long, runs array<long>, bits array<long>, near array<long>"
+_FULL = "id long, n_runs int, runs array<long>, bits array<long>, near array<long>"
 _none = np.empty(0, np.int64)
 
 
@@ -95,14 +95,21 @@ def _full(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             part = batch.slice(start, 500)
             sets = [shingles(text.as_py(), words) for text in part.column(1)]
             near = [_regions(_signature(x, TREES * DEEP), SHALLOW) for x in sets]
+            sizes = pa.array([len(x) for x in sets], pa.int32())
             columns = [[x.view(np.int64) for x in sets], [_sketch(x) for x in sets], near]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(list_column(x, pa.int64()) for x in columns)], ["id", "runs", "bits", "near"]
+                [part.column(0), sizes, *(list_column(x, pa.int64()) for x in columns)], ["id", "n_runs", "runs", "bits", "near"]
             )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full sets overlap by ``percent`` or more."""
+    """Those of ``pairs (a, b)`` whose full sets overlap by ``percent`` or more.
+
+    Sets of too different sizes can't, so these pairs go before the sets join them.
+    """
+    left, right = (sets.select(F.col("id").alias(x), F.col("n_runs").alias(f"n_{x}")) for x in "ab")
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    pairs = pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
     left, right = (sets.select(F.col("id").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     union = F.size("runs_a") + F.size("runs_b") - shared

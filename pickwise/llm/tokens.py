@@ -15,7 +15,8 @@ import numpy as np
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 _WORDS = re.compile(f"[^{_SPACE}]+").findall
-_MARKED = re.compile(r".*[A-Za-z][.,]", re.DOTALL).fullmatch
+# Punctuation that is a token of its own after a letter; an apostrophe may start a shortened word.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 CACHED_PIECES = 1_000_000  # of about 200 bytes each
 _BATCH_CHARS = 4_000_000
 _PIECES_AT_ONCE = 10_000  # bounds what the tokenizer holds besides the ids
@@ -23,14 +24,28 @@ _encoders: dict[str, TextEncoder] = {}
 
 
 class _PieceIds(dict):
-    """Ids by piece; an unknown piece gets an empty slot to fill later."""
+    """Ids by piece; an unknown piece gets an empty slot to fill later.
 
-    def __init__(self):
+    ``older`` holds the pieces met before the last change of generations; those
+    met again come over, so that frequent ones stay.
+    """
+
+    def __init__(self, older: dict[str, bytes]):
+        self.older = older
         self.slots: dict[str, bytearray] = {}
 
-    def __missing__(self, piece: str) -> bytearray:
-        slot = self[piece] = self.slots[piece] = bytearray()
-        return slot
+    def __missing__(self, piece: str) -> bytes | bytearray:
+        found = self.older.get(piece)
+        if found is None:
+            found = self.slots[piece] = bytearray()
+        self[piece] = found
+        return found
+
+
+def _without_marks(piece: str) -> str:
+    """``piece`` without the punctuation after its last letter."""
+    stem = piece.rstrip(_MARKS)
+    return stem if stem and stem[-1].isalpha() else piece
 
 
 def _lower_words(text: str) -> list[str]:
@@ -46,9 +61,9 @@ class TextEncoder:
 
         self._cached_pieces = cached_pieces
         self._tokenizer = Tokenizer.from_file(path)
-        # the names of special tokens are ordinary text when a document holds them
-        self._tokenizer.encode_special_tokens = True
-        self._ids = _PieceIds()
+        self._ids = _PieceIds({})
+        # a text that names one of these is encoded as a whole
+        self._special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         # without regard to case and white space there are fewer different pieces
         same = {tuple(self._tokenizer.encode(x, add_special_tokens=False).ids) for x in ("a", " A")}
         self._split = _lower_words if len(same) == 1 else _PIECES
@@ -65,18 +80,24 @@ class TextEncoder:
         """The ids of each text (none for null), four bytes each."""
         out, waiting, chars = [], [], 0
         for text in texts:
-            waiting.append(list(map(self._ids.__getitem__, self._split(text or ""))))
-            chars += len(text or "")
+            text = text or ""
+            if any(x in text for x in self._special):
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+                waiting.append([np.array(ids, "<u4").tobytes()])
+            else:
+                waiting.append(list(map(self._ids.__getitem__, self._split(text))))
+            chars += len(text)
             if chars > _BATCH_CHARS:
                 out += self._filled(waiting)
                 waiting, chars = [], 0
         return out + self._filled(waiting)
 
     def _filled(self, waiting: list[list]) -> list[bytes]:
-        slots, self._ids.slots = self._ids.slots, {}
-        # a full stop or comma after a letter is always a token of its own
-        stems = {x: x[:-1] if _MARKED(x) else x for x in slots}
-        unknown = [x for x in {*stems.values(), ".", ","} if not self._ids.get(x)]
+        known, slots = self._ids, self._ids.slots
+        known.slots = {}
+        stems = {x: _without_marks(x) for x in slots}
+        wanted = {*stems.values(), *(x[len(stem) :] for x, stem in stems.items() if len(stem) < len(x))}
+        unknown = [x for x in wanted if not known.get(x) and x not in known.older]
         for at in range(0, len(unknown), _PIECES_AT_ONCE):
             new = unknown[at : at + _PIECES_AT_ONCE]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
@@ -84,13 +105,14 @@ class TextEncoder:
             ends = 4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(new)), "right")
             start = 0
             for piece, end in zip(new, ends.tolist()):
-                self._ids[piece] = ids[start:end]
+                known[piece] = ids[start:end]
                 start = end
         for piece, slot in slots.items():
             stem = stems[piece]
-            slot += self._ids[stem] if stem is piece else self._ids[stem] + self._ids[piece[-1]]
-            self._ids[piece] = bytes(slot)
+            slot += known[stem] if stem is piece else known[stem] + known[piece[len(stem) :]]
+            known[piece] = bytes(slot)
         out = list(map(b"".join, waiting))
-        if len(self._ids) > self._cached_pieces:
-            self._ids.clear()
+        if len(known) > self._cached_pieces // 2:
+            known.older = {}
+            self._ids = _PieceIds(known)
         return out

@@ -58,7 +58,6 @@ def tokenizer(request) -> str:
 
 def encode(path: str, text: str | None, end: int) -> list[int]:
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     return [*own.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -107,7 +106,8 @@ def test_repeats_equal_a_count_of_all_windows(docs, texts, monkeypatch, group_wi
     assert {x.text for x in rows if not x.n_removed} <= {x for _, x in texts}
 
 
-def test_pieces_have_the_tokenizers_ids(tokenizer):
+@pytest.mark.parametrize("cached", [4, 1_000_000])
+def test_pieces_have_the_tokenizers_ids(tokenizer, cached):
     odd = ["a  b   c\n\n d\t e \x1c!!\x1c x", "  lead", "trail  ", "", "　x  y", "é Σ ΑΣ x’s don't 'S", "á ́b  ́"]
     odd += ["12 345\n\n\n6", "<|endoftext|> x", "end., a., .b ,", "Wort. Wort, wort", "   z"]
     found = tokens.TextEncoder(tokenizer).encode(odd)
