@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, language, licences, near_dup, packing, repeats, token_files, url_rules, vector_graph, web_archive
+from pickwise.llm import decontaminate, language, lexical_search, licences, merkle, near_dup, packing, repeats, token_files, url_rules, vector_graph, web_archive
 
 URL_RULES = {
     "com/": "allow",
@@ -94,3 +94,26 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return vector_graph.link_vectors(_read(spark, folder, "embeddings"), least=0.93)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle tree, and whether a tampered copy of it is noticed.
+
+    The copy has one character more on record where 7 divides the checksum of its id.
+    """
+    docs = _read(spark, folder, "documents")
+    before, after = [F.col("doc_id"), F.col("source"), F.col("lang")], F.col("text")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = F.when(tampered, merkle.row_digest(*before, F.col("n_chars") + 1, after))
+    digest = merkle.row_digest(*before, F.col("n_chars"), after)
+    rows = merkle.build_manifest(docs, "lang", "doc_id", digest, keep=changed)
+    rows = rows.withColumn("folded_root", merkle.fold_proof(F.coalesce("kept", "leaf"), F.col("slots"), F.col("proof")))
+    proof = merkle.proof_digest(F.col("proof")).alias("proof_sha256")
+    return rows.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each item of the benchmark."""
+    return lexical_search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
