@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, language, lexical_search, licences, merkle, near_dup, packing, repeats, token_files, url_rules, vector_graph, web_archive
+from pickwise.llm import decontaminate, language, language_model, lexical_search, licences, merkle, near_dup, packing, repeats, token_files, url_rules, vector_graph, web_archive
 
 URL_RULES = {
     "com/": "allow",
@@ -117,3 +117,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each item of the benchmark."""
     return lexical_search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability, learned from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_texts(_read(spark, folder, "documents"), held_out)
