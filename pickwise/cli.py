@@ -18,14 +18,19 @@ cell replaced and every other stored cell is kept.  Rerunning with the same
 that time.  ``--stream`` follows the user lookup cells instead: it publishes the
 lists of users that are new or changed since the last call with the same
 checkpoint folder and stops, or with ``--every`` goes on until it is stopped.
+A nightly run and a stream share the store; with the same time as
+``--cells-before`` of the one and ``--cells-from`` of the other, each user cell
+is taken by one of them.  ``--merge`` folds the store's runs into one afterwards.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from pickwise.plans.inputs import RecInputs
-from pickwise.plans.publish import publish_incremental, publish_run, write_set_aside
+from pickwise.plans.publish import publish_incremental, publish_run, utc_instant, write_set_aside
 from pickwise.plans.store import CellStore
 from pickwise.session import build_session
 from pickwise.sources.tables import table_path
@@ -45,17 +50,22 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--k", type=int, default=3, help="picks per user before filtering (default 3)")
     p.add_argument("--run-id", type=int, help="increasing run number, 1 or more (not for --stream)")
     p.add_argument("--since", help="only users whose lookup cell is at least this recent (UTC unless it names a zone)")
+    p.add_argument("--cells-before", metavar="TIME", help="with --run-id: leave user lookup cells from this time on to a stream")
+    p.add_argument("--cells-from", metavar="TIME", help="with --stream: only user lookup cells from this time on")
     p.add_argument("--set-aside", help="location for lookup cells and vectors that the run cannot use")
     p.add_argument("--stream", metavar="CHECKPOINT", help="follow the user lookup cells from this checkpoint folder")
     p.add_argument("--every", metavar="INTERVAL", help="with --stream: go on, a batch per interval such as '1 minute'")
+    p.add_argument("--merge", action="store_true", help="fold the runs in the store into one afterwards")
     p.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = p.parse_args(argv)
     if (args.run_id is None) == (args.stream is None):
         p.error("give either --run-id or --stream")
     if args.stream and (args.since or args.set_aside):
         p.error("--since and --set-aside need --run-id")
-    if args.every and not args.stream:
-        p.error("--every needs --stream")
+    if (args.every or args.cells_from) and not args.stream:
+        p.error("--every and --cells-from need --stream")
+    if args.cells_before and not args.run_id:
+        p.error("--cells-before needs --run-id")
     return args
 
 
@@ -66,6 +76,8 @@ def follow(inputs: RecInputs, args: argparse.Namespace) -> None:
     if args.table:
         store.register(args.table)
     cells = stream_cells(inputs.spark, args.user_cells or table_path(args.inputs, "user_lookup_cells"))
+    if args.cells_from:
+        cells = cells.where(F.col("ts") >= utc_instant(args.cells_from))
     job = UserRecommendationStream(inputs, args.k)
     try:
         job.start(
@@ -92,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
             spark.read.parquet(args.user_cells),
             args.model,
         )
+    if args.cells_before:
+        inputs = inputs.with_user_cells(inputs.user_cells.where(F.col("ts") < utc_instant(args.cells_before)))
     if args.stream:
         follow(inputs, args)
     elif args.since:
@@ -100,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
         publish_run(inputs, args.store, args.run_id, k=args.k, table=args.table)
     if args.set_aside:
         write_set_aside(inputs, args.set_aside, args.run_id)
+    if args.merge:
+        CellStore(spark, args.store).merge_runs()
     print(f"result table holds {CellStore(spark, args.store).current().count()} cells")
 
 

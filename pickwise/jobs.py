@@ -30,6 +30,7 @@ from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import incremental_recommendations as _incremental
 from pickwise.plans.publish import publish_run, utc_instant
+from pickwise.plans.store import CellStore
 from pickwise.session import fresh_subdir, work_dir
 from pickwise.sources.cells import current_cells, current_column
 from pickwise.sources.model import load_factor_model, model_rank, save_factor_model
@@ -439,6 +440,45 @@ def stream_user_recommendations(
     return published_lists(os.path.join(base, "store"), inputs)
 
 
+def daily_store_cycle(
+    spark: SparkSession, folder: str, cut: str | dt.datetime = DEFAULT_SINCE, store_path: str | None = None
+) -> DataFrame:
+    """Stored lists after a nightly run over the user cells before ``cut`` and a stream of those since.
+
+    Both write to the store at ``store_path`` with its checkpoint beside it, so the
+    cycle can be repeated or resumed after a stop.
+    """
+    inputs, base = _inputs(spark, folder), store_path or fresh_subdir(spark, "daily")
+    store, since = os.path.join(base, "store"), F.col("ts") >= utc_instant(cut)
+    publish_run(inputs.with_user_cells(inputs.user_cells.where(~since)), store, run_id=1)
+    cells = stream_cells(spark, table_path(folder, "user_lookup_cells")).where(since)
+    job = UserRecommendationStream(inputs)
+    try:
+        job.start(cells, store, os.path.join(base, "checkpoint"), available_now=True).awaitTermination()
+    finally:
+        job.release()
+    lists = published_lists(store, inputs).toDF("row_key", "value")
+    entries, _rejects = recs.parse_stored_recs(lists)
+    return entries
+
+
+def maintain_result_store(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Merge the stored runs without the cells of departed users; returns the cells that stay.
+
+    A user has departed if no cell of the user lookup table has their key.  An
+    empty lookup table is taken for a failed export, and nobody has departed.
+    """
+    inputs = _inputs(spark, folder)
+    store = CellStore(spark, store_path or fresh_subdir(spark, "result-store"))
+    store.ensure(seed=inputs.require("store_cells"))
+    known = inputs.user_cells.select("row_key").distinct()
+    gone = None
+    if not known.isEmpty():
+        gone = store.current(include_deleted=True).select("row_key").distinct().join(known, "row_key", "left_anti")
+    store.merge_runs(gone)
+    return store.current()
+
+
 # -- ratings ---------------------------------------------------------------------
 
 

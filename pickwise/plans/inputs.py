@@ -9,6 +9,7 @@ equally come from text files and the model from a saved model folder.
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -81,6 +82,12 @@ class RecInputs:
             raise ValueError("no model given")
         return model_from_tables(*self._model_parts)
 
+    def with_user_cells(self, cells: DataFrame) -> RecInputs:
+        """The same inputs with other user lookup cells, as text or bytes."""
+        other = copy.copy(self)
+        other.user_cells = text_cells(cells)
+        return other
+
     def require(self, name: str) -> DataFrame:
         """An optional input, or a clear error when it was not supplied."""
         df = getattr(self, name)
@@ -105,8 +112,8 @@ class _FolderInputs(RecInputs):
 
     allow = cached_property(lambda self: self._table("allow_list"))
     deny = cached_property(lambda self: self._table("deny_list"))
-    item_cells = cached_property(lambda self: self._table("item_lookup_cells"))
-    user_cells = cached_property(lambda self: self._table("user_lookup_cells"))
+    item_cells = cached_property(lambda self: text_cells(self._table("item_lookup_cells")))
+    user_cells = cached_property(lambda self: text_cells(self._table("user_lookup_cells")))
     campaign = cached_property(lambda self: self._optional("campaign_list"))
     store_cells = cached_property(lambda self: self._optional("rec_store_cells"))
     ratings = cached_property(lambda self: self._optional("ratings"))

@@ -1,42 +1,50 @@
-"""The keyed result table, kept as Parquet cells in one folder for each run.
+"""The keyed result table: cells in one folder for each run, and a log of the runs that count.
 
-Plain Parquet has no in-place update, and overwriting a folder that the same
-plan reads deletes the input before it is read.  The store therefore keeps a
-log: every run writes its cells into a partition of its own, named by the
-writer, its run number and the run's place in the log.  Readers take, for each
-cell address, the version with the highest ``(place, ts)``.
+Plain Parquet has no in-place update.  A run therefore writes its cells to a new
+folder, and a log entry then makes them visible in one step.  An entry lists all
+runs that count from then on; readers take the latest one and read those folders
+only.  A job that stops before its entry leaves readers with what they had.
 
 * Upsert: a run's cells win over every earlier version of the same cell; all
-  other cells are untouched.  A run is later than what was there when it first
-  wrote, whatever the writers' own numbers are, so batch jobs and streams can
-  share a store.
-* Idempotent: a run that is repeated keeps its place and replaces its own
-  partition, also with no cells at all.
+  other cells are untouched.  A run is later than those that were there when it was
+  first entered, whatever the writers' own numbers are, so batch jobs and streams
+  can share a store.
+* Idempotent: a run that is repeated keeps its place and replaces its own cells,
+  also by none at all.
+* Writers that finish at the same moment are entered one after the other: an
+  entry's file is never replaced, and the one who comes second looks again.
 * Deletion of a published value is a tombstone (``deleted = true``) that
   hides the cell from readers.
 
-The log grows by one partition per run; ``compact_into`` starts a new one.
+``merge_runs`` folds all runs into one, so that reading doesn't slow down with
+their number.  Folders that no longer count are left for their owner to remove,
+since readers may still be at them; ``unused_folders`` names them.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.sources.cells import current_cells
+from pickwise.sources.cells import CELL_ADDRESS, current_cells
 
 STORE_SCHEMA = (
     "row_key string, family string, qualifier string, value string, ts timestamp, deleted boolean"
 )
-LOG_SCHEMA = f"{STORE_SCHEMA}, writer string, run_id bigint, place bigint"
+# Merged cells keep the writer and the place of the run that they are from.
+_FILE_SCHEMA = f"{STORE_SCHEMA}, from_writer string, from_place bigint, run string"
+_RUN_SCHEMA = "run string, writer string, run_id bigint, place bigint"
 BASE_RUN = 0
 
 
 class CellStore:
-    """A cell table at ``path`` with run-partitioned, idempotent upserts."""
+    """A cell table at ``path`` with idempotent upserts by run."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,18 +52,61 @@ class CellStore:
         # but registered relative to the warehouse; pin it down once.
         self.path = path if "://" in path or os.path.isabs(path) else os.path.abspath(path)
 
-    def exists(self) -> bool:
+    # -- the log ----------------------------------------------------------------
+
+    def _file(self, name: str):
+        """``name`` in the store as a Hadoop path, with its file system."""
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return target, target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _latest(self) -> tuple[int, list[dict]]:
+        """Number and runs of the latest log entry; 0 and none for a store that doesn't exist."""
+        folder, files = self._file("log")
+        if not files.exists(folder):
+            return 0, []
+        names = [x.getPath().getName() for x in files.listStatus(folder)]
+        version = max((int(x[:-5]) for x in names if x.endswith(".json") and x[0] != "."), default=0)
+        if not version:
+            return 0, []
+        stream = files.open(self._file(f"log/{version:012d}.json")[0])
         try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
-        return True
+            lines = bytes(stream.readAllBytes()).decode().splitlines()
+        finally:
+            stream.close()
+        return version, [json.loads(x) for x in lines]
+
+    def _enter(self, change: Callable[[list[dict]], list[dict]]) -> None:
+        """Add a log entry with ``change`` of the latest runs, again if another writer was faster."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        never_replace = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        while True:
+            version, runs = self._latest()
+            lines = [json.dumps({**x, "version": version + 1}) for x in change(runs)]
+            draft, files = self._file(f"log/.{uuid.uuid4().hex}")
+            stream = files.create(draft, False)
+            try:
+                stream.write("\n".join(lines).encode())
+            finally:
+                stream.close()
+            entry = self._file(f"log/{version + 1:012d}.json")[0]
+            try:
+                jvm.org.apache.hadoop.fs.FileContext.getFileContext(entry.toUri(), conf).rename(draft, entry, never_replace)
+                return
+            except Py4JJavaError as error:
+                files.delete(draft, False)
+                if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                    raise
+
+    # -- writing ----------------------------------------------------------------
+
+    def exists(self) -> bool:
+        return self._latest()[0] > 0
 
     def ensure(self, seed: DataFrame | None = None) -> None:
         """Create the store when absent, starting from ``seed`` cells if given.
 
         The seed (cells left by earlier runs, possibly with several versions
-        and exported copies) becomes the base partition; versions inside it
+        and exported copies) becomes the base run; versions inside it
         are resolved by ``ts`` as usual.
         """
         if self.exists():
@@ -63,18 +114,26 @@ class CellStore:
         base = seed if seed is not None else self.spark.createDataFrame([], STORE_SCHEMA)
         self.write_run(BASE_RUN, base, writer="base")
 
-    def _place(self, writer: str, run_id: int) -> int:
+    @staticmethod
+    def _place(runs: list[dict], writer: str, run_id: int) -> int:
         """The run's place in the log: its old one if it is repeated, else the next."""
-        if not self.exists():
-            return 0
-        runs = self.versions().select("writer", "run_id", "place").distinct().collect()
-        for run in runs:
-            if (run["writer"], run["run_id"]) == (writer, run_id):
-                return run["place"]
-        latest = max((x["run_id"] for x in runs if x["writer"] == writer), default=run_id)
-        if run_id < latest:
-            raise ValueError(f"run {run_id} of {writer} is older than its run {latest}, which is stored")
-        return max((x["place"] for x in runs), default=0) + 1
+        own = {x["run_id"]: x["place"] for x in runs if x["writer"] == writer}
+        if run_id in own:
+            return own[run_id]
+        if own and run_id < max(own):
+            raise ValueError(f"run {run_id} of {writer} is older than its run {max(own)}, which is stored")
+        return max((x["place"] for x in runs), default=-1) + 1
+
+    def _write(self, cells: DataFrame) -> str:
+        """Write ``cells`` to a new folder; its name."""
+        run, names = f"r{uuid.uuid4().hex}", set(cells.columns)
+        columns = []
+        for column in _FILE_SCHEMA.split(", ")[:-1]:
+            name, kind = column.split()
+            default = F.lit(False) if name == "deleted" else F.lit(None)
+            columns.append((F.col(name) if name in names else default).cast(kind).alias(name))
+        cells.select(*columns).write.parquet(f"{self.path}/cells/run={run}")
+        return run
 
     def write_run(self, run_id: int, cells: DataFrame, writer: str = "batch") -> None:
         """Write one run's cells, replacing what the same run has written before.
@@ -83,57 +142,92 @@ class CellStore:
         ``deleted``.  A new run of a writer must have a higher number than its
         stored ones.
         """
-        place = self._place(writer, int(run_id))
-        if "deleted" not in cells.columns:
-            cells = cells.withColumn("deleted", F.lit(False))
-        (
-            cells.select(
-                F.col("row_key").cast("string"),
-                F.col("family").cast("string"),
-                F.col("qualifier").cast("string"),
-                F.col("value").cast("string"),
-                F.col("ts").cast("timestamp"),
-                F.col("deleted").cast("boolean"),
-            )
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/writer={writer}/run_id={int(run_id)}/place={place}")
-        )
+        run_id = int(run_id)
+        self._place(self._latest()[1], writer, run_id)  # refuse before any work
+        run = self._write(cells)
 
-    def versions(self) -> DataFrame:
-        """Every stored version with its ``writer``, ``run_id`` and ``place``."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        def with_run(runs: list[dict]) -> list[dict]:
+            new = {"run": run, "writer": writer, "run_id": run_id, "place": self._place(runs, writer, run_id)}
+            return [x for x in runs if (x["writer"], x["run_id"]) != (writer, run_id)] + [new]
 
-    def current(self, include_deleted: bool = False) -> DataFrame:
-        """The current value of every cell: ``row_key, family, qualifier, value, ts``."""
-        cur = current_cells(self.versions(), version_order=("place", "ts"), extra=("deleted",))
-        if not include_deleted:
-            cur = cur.where(~F.coalesce(F.col("deleted"), F.lit(False)))
-        return cur.select("row_key", "family", "qualifier", "value", "ts")
+        self._enter(with_run)
 
-    def compact_into(self, path: str) -> CellStore:
-        """Write the current cells as the base of a new store at ``path``.
+    def merge_runs(self, gone: DataFrame | None = None) -> None:
+        """Fold all runs into one folder with the latest version of each cell.
 
-        Reading a store scans every run partition, so a long-lived store
-        (for example one fed by a stream) is compacted from time to time:
-        the new store starts from today's current values, tombstoned cells
-        are left out, and readers switch to it.  Nothing is deleted here;
-        the old store stays intact until its owner removes it.
+        Cells whose ``row_key`` is in ``gone`` are left out.  Readers go on with the
+        old folders meanwhile, and runs that are entered meanwhile stay as they
+        are.  A merged run that is repeated later still replaces its own cells and
+        not those of later runs; what its cells had replaced is no longer there.
         """
-        target = CellStore(self.spark, path)
-        if target.exists():
-            raise ValueError(f"compaction target {path} already holds a store")
-        target.write_run(BASE_RUN, self.current(), writer="base")
-        return target
+        _, merged = self._latest()
+        cells = self._current(self._versions(merged), "from_writer", "from_place")
+        if gone is not None:
+            cells = cells.join(gone.select("row_key").distinct(), "row_key", "left_anti")
+        run, folders = self._write(cells), {x["run"] for x in merged}
+        base = {"run": run, "writer": f"merged-{run}", "run_id": 0, "place": -1}
+
+        def with_merged(runs: list[dict]) -> list[dict]:
+            # the merged runs stay known by their places, without a folder
+            known = [x if x["run"] not in folders else {**x, "run": None} for x in runs]
+            return [base, *(x for x in known if x["run"] or not x["writer"].startswith("merged-"))]
+
+        self._enter(with_merged)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of cells that no longer count, or not yet: left by merged, repeated, stopped or running jobs."""
+        used = {f"run={x['run']}" for x in self._latest()[1]}
+        folder, files = self._file("cells")
+        found = [x.getPath() for x in files.listStatus(folder)] if files.exists(folder) else []
+        return sorted(x.toString() for x in found if x.getName() not in used)
+
+    # -- reading ----------------------------------------------------------------
+
+    def _versions(self, runs: list[dict]) -> DataFrame:
+        live = [x for x in runs if x["run"]]
+        if not live:
+            raise ValueError(f"there is no store at {self.path}")
+        folders = [f"{self.path}/cells/run={x['run']}" for x in live]
+        cells = self.spark.read.schema(_FILE_SCHEMA).option("basePath", f"{self.path}/cells").parquet(*folders)
+        rows = [tuple(x[name.split()[0]] for name in _RUN_SCHEMA.split(", ")) for x in live]
+        return cells.join(F.broadcast(self.spark.createDataFrame(rows, _RUN_SCHEMA)), "run").select(
+            *(x.split()[0] for x in STORE_SCHEMA.split(", ")),
+            F.coalesce("from_writer", "writer").alias("from_writer"),
+            F.coalesce("from_place", "place").alias("from_place"),
+            # a repeated run wins over its own merged cells
+            F.col("from_place").isNull().alias("own"),
+        )
+
+    @staticmethod
+    def _current(versions: DataFrame, *extra: str) -> DataFrame:
+        return current_cells(versions, version_order=("from_place", "own", "ts"), extra=("deleted", *extra))
+
+    def current(self, include_deleted: bool = False, without_writer: str | None = None) -> DataFrame:
+        """The current value of every cell: ``row_key, family, qualifier, value, ts``.
+
+        ``without_writer`` shows the cells as if that writer had written none.
+        """
+        versions = self._versions(self._latest()[1])
+        if without_writer is not None:
+            versions = versions.where(F.col("from_writer") != without_writer)
+        cur = self._current(versions)
+        if not include_deleted:
+            cur = cur.where(~F.coalesce(F.col("deleted"), F.lit(False)))
+        return cur.select(*CELL_ADDRESS, "value", "ts")
 
     def register(self, table: str) -> None:
-        """Make catalog name ``table`` a view of the current cells."""
+        """Make catalog name ``table`` a view of the current cells, also after later runs."""
         self.spark.sql(
             f"""CREATE OR REPLACE VIEW {table} AS
+            WITH entries AS (SELECT * FROM json.`{self.path}/log`),
+            runs AS (SELECT run AS live, place FROM entries WHERE version = (SELECT max(version) FROM entries))
             SELECT row_key, family, qualifier, latest.value, latest.ts
             FROM (
               SELECT row_key, family, qualifier,
-                     max_by(struct(value, ts, deleted), struct(place, ts)) AS latest
-              FROM parquet.`{self.path}` GROUP BY row_key, family, qualifier
+                     max_by(struct(value, ts, deleted),
+                            struct(coalesce(from_place, place), from_place IS NULL, ts)) AS latest
+              FROM parquet.`{self.path}/cells` JOIN runs ON run = live
+              GROUP BY row_key, family, qualifier
             )
             WHERE NOT coalesce(latest.deleted, false)"""
         )

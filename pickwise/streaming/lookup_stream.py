@@ -9,7 +9,8 @@ upserts the result table:
 
 * a key whose current id is valid and keeps picks gets its packed list;
 * a key whose current value is invalid, or whose picks were all filtered
-  out, gets a tombstone, so an earlier list does not linger.
+  out, gets back the list that other writers left in the store, if any, so a
+  list of this stream does not linger.
 
 Each micro-batch is a run of its own in the cell store, named after the stream's
 checkpoint folder and the epoch, so replaying an epoch after a restart rewrites
@@ -62,6 +63,12 @@ def current_lookup_stream(cells: DataFrame) -> DataFrame:
     ).select("row_key", F.col("_cur.value").alias("value"), F.col("_cur.ts").alias("ts"))
 
 
+def _lists(cells: DataFrame) -> DataFrame:
+    """The published lists among ``cells``: ``user_key, value``."""
+    found = cells.where((F.col("family") == REC_FAMILY) & (F.col("qualifier") == REC_QUALIFIER))
+    return found.select(F.col("row_key").alias("user_key"), "value")
+
+
 class _Publisher:
     """``foreachBatch`` handler: score the batch's users and upsert them."""
 
@@ -82,13 +89,16 @@ class _Publisher:
             lookup = current.where(F.col("user_id").isNotNull()).select("user_key", "user_id")
             run = RecommendationRun(self.inputs, self.k, user_lookup=lookup)
             run.share_item_side(self.base)
-            cells = current.join(run.packed, on="user_key", how="left").select(
+            left = _lists(self.store.current(without_writer=self.writer)).withColumn("has_left", F.lit(True))
+            left = left.join(current.select("user_key"), "user_key", "left_semi")
+            value = F.coalesce("packed", "value")
+            cells = current.join(run.packed, "user_key", "left").join(left, "user_key", "left").select(
                 F.col("user_key").alias("row_key"),
                 F.lit(REC_FAMILY).alias("family"),
                 F.lit(REC_QUALIFIER).alias("qualifier"),
-                F.col("packed").alias("value"),
+                value.alias("value"),
                 F.col("ts"),
-                F.col("packed").isNull().alias("deleted"),
+                (value.isNull() & F.col("has_left").isNull()).alias("deleted"),
             )
             self.store.write_run(int(epoch_id) + 1, cells, writer=self.writer)
         finally:
@@ -168,7 +178,4 @@ def start_user_recommendation_stream(
 
 def published_lists(store_path: str, inputs: RecInputs) -> DataFrame:
     """The lists currently published by the stream: ``user_key, packed``."""
-    cur = CellStore(inputs.spark, store_path).current()
-    return cur.where(
-        (F.col("family") == REC_FAMILY) & (F.col("qualifier") == REC_QUALIFIER)
-    ).select(F.col("row_key").alias("user_key"), F.col("value").alias("packed"))
+    return _lists(CellStore(inputs.spark, store_path).current()).withColumnRenamed("value", "packed")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickwise import jobs
+from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import publish_incremental, publish_run
 from pickwise.plans.store import CellStore
@@ -119,16 +120,117 @@ def test_writers_share_a_store(spark, tmp_path):
         write(5, {"a": "4"})
 
 
-def test_compaction_keeps_current_values(spark, tmp_path):
+class Stopped(Exception):
+    """Stands for a job that ends before its log entry is written."""
+
+
+def test_a_stopped_run_changes_nothing_for_readers(spark, tmp_path, monkeypatch):
+    """Neither the first try of a run nor its repetition, of the newest run and of an older one."""
+    store, now = CellStore(spark, str(tmp_path / "store")), dt.datetime(2025, 1, 1)
+    store.ensure()
+
+    def write(run_id, **values):
+        store.write_run(run_id, spark.createDataFrame([(k, "f", "q", v, now) for k, v in values.items()], CELLS))
+
+    def shown():
+        return {x.row_key: x.value for x in CellStore(spark, store.path).current().collect()}
+
+    write(1, a="1", b="1")
+    write(2, b="2", c="2")
+    before = {"a": "1", "b": "2", "c": "2"}
+    for run_id, values, after in (
+        (1, {"a": "1x", "b": "1x"}, {"a": "1x", "b": "2", "c": "2"}),
+        (2, {"c": "2x"}, {"a": "1x", "b": "1x", "c": "2x"}),
+        (3, {"d": "3"}, {"a": "1x", "b": "1x", "c": "2x", "d": "3"}),
+    ):
+        with monkeypatch.context() as m, pytest.raises(Stopped):
+            m.setattr(store, "_enter", lambda change: (_ for _ in ()).throw(Stopped))
+            write(run_id, **values)
+        assert shown() == before and len(store.unused_folders()) == 2 * run_id - 1
+        write(run_id, **values)
+        assert shown() == after
+        before = after
+
+
+def test_writers_that_finish_together_are_both_entered(spark, tmp_path, monkeypatch):
+    store, now = CellStore(spark, str(tmp_path / "store")), dt.datetime(2025, 1, 1)
+    store.ensure()
+    other = CellStore(spark, store.path)
+    write = store._write
+
+    def overtaken(cells):
+        run, looked = write(cells), store._latest
+
+        def latest():
+            found = looked()
+            monkeypatch.setattr(store, "_latest", looked)
+            other.write_run(1, spark.createDataFrame([("a", "f", "q", "other", now)], CELLS), writer="stream")
+            return found
+
+        monkeypatch.setattr(store, "_latest", latest)
+        return run
+
+    monkeypatch.setattr(store, "_write", overtaken)
+    store.write_run(1, spark.createDataFrame([("a", "f", "q", "own", now), ("b", "f", "q", "own", now)], CELLS))
+    assert {x.row_key: x.value for x in store.current().collect()} == {"a": "own", "b": "own"}
+    assert {x["place"] for x in store._latest()[1]} == {0, 1, 2}
+
+
+def test_merging_keeps_current_cells_and_later_repetitions_right(spark, tmp_path):
     t1 = dt.datetime(2025, 1, 1)
     store = CellStore(spark, str(tmp_path / "a"))
-    store.ensure(spark.createDataFrame([("r", "f", "q", "v1", t1), ("s", "f", "q", "x", t1)], CELLS))
-    store.write_run(1, spark.createDataFrame([("r", "f", "q", "v2", t1)], CELLS))
-    dead = spark.createDataFrame([("s", "f", "q", None, t1)], CELLS).withColumn("deleted", F.lit(True))
-    store.write_run(2, dead)
-    new = store.compact_into(str(tmp_path / "b"))
-    assert sorted((r.row_key, r.value) for r in new.current().collect()) == [("r", "v2")]
-    assert sorted(map(tuple, new.current().collect())) == sorted(map(tuple, store.current().collect()))
+
+    def cells(**values):
+        return spark.createDataFrame([(k, "f", "q", v, t1) for k, v in values.items()], CELLS)
+
+    def shown():
+        return {x.row_key: x.value for x in store.current().collect()}
+
+    store.ensure(cells(r="v1", s="x", gone="x"))
+    store.write_run(1, cells(r="v2", t="v2"))
+    store.write_run(2, cells(s=None).withColumn("deleted", F.lit(True)))
+    store.write_run(3, cells(t="v3"))
+    reading = store.current()
+    store.merge_runs(gone=cells(gone=""))
+    assert shown() == {"r": "v2", "t": "v3"}
+    assert {x.row_key for x in reading.collect()} == {"r", "t", "gone"}
+    assert len(store.unused_folders()) == 4 and sum(x["run"] is not None for x in store._latest()[1]) == 1
+    store.merge_runs()
+    store.write_run(1, cells(r="v2 again", t="v2 again", s="v2 again"))
+    assert shown() == {"r": "v2 again", "t": "v3"}
+    with pytest.raises(ValueError, match="older than its run"):
+        store.write_run(0, cells(r="old"))
+    store.write_run(4, cells(s="v4"))
+    assert shown() == {"r": "v2 again", "t": "v3", "s": "v4"}
+
+
+def test_upkeep_drops_departed_users_and_old_versions(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    inputs = RecInputs.from_folder(spark, folder)
+    known = {x.row_key for x in inputs.user_cells.select("row_key").collect()}
+    want = sorted(map(repr, (x for x in current_cells(inputs.store_cells).collect() if x.row_key in known)))
+    for _ in range(2):
+        found = jobs.maintain_result_store(spark, folder, str(tmp_path / "store"))
+        assert sorted(map(repr, found.collect())) == want
+    assert 0 < len(want) < current_cells(inputs.store_cells).count()
+
+
+def test_a_nightly_run_and_a_stream_share_the_store(spark, data_dir, tmp_path):
+    from pickwise.operators.recs import parse_stored_recs
+
+    folder, cut = os.path.join(data_dir, "odd"), dt.datetime(2026, 1, 1)
+    inputs = RecInputs.from_folder(spark, folder)
+    night = inputs.with_user_cells(inputs.user_cells.where(F.col("ts") < F.lit(cut)))
+    lists = {x.row_key: x.value for x in current_cells(inputs.store_cells).where("family = 'recommendation' and qualifier = 'product'").collect()}
+    lists |= {x.user_key: x.packed for x in RecommendationRun(night).packed.collect()}
+    streamed = {x.row_key for x in inputs.user_cells.where("family = 'lookup' and qualifier = 'lookup_id'").where(F.col("ts") >= F.lit(cut)).collect()}
+    day = {x.user_key: x.packed for x in jobs.batch_recommendations(spark, folder).collect() if x.user_key in streamed}
+    assert day and streamed - set(day)
+    entries, _ = parse_stored_recs(spark.createDataFrame(list((lists | day).items()), "row_key string, value string"))
+    want = sorted(map(tuple, entries.collect()))
+    for _ in range(2):  # all of it again
+        found = jobs.daily_store_cycle(spark, folder, cut, str(tmp_path / "daily"))
+        assert sorted(map(tuple, found.collect())) == want
 
 
 def test_folder_without_optional_tables(spark, data_dir, tmp_path):
