@@ -30,6 +30,7 @@ import argparse
 from pyspark.sql import functions as F
 
 from pickwise.plans.inputs import RecInputs
+from pickwise.plans.models import ModelStore
 from pickwise.plans.publish import publish_incremental, publish_run, utc_instant, write_set_aside
 from pickwise.plans.store import CellStore
 from pickwise.session import build_session
@@ -44,7 +45,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--deny", help="deny list: text file(s), one entry per line")
     p.add_argument("--item-cells", help="item lookup cells (Parquet)")
     p.add_argument("--user-cells", help="user lookup cells (Parquet)")
-    p.add_argument("--model", help="saved factor model folder")
+    p.add_argument("--model", help="saved factor model folder, or a model store whose current model is taken")
     p.add_argument("--store", required=True, help="location of the result cell store")
     p.add_argument("--table", help="catalog name to register the result table under")
     p.add_argument("--k", type=int, default=3, help="picks per user before filtering (default 3)")
@@ -102,7 +103,7 @@ def main(argv: list[str] | None = None) -> None:
             args.deny,
             spark.read.parquet(args.item_cells),
             spark.read.parquet(args.user_cells),
-            args.model,
+            ModelStore(spark, args.model).current_path() or args.model,
         )
     if args.cells_before:
         inputs = inputs.with_user_cells(inputs.user_cells.where(F.col("ts") < utc_instant(args.cells_before)))

@@ -22,6 +22,7 @@ from pickwise.operators import (
     lookups,
     model_checks,
     neighbours,
+    new_users,
     ratings,
     recs,
     topk,
@@ -29,7 +30,8 @@ from pickwise.operators import (
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import incremental_recommendations as _incremental
-from pickwise.plans.publish import publish_run, utc_instant
+from pickwise.plans.models import ModelStore, retrain
+from pickwise.plans.publish import publish_packed, publish_run, utc_instant
 from pickwise.plans.store import CellStore
 from pickwise.session import fresh_subdir, work_dir
 from pickwise.sources.cells import current_cells, current_column
@@ -40,6 +42,8 @@ from pickwise.streaming.lookup_stream import UserRecommendationStream, published
 # Lookup changes at or after this instant count as new for the incremental
 # job when no other time is given.
 DEFAULT_SINCE = "2026-07-01 00:00:00"
+# Ratings from this instant on test a retrained model.
+DEFAULT_CUTOFF = "2026-11-01 00:00:00"
 # Ratings from before this instant were delivered late.
 DEFAULT_WINDOW_START = "2025-01-01 00:00:00"
 
@@ -529,6 +533,40 @@ def late_rating_share(
     return ratings.late_rating_share(_inputs(spark, folder).require("ratings"), utc_instant(window_start))
 
 
+def recommend_new_users(
+    spark: SparkSession, folder: str, penalty: float = 0.1, store_path: str | None = None, run_id: int = 1
+) -> DataFrame:
+    """Picks for users without a model vector, from vectors fitted to their ratings.
+
+    Their lists are also published to the result store.
+    """
+    inputs = _inputs(spark, folder)
+    run = RecommendationRun(inputs)
+    fitted = new_users.fit_new_users(inputs.require("ratings"), run.valid_users, run.valid_items, run.rank, penalty)
+    path = fresh_subdir(spark, "new-users")
+    fitted.write.parquet(path)
+    run.__dict__["valid_users"] = spark.read.parquet(path)
+    store = CellStore(spark, store_path or fresh_subdir(spark, "result-store"))
+    store.ensure(seed=inputs.store_cells)
+    publish_packed(store, run.packed, run_id)
+    return run.resolved
+
+
+def promote_retrained_model(
+    spark: SparkSession, folder: str, cutoff: str | dt.datetime = DEFAULT_CUTOFF, models_path: str | None = None
+) -> DataFrame:
+    """Retrain on ratings before ``cutoff`` and use the new model if it predicts later ones better.
+
+    The models lie at ``models_path``; a new store starts with the folder's model.
+    """
+    inputs = _inputs(spark, folder)
+    work_dir(spark)  # where ALS cuts its lineage
+    store = ModelStore(spark, models_path or fresh_subdir(spark, "models"))
+    if not store.exists():
+        store.use(store.save(inputs.model.rank, inputs.model.users, inputs.model.items))
+    return retrain(store, inputs.require("ratings"), utc_instant(cutoff))
+
+
 def train_factor_model(
     spark: SparkSession, folder: str, model_path: str | None = None
 ) -> DataFrame:

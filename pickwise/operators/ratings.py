@@ -94,6 +94,20 @@ def evaluate_model(
     )
 
 
+def compare_models(ratings: DataFrame, models: list[tuple[DataFrame, DataFrame]], rank: int) -> DataFrame:
+    """The error of several models (user and item vectors) over the ratings that all of them can predict.
+
+    One row: ``n`` and a column ``rmse_0, rmse_1, ...`` for each model; the errors are
+    null when ``n`` is 0.
+    """
+    scored = ratings.select("user_id", "item_id", "rating")
+    for k, (users, items) in enumerate(models):
+        error = (dot("_u", "_i", rank) - F.col("rating")).alias(f"_{k}")
+        scored = _with_vectors(scored, users, items).select(*scored.columns, error)
+    errors = [F.sqrt(F.avg(F.col(f"_{k}") * F.col(f"_{k}"))).alias(f"rmse_{k}") for k in range(len(models))]
+    return scored.agg(F.count(F.lit(1)).alias("n"), *errors)
+
+
 def train_factors(
     ratings: DataFrame,
     rank: int,
