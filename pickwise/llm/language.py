@@ -142,9 +142,30 @@ def train_languages(texts: DataFrame) -> LanguageModel:
 
 
 def usual_scores(texts: DataFrame, model: LanguageModel) -> dict[str, float]:
-    """For each language the median score of those ``texts (text, lang)`` that are found to be in it, as labelled."""
-    found = texts.select("lang", identify_languages(F.col("text"), model).alias("found")).where("lang = found.lang")
-    return {x["lang"]: x["score"] for x in found.groupBy("lang").agg(F.percentile_approx("found.score", 0.5).alias("score")).collect()}
+    """For each language the median score of those ``texts (lang, text)`` that are found to be in it, as labelled."""
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(0).to_pylist()
+            found = [model.classify(x.as_py()) for x in batch.column(1)]
+            right = [x for x, label in zip(found, labels) if x[0] == label]
+            columns = [pa.array([x[k] for x in right], kind) for k, kind in enumerate((pa.string(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "score"])
+
+    found = texts.select("lang", "text").mapInArrow(scores, "lang string, score double")
+    return {x["lang"]: x["score"] for x in found.groupBy("lang").agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, least: dict[str, float], text_column: str = "text") -> DataFrame:
+    """Those rows of ``docs`` whose text reaches the score that ``least`` gives for its language."""
+    at = docs.columns.index(text_column)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (model.classify(x.as_py()) for x in batch.column(at))
+            yield batch.filter(pa.array([lang in least and score >= least[lang] for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
 
 
 def identify_languages(texts: Column, model: LanguageModel) -> Column:
