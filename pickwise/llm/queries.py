@@ -50,10 +50,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's WARC record, read back from a content-addressed archive."""
+    """Each page's WARC record, rebuilt from a content-addressed archive, with its SHA-256."""
     archive = web_archive.write_archive(_read(spark, folder, "pages"), captured="2026-01-01T00:00:00Z")
     records = web_archive.read_archive(spark, archive)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    digest = F.sha2("record", 256).alias("record_sha256")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", digest)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,9 @@ def write_archive(pages: DataFrame, captured: str, folder: str | None = None) ->
     """Archive ``pages (page_id, url, html)``, captured at the time ``captured``; the archive's folder.
 
     A null ``html`` is an empty payload.  A page without an id revisits the
-    payload's response if there is one, and is a response otherwise.  By
-    default the folder is a new one under the session's work folder.
+    payload's response if there is one, and is a response otherwise.  Rows that
+    repeat an id are archived one by one.  By default the folder is a new one under
+    the session's work folder.
     """
     folder = folder or new_folder(pages.sparkSession, "archive")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")

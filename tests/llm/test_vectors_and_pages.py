@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pickwise.llm import url_rules, vector_graph, web_archive
+from pickwise.llm import queries, url_rules, vector_graph, web_archive
 from pickwise.llm.components import components
 from pickwise.llm.tables import release_tables, written
 
@@ -172,6 +172,29 @@ def test_archived_pages_come_back(spark):
         assert body[:-4] == (b"" if x.refers_to else bytes(x.payload)) and int(fields[b"Content-Length"]) == len(body) - 4
 
 
+def test_the_job_rebuilds_every_record(spark, tmp_path):
+    long = "<p>ß</p>" * 200
+    rows = [(1, "http://a/", long), (2, "http://b/", long), (3, None, None), (4, "http://d/", "short"), (4, "http://e/", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    expected = Counter()
+    for page_id, url, html in rows:
+        payload = (html or "").encode()
+        revisit = page_id == 1
+        more = "WARC-Refers-To: <urn:page:2>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
+        header = (
+            f"WARC/1.1\r\nWARC-Type: {'revisit' if revisit else 'response'}\r\nWARC-Record-ID: <urn:page:{page_id}>\r\n"
+            f"WARC-Date: 2026-01-01T00:00:00Z\r\nWARC-Target-URI: {url or ''}\r\n"
+            f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}\r\n{more if revisit else ''}"
+            f"Content-Type: text/html\r\nContent-Length: {0 if revisit else len(payload)}\r\n\r\n"
+        )
+        record = header.encode() + (b"" if revisit else payload) + b"\r\n\r\n"
+        expected[page_id, len(payload), 2 if revisit else None, hashlib.sha256(record).hexdigest()] += 1
+    assert Counter((x.page_id, x.payload_bytes, x.refers_to, x.record_sha256) for x in found) == expected
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert queries.archived_pages(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_a_changed_payload_ends_the_job(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a/", "text")], "page_id long, url string, html string")
     folder = web_archive.write_archive(pages, captured="2026-01-01T00:00:00Z", folder=str(tmp_path / "archive"))
