@@ -33,7 +33,7 @@ from pickwise.plans.inputs import RecInputs
 from pickwise.plans.models import ModelStore
 from pickwise.plans.publish import publish_incremental, publish_run, utc_instant, write_set_aside
 from pickwise.plans.store import CellStore
-from pickwise.session import build_session
+from pickwise.session import build_session, passing_work_tables
 from pickwise.sources.tables import table_path
 from pickwise.streaming.lookup_stream import UserRecommendationStream, stream_cells
 
@@ -105,18 +105,19 @@ def main(argv: list[str] | None = None) -> None:
             spark.read.parquet(args.user_cells),
             ModelStore(spark, args.model).current_path() or args.model,
         )
-    if args.cells_before:
-        inputs = inputs.with_user_cells(inputs.user_cells.where(F.col("ts") < utc_instant(args.cells_before)))
-    if args.stream:
-        follow(inputs, args)
-    elif args.since:
-        publish_incremental(inputs, args.store, args.run_id, args.since, k=args.k, table=args.table)
-    else:
-        publish_run(inputs, args.store, args.run_id, k=args.k, table=args.table)
-    if args.set_aside:
-        write_set_aside(inputs, args.set_aside, args.run_id)
-    if args.merge:
-        CellStore(spark, args.store).merge_runs()
+    with passing_work_tables(spark):
+        if args.cells_before:
+            inputs = inputs.with_user_cells(inputs.user_cells.where(F.col("ts") < utc_instant(args.cells_before)))
+        if args.stream:
+            follow(inputs, args)
+        elif args.since:
+            publish_incremental(inputs, args.store, args.run_id, args.since, k=args.k, table=args.table)
+        else:
+            publish_run(inputs, args.store, args.run_id, k=args.k, table=args.table)
+        if args.set_aside:
+            write_set_aside(inputs, args.set_aside, args.run_id)
+        if args.merge:
+            CellStore(spark, args.store).merge_runs()
     print(f"result table holds {CellStore(spark, args.store).current().count()} cells")
 
 

@@ -19,6 +19,12 @@ everything else in the job is small next to it.  The plan is blocked:
    Catalyst plans it with a partial ``WindowGroupLimit`` before the shuffle,
    so each map task already cuts its output to ``k`` rows per user.
 
+A catalogue too large to broadcast isn't multiplied whole.  Its blocks are
+ordered by vector length, and every user first meets the block of the longest
+vectors.  No score exceeds the product of the two lengths, so the user's k-th
+score there tells how long an item must be to enter the list.  Spark then
+pairs only blocks that can matter to each other.
+
 Scores are exact left-to-right sums (the BLAS product only shortlists), so
 equal vectors score identically and ties go to the lower item id everywhere:
 blocks are sorted by id, the in-block selection breaks equal scores by
@@ -36,9 +42,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions.vectors import is_valid_vector
+from pickwise.functions.vectors import dot, is_valid_vector
 from pickwise.operators.sizing import broadcast_if_small
-from pickwise.session import fresh_subdir
+from pickwise.session import work_table
 
 # The block functions run in Python workers; ship them by value so executors
 # need numpy and pyarrow but not this package.
@@ -46,37 +52,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "ids array<bigint>, vecs binary"
 CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double"
+REACH_SCHEMA = "id bigint, features array<double>, reach double"
 
 # Rows of the user matrix multiplied at once inside a task; bounds the score
 # buffer to SCORE_CHUNK x item_block doubles.
 SCORE_CHUNK = 512
 
+# Squares of shorter vectors may vanish, so no bound is drawn from them.
+SHORTEST = 1e-140
+
 
 def valid_factors(factors: DataFrame, rank: int) -> DataFrame:
     """Factor rows that can be scored: ``id, features`` with valid vectors."""
     return factors.where(is_valid_vector("features", rank)).select("id", "features")
 
 
-def _emit_block(ids: list[np.ndarray], mats: list[np.ndarray]) -> pa.RecordBatch:
+def _emit_block(ids: list[np.ndarray], mats: list[np.ndarray], bound: float | None) -> pa.RecordBatch:
     all_ids = np.concatenate(ids)
     mat = np.concatenate(mats, axis=0)
     order = np.argsort(all_ids, kind="stable")
     all_ids = all_ids[order]
     mat = np.ascontiguousarray(mat[order])
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([all_ids], type=pa.list_(pa.int64())),
-            pa.array([mat.tobytes()], type=pa.binary()),
-        ],
-        names=["ids", "vecs"],
-    )
+    block = {
+        "ids": pa.array([all_ids], type=pa.list_(pa.int64())),
+        "vecs": pa.array([mat.tobytes()], type=pa.binary()),
+    }
+    if bound is not None:
+        block["bound"] = pa.array([bound], type=pa.float64())
+    return pa.RecordBatch.from_pydict(block)
 
 
 def _blockify(rank: int, block_rows: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[np.ndarray] = []
         mats: list[np.ndarray] = []
-        held = 0
+        held, bound = 0, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -87,26 +97,33 @@ def _blockify(rank: int, block_rows: int):
             start = 0
             while start < len(bid):
                 take = min(block_rows - held, len(bid) - start)
+                if held == 0 and batch.num_columns > 2:
+                    bound = batch.column(2)[start].as_py()
                 ids.append(bid[start : start + take])
                 mats.append(mat[start : start + take])
                 held += take
                 start += take
                 if held == block_rows:
-                    yield _emit_block(ids, mats)
+                    yield _emit_block(ids, mats, bound)
                     ids, mats, held = [], [], 0
         if held:
-            yield _emit_block(ids, mats)
+            yield _emit_block(ids, mats, bound)
 
     return pack
 
 
-def blockify(factors: DataFrame, rank: int, block_rows: int) -> DataFrame:
+def blockify(factors: DataFrame, rank: int, block_rows: int, bound: str | None = None) -> DataFrame:
     """Pack valid factor rows into dense blocks: ``ids, vecs`` per block.
 
     Blocks are formed within each partition, so this is a narrow
-    transformation; each block holds at most ``block_rows`` vectors.
+    transformation; each block holds at most ``block_rows`` vectors.  With
+    ``bound``, a number that the rows are sorted by, a block also keeps the
+    number of its first row under that name.
     """
-    return factors.select("id", "features").mapInArrow(_blockify(rank, block_rows), BLOCK_SCHEMA)
+    if bound is None:
+        return factors.select("id", "features").mapInArrow(_blockify(rank, block_rows), BLOCK_SCHEMA)
+    blocks = factors.select("id", "features", bound).mapInArrow(_blockify(rank, block_rows), f"{BLOCK_SCHEMA}, bound double")
+    return blocks.withColumnRenamed("bound", bound)
 
 
 def sequential_dot(users: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -195,37 +212,77 @@ def select_top(users: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray
     return rows[keep], cols[keep], exact[keep]
 
 
+def _chunks(
+    batches: Iterator[pa.RecordBatch], rank: int, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The users of each block pair in chunks, with the items that can be in a top ``k``.
+
+    Yields user ids, user vectors, item ids and item vectors.
+    """
+    for batch in batches:
+        u_ids_col, u_vecs_col = batch.column("u_ids"), batch.column("u_vecs")
+        i_ids_col, i_vecs_col = batch.column("i_ids"), batch.column("i_vecs")
+        for r in range(batch.num_rows):
+            u_ids = u_ids_col[r].values.to_numpy(zero_copy_only=False)
+            i_ids = i_ids_col[r].values.to_numpy(zero_copy_only=False)
+            if len(u_ids) == 0 or len(i_ids) == 0:
+                continue
+            users = np.frombuffer(u_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
+            items = np.frombuffer(i_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
+            useful = without_spare_copies(items, k)
+            i_ids, items = i_ids[useful], items[useful]
+            for lo in range(0, len(u_ids), SCORE_CHUNK):
+                yield u_ids[lo : lo + SCORE_CHUNK], users[lo : lo + SCORE_CHUNK], i_ids, items
+
+
 def _score_blocks(rank: int, k: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            u_ids_col = batch.column("u_ids")
-            u_vecs_col = batch.column("u_vecs")
-            i_ids_col = batch.column("i_ids")
-            i_vecs_col = batch.column("i_vecs")
-            for r in range(batch.num_rows):
-                u_ids = u_ids_col[r].values.to_numpy(zero_copy_only=False)
-                i_ids = i_ids_col[r].values.to_numpy(zero_copy_only=False)
-                if len(u_ids) == 0 or len(i_ids) == 0:
-                    continue
-                users = np.frombuffer(u_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
-                items = np.frombuffer(i_vecs_col[r].as_buffer(), dtype=np.float64).reshape(-1, rank)
-                useful = without_spare_copies(items, k)
-                i_ids, items = i_ids[useful], items[useful]
-                for lo in range(0, len(u_ids), SCORE_CHUNK):
-                    chunk = users[lo : lo + SCORE_CHUNK]
-                    rows, cols, exact = select_top(chunk, items, k)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(u_ids[lo + rows], pa.int64()),
-                            pa.array(i_ids[cols], pa.int64()),
-                            pa.array(exact, pa.float64()),
-                        ],
-                        names=["user_id", "item_id", "score"],
-                    )
+        for u_ids, users, i_ids, items in _chunks(batches, rank, k):
+            rows, cols, exact = select_top(users, items, k)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(u_ids[rows], pa.int64()),
+                    pa.array(i_ids[cols], pa.int64()),
+                    pa.array(exact, pa.float64()),
+                ],
+                names=["user_id", "item_id", "score"],
+            )
 
     return score
 
 
+def shortest_useful(users: np.ndarray, items: np.ndarray, k: int) -> np.ndarray:
+    """How long an item outside ``items`` must be to enter each user's top ``k``.
+
+    Allows for rounding, and keeps items that could tie with the k-th.  It is
+    minus infinity where any item may enter: with fewer than ``k`` items, a
+    k-th score of zero or less, or numbers too small or large to tell.
+    """
+    if len(items) < k:
+        return np.full(len(users), -np.inf)
+    _, _, exact = select_top(users, items, k)
+    with np.errstate(all="ignore"):
+        length = np.sqrt((users * users).sum(axis=1))
+        reach = exact.reshape(len(users), k)[:, -1] / length * (1 - (users.shape[1] + 4) * 2.0**-50)
+    return np.where((length > SHORTEST) & (reach > SHORTEST) & np.isfinite(reach), reach, -np.inf)
+
+
+def _reach_of_users(rank: int, k: int):
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for u_ids, users, _, items in _chunks(batches, rank, k):
+            starts = np.arange(0, users.size + 1, rank, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(u_ids, pa.int64()),
+                    pa.ListArray.from_arrays(starts, pa.array(users.ravel(), pa.float64())),
+                    pa.array(shortest_useful(users, items, k), pa.float64()),
+                ],
+                names=["id", "features", "reach"],
+            )
+
+    return reach
+
+
 def pair_blocks(users: DataFrame, item_side: DataFrame) -> DataFrame:
     """Every user block next to every item block.
 
@@ -238,6 +295,24 @@ def pair_blocks(users: DataFrame, item_side: DataFrame) -> DataFrame:
     return users.crossJoin(item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs")))
 
 
+def promising_pairs(users: DataFrame, item_side: DataFrame, rank: int, k: int, block_rows: int) -> DataFrame:
+    """User blocks next to the item blocks that may hold one of their best ``k``.
+
+    ``item_side`` has its blocks' ``longest`` vector length.  Users who need
+    items of about the same length share a block.  The blocks are written
+    once, since the join reads them again for each part of the catalogue.
+    The one item block that every user meets first is broadcast; its size is
+    bounded by the rows of a block.
+    """
+    first = F.broadcast(item_side.orderBy(F.col("longest").desc()).limit(1))
+    met = pair_blocks(users, first).mapInArrow(_reach_of_users(rank, k), REACH_SCHEMA)
+    blocks = work_table(blockify(met.sortWithinPartitions("reach"), rank, block_rows, "reach"), "user-blocks")
+    return blocks.select(F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs"), "reach").join(
+        item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), "longest"),
+        F.col("longest") >= F.col("reach"),
+    )
+
+
 def user_blocks(users: DataFrame, rank: int, block_rows: int) -> DataFrame:
     """Valid user vectors in blocks, ``u_ids, u_vecs``, spread evenly over the shuffle partitions.
 
@@ -273,15 +348,27 @@ def block_candidates(
         if items is None:
             raise ValueError("give items or item_side")
         item_side = item_blocks(items, rank, item_block, broadcast_limit)
-    ub = user_blocks(users, rank, user_block)
-    return pair_blocks(ub, item_side).mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
+    pairs = user_blocks(users, rank, user_block)
+    if "longest" in item_side.columns:
+        pairs = promising_pairs(pairs, item_side, rank, k, user_block)
+    else:
+        pairs = pair_blocks(pairs, item_side)
+    return pairs.mapInArrow(_score_blocks(rank, k), CANDIDATE_SCHEMA)
 
 
 def item_blocks(
     items: DataFrame, rank: int, item_block: int, broadcast_limit: int | None = None
 ) -> DataFrame:
-    """The catalogue as blocks, placed for the all-pairs product."""
-    return place_blocks(blockify(items, rank, item_block), items, rank, broadcast_limit)
+    """The catalogue as blocks: broadcast if small, else written in order of vector length.
+
+    Written blocks also have the length of their ``longest`` vector.
+    """
+    blocks = blockify(items, rank, item_block)
+    placed = broadcast_if_small(blocks, F.lit(rank * 8 + 24), limit=broadcast_limit, bound=items)
+    if placed is not blocks:
+        return placed
+    by_length = items.withColumn("longest", F.sqrt(dot("features", "features"))).orderBy(F.col("longest").desc())
+    return work_table(blockify(by_length, rank, item_block, "longest"), "item-blocks")
 
 
 def place_blocks(blocks: DataFrame, items: DataFrame, rank: int, broadcast_limit: int | None = None) -> DataFrame:
@@ -298,9 +385,7 @@ def place_blocks(blocks: DataFrame, items: DataFrame, rank: int, broadcast_limit
     placed = broadcast_if_small(blocks, F.lit(rank * 8 + 24), limit=broadcast_limit, bound=items)
     if placed is not blocks:
         return placed
-    path = fresh_subdir(items.sparkSession, "item-blocks")
-    blocks.write.parquet(path)
-    return items.sparkSession.read.parquet(path)
+    return work_table(blocks, "item-blocks")
 
 
 def keep_top_k(candidates: DataFrame, k: int) -> DataFrame:

@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +45,9 @@ def build_session(
     return builder.getOrCreate()
 
 
+_made = threading.local()  # streams of one process work in threads of their own
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -73,3 +79,28 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def work_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the work folder and read back."""
+    path = fresh_subdir(df.sparkSession, label)
+    _made.paths = [*getattr(_made, "paths", []), path]
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_work_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the work tables that this thread makes inside the block when it ends.
+
+    Results that read them must be written by then.
+    """
+    before, _made.paths = getattr(_made, "paths", []), []
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for name in _made.paths:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(conf).delete(path, True)
+        _made.paths = before

@@ -33,6 +33,7 @@ from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
+from pickwise.session import passing_work_tables
 from pickwise.sources.tables import is_folder
 
 CELL_STREAM_SCHEMA = "row_key string, family string, qualifier string, value string, ts timestamp"
@@ -89,18 +90,19 @@ class _Publisher:
             lookup = current.where(F.col("user_id").isNotNull()).select("user_key", "user_id")
             run = RecommendationRun(self.inputs, self.k, user_lookup=lookup)
             run.share_item_side(self.base)
-            left = _lists(self.store.current(without_writer=self.writer)).withColumn("has_left", F.lit(True))
-            left = left.join(current.select("user_key"), "user_key", "left_semi")
-            value = F.coalesce("packed", "value")
-            cells = current.join(run.packed, "user_key", "left").join(left, "user_key", "left").select(
-                F.col("user_key").alias("row_key"),
-                F.lit(REC_FAMILY).alias("family"),
-                F.lit(REC_QUALIFIER).alias("qualifier"),
-                value.alias("value"),
-                F.col("ts"),
-                (value.isNull() & F.col("has_left").isNull()).alias("deleted"),
-            )
-            self.store.write_run(int(epoch_id) + 1, cells, writer=self.writer)
+            with passing_work_tables(self.inputs.spark):
+                left = _lists(self.store.current(without_writer=self.writer)).withColumn("has_left", F.lit(True))
+                left = left.join(current.select("user_key"), "user_key", "left_semi")
+                value = F.coalesce("packed", "value")
+                cells = current.join(run.packed, "user_key", "left").join(left, "user_key", "left").select(
+                    F.col("user_key").alias("row_key"),
+                    F.lit(REC_FAMILY).alias("family"),
+                    F.lit(REC_QUALIFIER).alias("qualifier"),
+                    value.alias("value"),
+                    F.col("ts"),
+                    (value.isNull() & F.col("has_left").isNull()).alias("deleted"),
+                )
+                self.store.write_run(int(epoch_id) + 1, cells, writer=self.writer)
         finally:
             current.unpersist()
 

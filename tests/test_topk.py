@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -9,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import dot
-from pickwise.operators.topk import recommend_top_k, without_spare_copies
+from pickwise.operators.topk import item_blocks, promising_pairs, recommend_top_k, shortest_useful, user_blocks, without_spare_copies
+from pickwise.session import passing_work_tables
 
 
 def brute_force(users, items, rank, k):
@@ -108,3 +110,45 @@ def test_zero_users_get_the_lowest_items(spark):
     for k in (3, 20):  # both ways of picking the best columns
         got = recommend_top_k(users, items, 3, k=k, item_block=40)
         assert sorted(got.collect()) == sorted(brute_force(users, items, 3, k).collect())
+
+
+def test_item_blocks_that_cannot_matter_are_skipped(spark):
+    """Lengths fall by half from item to item, so most users need few blocks."""
+    rnd = random.Random(9)
+    items = [(k, [rnd.uniform(0.5, 1) * 0.5 ** (k % 40) for _ in range(4)]) for k in range(80)]
+    users = [(k, [rnd.uniform(0.1, 1) for _ in range(4)]) for k in range(50)]
+    users += [(60, [0.0] * 4), (61, [-1.0] * 4), (62, [1e-170] * 4)]
+    users, items = (spark.createDataFrame(x, "id bigint, features array<double>") for x in (users, items))
+    got = recommend_top_k(users, items, 4, k=3, user_block=5, item_block=5, broadcast_limit=0)
+    assert sorted(got.collect()) == sorted(brute_force(users, items, 4, 3).collect())
+
+    placed = item_blocks(items, 4, 5, broadcast_limit=0)
+    pairs = promising_pairs(user_blocks(users.where("id < 60"), 4, 5), placed, 4, 3, 5)
+    every = pairs.select("u_ids").distinct().count() * placed.count()
+    assert placed.count() >= 16 and pairs.count() < every / 3
+
+
+def test_ties_reach_into_blocks_of_equal_length(spark):
+    """Every item scores alike and lies in another block; the lowest ids must win."""
+    items = spark.createDataFrame([(100 - k, [3.0, 0.0]) for k in range(30)], "id bigint, features array<double>")
+    users = spark.createDataFrame([(1, [0.1, 0.0]), (2, [7.0, 0.0])], "id bigint, features array<double>")
+    got = recommend_top_k(users, items, 2, k=2, item_block=2, broadcast_limit=0).collect()
+    assert sorted((x.user_id, x.rank, x.item_id) for x in got) == [(1, 1, 71), (1, 2, 72), (2, 1, 71), (2, 2, 72)]
+
+
+def test_no_bound_is_drawn_from_numbers_out_of_range():
+    items = np.array([[2.0, 0.0], [1.0, 0.0]])
+    users = np.array([[1.0, 0.0], [-1.0, 0.0], [0.0, 0.0], [1e-170, 0.0], [1e200, 0.0]])
+    found = shortest_useful(users, items, 2)
+    assert 0.999999 < found[0] <= 1 and np.isneginf(found[1:]).all()
+    assert np.isneginf(shortest_useful(users, items, 3)).all()
+
+
+def test_work_tables_go_once_a_result_is_written(spark):
+    users, items = random_factors(spark, 20, 3, seed=10), random_factors(spark, 20, 3, seed=11)
+    with passing_work_tables(spark):
+        placed = item_blocks(items, 3, 5, broadcast_limit=0)
+        files = [x.removeprefix("file://") for x in placed.inputFiles()]
+        assert files and all(map(os.path.exists, files))
+        assert recommend_top_k(users, items, 3, broadcast_limit=0).count() == 60
+    assert not any(map(os.path.exists, files))
