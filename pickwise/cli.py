@@ -35,7 +35,7 @@ from pickwise.plans.publish import publish_incremental, publish_run, utc_instant
 from pickwise.plans.store import CellStore
 from pickwise.session import build_session, passing_work_tables
 from pickwise.sources.tables import table_path
-from pickwise.streaming.lookup_stream import UserRecommendationStream, stream_cells
+from pickwise.streaming.lookup_stream import USER_BUCKETS, UserRecommendationStream, stream_cells
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -79,7 +79,7 @@ def follow(inputs: RecInputs, args: argparse.Namespace) -> None:
     cells = stream_cells(inputs.spark, args.user_cells or table_path(args.inputs, "user_lookup_cells"))
     if args.cells_from:
         cells = cells.where(F.col("ts") >= utc_instant(args.cells_from))
-    job = UserRecommendationStream(inputs, args.k)
+    job = UserRecommendationStream(inputs, args.k, user_buckets=USER_BUCKETS if args.every else None)
     try:
         job.start(
             cells, args.store, args.stream, available_now=not args.every, processing_time=args.every

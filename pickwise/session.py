@@ -81,11 +81,11 @@ def fresh_subdir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def work_table(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the work folder and read back."""
+def work_table(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written once to the work folder and read back, in a folder for each value of ``partition_by``."""
     path = fresh_subdir(df.sparkSession, label)
     _made.paths = [*getattr(_made, "paths", []), path]
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

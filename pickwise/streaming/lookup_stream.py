@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +33,11 @@ from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
-from pickwise.session import passing_work_tables
+from pickwise.session import passing_work_tables, work_table
 from pickwise.sources.tables import is_folder
 
+USER_BUCKETS = 256
+
 CELL_STREAM_SCHEMA = "row_key string, family string, qualifier string, value string, ts timestamp"
 
 
@@ -70,11 +72,41 @@ def _lists(cells: DataFrame) -> DataFrame:
     return found.select(F.col("row_key").alias("user_key"), "value")
 
 
+class UserBuckets:
+    """Valid user vectors, stored once in ``n`` folders by id.
+
+    ``of(ids)`` reads only the folders that those ids fall into, so a small
+    micro-batch costs little whatever the number of users.
+    """
+
+    def __init__(self, users: DataFrame, n: int):
+        self.n = n
+        bucketed = users.withColumn("bucket", self._bucket()).repartition(n, "bucket")
+        self.users = work_table(bucketed, "user-vectors", partition_by="bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(self.n)).cast("int")
+
+    def of(self, ids: DataFrame) -> DataFrame:
+        """``id, features`` of the users among ``ids (id)``."""
+        used = [row.bucket for row in ids.select(self._bucket().alias("bucket")).distinct().collect()]
+        return self.users.where(F.col("bucket").isin(used)).drop("bucket").join(ids, "id", "left_semi")
+
+
 class _Publisher:
     """``foreachBatch`` handler: score the batch's users and upsert them."""
 
-    def __init__(self, inputs: RecInputs, store: CellStore, k: int, base: RecommendationRun, writer: str):
+    def __init__(
+        self,
+        inputs: RecInputs,
+        store: CellStore,
+        k: int,
+        base: RecommendationRun,
+        writer: str,
+        users: UserBuckets | None,
+    ):
         self.writer = writer
+        self.users = users
         self.inputs = inputs
         self.store = store
         self.k = k
@@ -90,6 +122,8 @@ class _Publisher:
             lookup = current.where(F.col("user_id").isNotNull()).select("user_key", "user_id")
             run = RecommendationRun(self.inputs, self.k, user_lookup=lookup)
             run.share_item_side(self.base)
+            if self.users is not None:
+                run.valid_users = self.users.of(lookup.select(F.col("user_id").alias("id")))
             with passing_work_tables(self.inputs.spark):
                 left = _lists(self.store.current(without_writer=self.writer)).withColumn("has_left", F.lit(True))
                 left = left.join(current.select("user_key"), "user_key", "left_semi")
@@ -115,13 +149,18 @@ class UserRecommendationStream:
     for the life of the stream
     instead of once per micro-batch; call ``release`` after the query ends.
     A cached block lost with an executor is recomputed from its plan.
+
+    With ``user_buckets`` the user vectors are first stored in that many
+    folders, and a micro-batch reads only those of its users.  This pays for
+    a stream that goes on for many small batches.
     """
 
-    def __init__(self, inputs: RecInputs, k: int = 3, cache_item_side: bool = True):
+    def __init__(self, inputs: RecInputs, k: int = 3, cache_item_side: bool = True, user_buckets: int | None = None):
         self.inputs = inputs
         self.k = k
         self.base = RecommendationRun(inputs, k)
         self._cached: list[DataFrame] = []
+        self.users = UserBuckets(self.base.valid_users, user_buckets) if user_buckets else None
         if cache_item_side:
             for name in ("eligible_keys", "valid_items", "item_side"):
                 df = getattr(self.base, name).persist()
@@ -149,7 +188,7 @@ class UserRecommendationStream:
             current_lookup_stream(cell_stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_Publisher(self.inputs, store, self.k, self.base, name))
+            .foreachBatch(_Publisher(self.inputs, store, self.k, self.base, name, self.users))
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

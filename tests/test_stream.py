@@ -13,6 +13,8 @@ from pickwise.plans.inputs import RecInputs
 from pickwise.sources.tables import read_table
 from pickwise.streaming.lookup_stream import (
     CELL_STREAM_SCHEMA,
+    UserBuckets,
+    UserRecommendationStream,
     published_lists,
     start_user_recommendation_stream,
 )
@@ -76,3 +78,29 @@ def test_restart_resumes_without_loss_or_doubles(spark, data_dir, tmp_path):
     # replaying the last committed run changes nothing
     run()
     assert {r.user_key: r.packed for r in published_lists(store, inputs).collect()} == want
+
+
+def test_a_batch_reads_only_the_vectors_of_its_users(spark):
+    vectors = spark.range(500).select("id", F.array(F.col("id").cast("double")).alias("features"))
+    buckets = UserBuckets(vectors, 50)
+    found = buckets.of(spark.createDataFrame([(3,), (3,), (77,), (9999,)], "id int"))
+    assert sorted(tuple(x) for x in found.collect()) == [(3, [3.0]), (77, [77.0])]
+    folders = {os.path.dirname(x) for x in buckets.users.inputFiles()}
+    read = found.select(F.input_file_name()).distinct().count()
+    assert len(folders) > 40 and read <= 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan
+    assert buckets.of(spark.createDataFrame([], "id int")).count() == 0
+
+
+def test_stream_over_stored_user_vectors_equals_batch(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    inputs = RecInputs.from_folder(spark, folder)
+    cells = read_table(spark, folder, "user_lookup_cells")
+    cells.repartition(2).write.parquet(str(tmp_path / "cells"))
+    stream = spark.readStream.schema(CELL_STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "cells"))
+    job = UserRecommendationStream(inputs, user_buckets=8)
+    job.start(stream, str(tmp_path / "store"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    job.release()
+    got = {x.user_key: x.packed for x in published_lists(str(tmp_path / "store"), inputs).collect()}
+    assert got == {x.user_key: x.packed for x in jobs.batch_recommendations(spark, folder).collect()}
