@@ -53,66 +53,86 @@ def _overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(runs & _runs(passage, n)) / len(runs)
 
 
+class BenchmarkFigures:
+    """What an item's scores depend on besides the item; taken from the whole benchmark."""
+
+    def __init__(self, texts: list[str | None]):
+        self.items, words, self.longest, self.holding = len(texts), 0, 1, Counter()
+        for text in texts:
+            item = terms(text)
+            words += len(item)
+            self.longest = max(self.longest, len(item))
+            self.holding.update(set(item))
+        self.mean = words / max(1, self.items)
+
+    def scores(self, item: list[bytes]) -> dict[bytes, float]:
+        """What each term of ``item`` adds to its score; 1 in all."""
+        scores = {}
+        for x, n in Counter(item).items():
+            rarity = np.log(1 + (self.items - self.holding[x] + 0.5) / (self.holding[x] + 0.5))
+            scores[x] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / self.mean))
+        best = sum(scores.values())
+        return {x: score / best for x, score in scores.items()}
+
+
 class BenchmarkIndex:
     """A BM25 index of items with the highest addition of each term in each block of items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        words = [terms(text) for _, text in items]
-        self.items = [k for k, x in enumerate(words) if x]
+    def __init__(self, items: list[tuple[int, str]], figures: BenchmarkFigures):
         self.ids = [item_id for item_id, _ in items]
+        self.longest = figures.longest
+        self.blocks = len(items) // BLOCK_ITEMS + 1
         self.parts = []
-        for _, text in items:
+        self.terms: dict[bytes, int] = {}
+        postings: list[list[tuple[int, float]]] = []
+        for k, (_, text) in enumerate(items):
             sentences = _SENTENCE_END.split((text or "").strip())
             question, answer = " ".join(sentences[:-1]) or sentences[-1], sentences[-1]
             self.parts.append([terms(x) or terms(text) for x in (question, answer)])
-        counts = [Counter(x) for x in words]
-        holding = Counter(x for count in counts for x in count)
-        # term 0 stands for all words that no item has
-        self.terms = {x: k for k, x in enumerate(holding, 1)}
-        self.longest = max(map(len, words), default=1)
-        mean = sum(map(len, words)) / max(1, len(words))
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(len(self.terms) + 1)]
-        self.block_max = np.zeros((len(postings), len(items) // BLOCK_ITEMS + 1), np.float32)
-        for k, count in enumerate(counts):
-            scores = {}
-            for x, n in count.items():
-                rarity = np.log(1 + (len(items) - holding[x] + 0.5) / (holding[x] + 0.5))
-                scores[x] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[k]) / mean))
-            best = sum(scores.values())
-            for x, score in scores.items():
-                term = self.terms[x]
-                postings[term].append((k, score / best))
-                self.block_max[term, k // BLOCK_ITEMS] = max(self.block_max[term, k // BLOCK_ITEMS], score / best)
-        self.postings = [np.array(x, np.float64).reshape(-1, 2) for x in postings]
-
-    def _once(self, known: np.ndarray) -> np.ndarray:
-        """``known`` with 0 for terms that occur before in the same step."""
-        keys = np.arange(len(known)) // self.longest * len(self.postings) + known
-        order = np.argsort(keys, kind="stable")
-        again = order[1:][keys[order[1:]] == keys[order[:-1]]]
-        known = known.copy()
-        known[again] = 0
-        return known
+            for x, score in figures.scores(terms(text)).items():
+                term = self.terms.setdefault(x, len(postings))
+                if term == len(postings):
+                    postings.append([])
+                postings[term].append((k, score))
+        self.postings = [np.array(x, np.float64) for x in postings]
+        self.block_max = [self._highest(x) for x in self.postings]
+
+    @staticmethod
+    def _highest(postings: np.ndarray) -> np.ndarray:
+        """Each block with an item of the term, and the term's highest addition there."""
+        blocks, firsts = np.unique(postings[:, 0] // BLOCK_ITEMS, return_index=True)
+        return np.column_stack([blocks, np.maximum.reduceat(postings[:, 1], firsts)])
+
+    def _bound(self, known: list[int]) -> np.ndarray:
+        """The most that these terms add to any item of each block."""
+        if not known:
+            return np.zeros(self.blocks)
+        highest = np.concatenate([self.block_max[x] for x in set(known)])
+        return np.bincount(highest[:, 0].astype(np.int64), highest[:, 1], self.blocks)
 
     def search(self, text: str | None) -> list[tuple[int, float, float, float]]:
         """``item_id, score, question_overlap, answer_overlap`` for each item that ``text`` contains."""
         words, found = terms(text), {}
-        if not words or not self.items:
+        if not words or not self.terms:
             return []
-        known = np.fromiter((self.terms.get(x, 0) for x in words), np.int64, len(words))
-        starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
-        sums = np.add.reduceat(self.block_max[self._once(known)], starts, axis=0)
-        sums[:-1] += sums[1:]  # a passage is two steps long
-        for at, block in zip(*np.nonzero(sums >= MIN_SCORE - 1e-3)):
-            passage = slice(starts[at], starts[at] + 2 * self.longest if at + 2 < len(starts) else None)
-            own = np.concatenate([self.postings[x] for x in np.unique(known[passage])])
-            own = own[own[:, 0] // BLOCK_ITEMS == block]
-            scores = np.bincount(own[:, 0].astype(np.int64) - block * BLOCK_ITEMS, own[:, 1])
-            for k in np.flatnonzero(scores >= MIN_SCORE):
-                item = block * BLOCK_ITEMS + k
-                question, answer = (_overlap(x, words[passage]) for x in self.parts[item])
-                if min(question, answer) >= MIN_OVERLAP:
-                    found[item] = max(found.get(item, (0, 0, 0)), (float(scores[k]), question, answer))
+        # a passage is two steps long; the last step takes the rest of the text
+        steps = [*range(0, max(1, len(words) - self.longest), self.longest), len(words)]
+        later, new = np.zeros(self.blocks), []
+        for at in reversed(range(len(steps) - 1)):
+            known, new = new, [self.terms[x] for x in words[steps[at] : steps[at + 1]] if x in self.terms]
+            bound, later = later, self._bound(new)
+            likely = np.flatnonzero(bound + later >= MIN_SCORE - 1e-6)
+            if not len(likely):
+                continue
+            passage = words[steps[at] : steps[min(at + 2, len(steps) - 1)]]
+            own = np.concatenate([self.postings[x] for x in {*known, *new}])
+            own = own[np.isin(own[:, 0] // BLOCK_ITEMS, likely)]
+            items, places = np.unique(own[:, 0].astype(np.int64), return_inverse=True)
+            for item, score in zip(items.tolist(), np.bincount(places, own[:, 1]).tolist()):
+                if score >= MIN_SCORE:
+                    question, answer = (_overlap(x, passage) for x in self.parts[item])
+                    if min(question, answer) >= MIN_OVERLAP:
+                        found[item] = max(found.get(item, (0, 0, 0)), (score, question, answer))
         return [(self.ids[item], *x) for item, x in sorted(found.items())]
 
 
@@ -138,13 +158,13 @@ def find_benchmark_items(
 
     A benchmark is a test set that people have written, so it fits the driver.
     A task gets ``INDEX_ITEMS`` items at a time; larger benchmarks take one pass
-    over the documents for each such part.
+    over the documents for each such part.  Scores don't depend on the parts.
     """
     items = [tuple(x) for x in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator()]
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    found = None
+    figures, found = BenchmarkFigures([text for _, text in items]), None
     for start in range(0, max(1, len(items)), INDEX_ITEMS):
-        index = BenchmarkIndex(items[start : start + INDEX_ITEMS])
+        index = BenchmarkIndex(items[start : start + INDEX_ITEMS], figures)
         part = texts.mapInArrow(lambda x, index=index: _search(x, index), _FOUND)
         found = part if found is None else found.unionByName(part)
     return found

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -224,6 +225,51 @@ def test_benchmark_items_in_documents(spark):
     assert pairs == Counter([*((k, k) for k in range(40)), (203, 5), (203, 5)])
 
 
+@pytest.mark.parametrize("part", [7, 1000])
+def test_benchmark_search_equals_scoring_every_passage(spark, monkeypatch, part):
+    """Texts hold items with words left out, so that many lie near the limits."""
+    rng = random.Random(10)
+    items = [(k, f"{' '.join(words(rng, 5 + k % 20, 60))}. {' '.join(words(rng, 1 + k % 5, 60))}") for k in range(50)]
+    texts = {}
+    for k in range(150):
+        left = [x for x in items[k % 50][1].split() if rng.random() > 0.02 * (k % 9)]
+        texts[k] = " ".join([*words(rng, rng.randrange(90), 90), *left, *words(rng, rng.randrange(90), 90)])
+
+    split = {item: decontaminate.terms(text) for item, text in items}
+    holding = Counter(x for item in split.values() for x in set(item))
+    mean, longest = sum(map(len, split.values())) / len(items), max(map(len, split.values()))
+
+    def score(item: list[bytes], passage: list[bytes]) -> float:
+        adds = {}
+        for x in set(item):
+            n, rarity = item.count(x), log(1 + (len(items) - holding[x] + 0.5) / (holding[x] + 0.5))
+            adds[x] = rarity * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+        return sum(v for x, v in adds.items() if x in passage) / sum(adds.values())
+
+    def overlap(text: str, passage: list[bytes]) -> float:
+        part = decontaminate.terms(text)
+        n = min(3, len(part))
+        runs, others = ({tuple(x[i : i + n]) for i in range(len(x) - n + 1)} for x in (part, passage))
+        return len(runs & others) / len(runs)
+
+    expected = {}
+    for doc, text in texts.items():
+        text = decontaminate.terms(text)
+        starts = range(0, max(1, len(text) - longest), longest)
+        for at, start in enumerate(starts):
+            passage = text[start : start + 2 * longest] if at + 2 < len(starts) else text[start:]
+            for item, whole in items:
+                found = score(split[item], passage)
+                if found >= 0.7 and min(overlap(x, passage) for x in whole.split(". ")) >= 0.6:
+                    expected[doc, item] = max(found, expected.get((doc, item), 0))
+
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", part)
+    rng.shuffle(items)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = decontaminate.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(expected) > 60 and {(x.doc_id, x.item_id): x.score for x in rows} == pytest.approx(expected)
+
+
 def test_licences_from_sentences():
     bsd = [licences.SENTENCES[x] for x in ("bsd-intro", "bsd-source", "bsd-binary")]
     endorse = "Neither the name of Example Works nor the names of its contributors may be used to endorse or promote"
