@@ -29,6 +29,7 @@ from pickwise.operators import (
 )
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
+from pickwise.plans.publish import fill_empty_lists as _fill
 from pickwise.plans.publish import incremental_recommendations as _incremental
 from pickwise.plans.models import ModelStore, retrain
 from pickwise.plans.publish import publish_packed, publish_run, utc_instant
@@ -416,6 +417,16 @@ def publish_recommendations(
     return publish_run(_inputs(spark, folder), path, run_id)
 
 
+def fill_empty_lists(spark: SparkSession, folder: str, store_path: str | None = None, run_id: int = 1) -> DataFrame:
+    """Lists of what their segment likes best, for known users whom a run leaves without one.
+
+    The run is published first; the lists are then added to the result store.
+    """
+    path, inputs = store_path or fresh_subdir(spark, "result-store"), _inputs(spark, folder)
+    publish_run(inputs, path, run_id)
+    return _fill(inputs, path, run_id)
+
+
 def incremental_recommendations(
     spark: SparkSession, folder: str, since: str | dt.datetime = DEFAULT_SINCE
 ) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.lookups import invalid_lookup_cells
-from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER
+from pickwise.operators.recs import REC_FAMILY, REC_QUALIFIER, pack_recs
+from pickwise.operators.segment_lists import best_liked, lists_for, with_segments
+from pickwise.operators.sizing import broadcast_if_small
 from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.store import CellStore
-from pickwise.sources.cells import scan_cell_column
+from pickwise.session import work_table
+from pickwise.sources.cells import current_column, scan_cell_column
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value"]
 
@@ -71,6 +74,33 @@ def publish_run(
     return store.current().select(*CELL_COLUMNS)
 
 
+def fill_empty_lists(
+    inputs: RecInputs, store_path: str, run_id: int, k: int = 3, liked_from: float = 4.0
+) -> DataFrame:
+    """Give known users whose stored list is missing or empty what their segment likes best.
+
+    Run it after ``publish_run`` with the same ``run_id``.  The lists are
+    upserted with the number of likes as the score; the store keeps them apart
+    from the batch job's runs, whose later lists replace them.  Returns
+    ``user_key, rank, item_id, item_key, likes``.
+    """
+    run, store = RecommendationRun(inputs, k), CellStore(inputs.spark, store_path)
+    members = with_segments(run.user_lookup, current_column(inputs.user_cells, "profile", "segment"))
+    listed = store.current().where(
+        (F.col("family") == REC_FAMILY) & (F.col("qualifier") == REC_QUALIFIER) & (F.col("value") != "")
+    )
+    empty = members.join(listed.select(F.col("row_key").alias("user_key")), "user_key", "left_anti")
+    best = work_table(
+        best_liked(inputs.require("ratings"), members, run.eligible_keys, k, liked_from), "segment-lists"
+    )
+    # one segment may hold most users, so they stay in place if the lists are small
+    best = broadcast_if_small(best, F.octet_length("segment") + F.octet_length(F.to_json("items")) + 64)
+    filled = work_table(lists_for(empty, best), "filled-lists")
+    picks = filled.withColumn("score", F.col("likes").cast("double")).withColumn("copies", F.lit(1))
+    store.write_run(run_id, packed_cells(pack_recs(picks), _now()), writer="fill")
+    return filled.drop("user_id")
+
+
 def write_set_aside(inputs: RecInputs, path: str, run_id: int) -> None:
     """Write what a run cannot use: lookup values that are no ids, and invalid vectors.
 
