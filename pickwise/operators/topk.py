@@ -367,7 +367,11 @@ def item_blocks(
     placed = broadcast_if_small(blocks, F.lit(rank * 8 + 24), limit=broadcast_limit, bound=items)
     if placed is not blocks:
         return placed
-    by_length = items.withColumn("longest", F.sqrt(dot("features", "features"))).orderBy(F.col("longest").desc())
+    # as many parts as full blocks: each block gives every user up to k candidates
+    parts = max(1, -(-items.count() // item_block))
+    longest_first = F.col("longest").desc()
+    by_length = items.withColumn("longest", F.sqrt(dot("features", "features"))).repartitionByRange(longest_first)
+    by_length = by_length.coalesce(parts).sortWithinPartitions(longest_first)
     return work_table(blockify(by_length, rank, item_block, "longest"), "item-blocks")
 
 

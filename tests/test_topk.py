@@ -128,6 +128,19 @@ def test_item_blocks_that_cannot_matter_are_skipped(spark):
     assert placed.count() >= 16 and pairs.count() < every / 3
 
 
+def test_item_blocks_are_full_whatever_the_shuffle_partitions(spark):
+    items = random_factors(spark, 200, 3, seed=12)
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert item_blocks(items, 3, 50, broadcast_limit=0).count() <= 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_ties_reach_into_blocks_of_equal_length(spark):
     """Every item scores alike and lies in another block; the lowest ids must win."""
     items = spark.createDataFrame([(100 - k, [3.0, 0.0]) for k in range(30)], "id bigint, features array<double>")
