@@ -9,6 +9,7 @@ all words, together with one unseen word for each class, sum up to one.
 Training uses noise-contrastive estimation: the model learns to tell the words of
 the texts from random ones.  Trainers work through the training texts side by side
 and their models are averaged after each round, so training grows with the texts.
+Every place of every training text is learned once.
 
 Scores need the sum over all classes for every pair of preceding classes.  As the
 model adds up what the two words say, these sums are one matrix product:
@@ -37,7 +38,6 @@ WORDS, ENDINGS, SIZE = 1536, 512, 24
 FREQUENT_SHARE = 1 / 4_000_000
 ROUNDS, RATES = 2, (0.1, 0.03)
 TOKENS_PER_TRAINER = 4_000_000
-LEARNED_SHARE = 0.5  # of the places in every training text, drawn anew in each round
 BATCH, NOISE = 2048, 128
 _TOKENS_AT_ONCE = 2_000_000
 
@@ -174,9 +174,9 @@ class LogBilinearModel:
         return cls(np.concatenate([vectors, np.log(shares)]).astype(np.float32))
 
     def train(self, texts: pa.Array, shares: np.ndarray, rate: float, totals: np.ndarray, rng: np.random.Generator) -> int:
-        """Learn from some places of ``texts`` in steps that shrink with ``totals``, the squares so far."""
+        """Learn from all places of ``texts`` in steps that shrink with ``totals``, the squares so far."""
         tokens, near, far, _ = _with_contexts(texts)
-        places = rng.permutation(len(tokens))[: int(np.ceil(LEARNED_SHARE * len(tokens)))]
+        places = rng.permutation(len(tokens))
         expected, sums = np.log(NOISE * shares).astype(np.float32), np.cumsum(shares)
         for start in range(0, len(places), BATCH):
             at = places[start : start + BATCH]
@@ -223,7 +223,7 @@ def _train(batches: Iterator[pa.RecordBatch], values: np.ndarray, shares: np.nda
 
 
 def train_model(encoded: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
-    """Learn from ``encoded (row, classes)``, a part of the texts in each round."""
+    """Learn from all of ``encoded (row, classes)``; each text has its turn in one of the rounds."""
     shares = vocabulary.weights / vocabulary.weights.sum()
     model = LogBilinearModel.untrained(shares)
     trainers = max(1, vocabulary.n_tokens // TOKENS_PER_TRAINER)

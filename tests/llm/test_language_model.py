@@ -8,6 +8,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +31,6 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("share", [1 / 4_000_000, 1 / 100])
 def test_scores_of_all_texts(spark, rows, monkeypatch, tmp_path, share):
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
-    monkeypatch.setattr(language_model, "LEARNED_SHARE", 1)
     table = spark.createDataFrame([(*x, "a", "b", "c") for x in rows], SCHEMA).repartition(3)
     table.write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.document_probabilities(spark, str(tmp_path)).collect()
@@ -69,6 +69,15 @@ def test_probabilities_of_all_words_sum_up_to_one(spark, rows, monkeypatch):
         assert math.isclose(np.exp(near[a] + far[b] - sums[a, b]).sum(), 1, rel_tol=1e-4)
 
 
+def test_every_place_of_a_text_is_learned():
+    texts = pa.array([np.arange(n, dtype="<u2").tobytes() for n in (1, 30, 5000)])
+    shares = np.full(5000, 1 / 5000)
+    model = language_model.LogBilinearModel.untrained(shares)
+    before, totals = model.next.copy(), np.full(len(model.values), 0.1, np.float32)
+    assert model.train(texts, shares, 0.1, totals, np.random.default_rng(3)) == 5031
+    assert (model.next != before).any(axis=1).all()
+
+
 def test_without_training_texts_and_without_texts(spark, rows):
     texts = spark.createDataFrame(rows[:3], "doc_id long, text string")
     found = language_model.score_texts(texts, F.lit(True)).collect()
