@@ -29,11 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Without any labelled text there is nothing to judge by, and all rows stay.
     """
-    labelled = written(language.training_texts(docs), "labelled")
-    model = language.train_languages(labelled)
+    model = language.train_languages(docs)
     if not model.languages:
         return docs
-    usual = language.usual_scores(labelled, model)
+    usual = language.usual_scores(docs, model)
     least = {x: min(MIN_LANGUAGE_SCORE, MIN_PART_OF_USUAL * usual.get(x, 0)) for x in model.languages}
     return language.keep_languages(docs, model, least)
 

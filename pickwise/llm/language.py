@@ -25,11 +25,11 @@ from pickwise.llm.tables import written
 N = 4
 MIN_SHARE = 1 / 20_000
 SLOTS = 1 << 18
-TRAINING_TEXTS = 2000  # for each language, on average
 UNKNOWN = "und"
 # From here on scripts have thousands of letters, and two of them say as much as ``N`` of others.
 _MANY_LETTERS = np.uint64(0x2E80)
 _CHUNK = 1 << 20
+_GRAMS_AT_ONCE = 2_000_000
 _SLOT_FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 _letters: list[np.ndarray] = []
 
@@ -93,36 +93,36 @@ class LanguageModel:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, gram, n`` with the n-grams of a batch's texts counted by language."""
-    for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            texts.setdefault(lang, []).extend(ngrams(text))
-        for lang, grams in texts.items():
-            if grams:
-                values, counts = np.unique(np.concatenate(grams), return_counts=True)
-                columns = [pa.array([lang] * len(values)), pa.array(values.view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+    """``lang, gram, n`` with the n-grams of a task's texts by language, folded every few million."""
+    waiting: dict[str, list[np.ndarray]] = {}
+    size = 0
+
+    def folded() -> Iterator[pa.RecordBatch]:
+        for lang, grams in waiting.items():
+            values, counts = np.unique(np.concatenate(grams), return_counts=True)
+            columns = [pa.array([lang] * len(values)), pa.array(values.view(np.int64)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+        waiting.clear()
 
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for grams in ngrams(text.as_py()):
+                waiting.setdefault(lang, []).append(grams)
+                size += len(grams)
+                if size > _GRAMS_AT_ONCE:
+                    yield from folded()
+                    size = 0
+    yield from folded()
 
-def training_texts(texts: DataFrame) -> DataFrame:
-    """``lang, text`` of the labelled ones among ``texts``.
 
-    Of a language with more than ``TRAINING_TEXTS`` texts, about that many are
-    taken, by a hash of the text.
-    """
-    texts = texts.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {x["lang"]: x["count"] for x in texts.groupBy("lang").count().collect()}
-    if not sizes:
-        return texts
-    share = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, TRAINING_TEXTS / size)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    return texts.where(draw < F.try_element_at(share, F.col("lang")))
+def labelled_texts(texts: DataFrame) -> DataFrame:
+    """``lang, text`` of those rows that have both."""
+    return texts.where("lang is not null and text is not null").select("lang", "text")
 
 
 def train_languages(texts: DataFrame) -> LanguageModel:
-    """Learn every language of ``texts (text, lang)`` that has a text with letters."""
-    counts = training_texts(texts).mapInArrow(_counted, "lang string, gram long, n long")
+    """Learn every language of ``texts (text, lang)`` that has a text with letters, from all its texts."""
+    counts = labelled_texts(texts).mapInArrow(_counted, "lang string, gram long, n long")
     counts = written(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.max("n").alias("most"))
     # the most frequent n-gram always counts, so that no language is left without any
@@ -152,7 +152,7 @@ def usual_scores(texts: DataFrame, model: LanguageModel) -> dict[str, float]:
             columns = [pa.array([x[k] for x in right], kind) for k, kind in enumerate((pa.string(), pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "score"])
 
-    found = texts.select("lang", "text").mapInArrow(scores, "lang string, score double")
+    found = labelled_texts(texts).mapInArrow(scores, "lang string, score double")
     return {x["lang"]: x["score"] for x in found.groupBy("lang").agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
 
 

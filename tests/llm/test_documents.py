@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -205,6 +206,12 @@ def test_more_than_64_languages_are_learned(spark):
     assert [model.classify(text)[0] for _, text in rows] == [lang for lang, _ in rows]
 
 
+def test_every_labelled_text_is_learned(spark):
+    known = ["".join(x) for x in itertools.islice(itertools.product("abcdefghijk", repeat=4), 6000)]
+    model = language.train_languages(spark.createDataFrame([(x, "xx") for x in known], "text string, lang string"))
+    assert min(model.classify(x)[1] for x in known) > 0.999
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     model = language.train_languages(docs.selectExpr("text", "'xx' as lang"))
     rows = [(None,), ("",), ("12 ²½ !",), ("w1 w2",), ("é" * 3_000_000,)]
