@@ -32,7 +32,7 @@ from pickwise.llm.tables import written
 from pickwise.llm.words import hash_runs, hash_words, split_words
 
 CHUNK_WORDS = 400_000
-GROUP_WINDOWS = 2_000_000
+GROUP_WINDOWS = 1_000_000
 PREFIX, LONGER_PREFIX = 8, 20
 SLOTS = 1024
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -95,8 +95,11 @@ class _Chunk:
 
     def __init__(self, docs: bytes, text_column: str, window: int, routes: tuple[np.ndarray, np.ndarray]):
         self.table = pa.ipc.open_stream(docs).read_all()
-        self.words = [split_words(x.as_py()) for x in self.table.column(text_column)]
-        each = [_windows(hash_words(x), window) for x in self.words]
+        self.n_words, each = [], []
+        for text in self.table.column(text_column):
+            words = hash_words(split_words(text.as_py()))
+            self.n_words.append(len(words))
+            each.append(_windows(words, window))
         self.ends = np.cumsum([x.shape[1] for x in each])
         hashes, slots, longer = np.concatenate(each, axis=1)
         self.hashes, index, self.inverse, self.counts = np.unique(
@@ -121,10 +124,11 @@ def _sent(batches: Iterator[pa.RecordBatch], text_column: str, window: int, rout
 
 def _repeated(group: pa.Table) -> pa.Table:
     """For each chunk's windows in a group, whether another chunk holds them too."""
-    parts = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("hashes")]
+    parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("hashes")]
     hashes = np.concatenate(parts)
     order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
     repeated = np.zeros(len(hashes), bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     bits = [np.packbits(x).tobytes() for x in np.split(repeated, np.cumsum([len(x) for x in parts])[:-1])]
@@ -151,17 +155,17 @@ def _cut(batches: Iterator[pa.RecordBatch], text_column: str, window: int, route
             repeated[chunk.order] |= np.concatenate([*bits, np.empty(0, np.uint8)]).astype(bool)
             starts = np.split(repeated[chunk.inverse], chunk.ends[:-1])
             texts, removed_counts = chunk.table.column(text_column).to_pylist(), []
-            for at, (words, marks) in enumerate(zip(chunk.words, starts)):
+            for at, (n_words, marks) in enumerate(zip(chunk.n_words, starts)):
                 first = np.flatnonzero(marks)
                 removed_counts.append(0)
                 if len(first):
-                    change = np.zeros(len(words) + 1, np.int64)
+                    change = np.zeros(n_words + 1, np.int64)
                     change[first] += 1
                     change[first + window] -= 1
                     removed = np.cumsum(change)[:-1] > 0
                     texts[at], removed_counts[at] = _without(texts[at], removed), int(removed.sum())
             table = chunk.table.set_column(chunk.table.column_names.index(text_column), text_column, pa.array(texts, pa.string()))
-            table = table.append_column("n_words", pa.array([len(x) for x in chunk.words], pa.int64()))
+            table = table.append_column("n_words", pa.array(chunk.n_words, pa.int64()))
             yield from table.append_column("n_removed", pa.array(removed_counts, pa.int64())).combine_chunks().to_batches()
 
 
