@@ -9,9 +9,9 @@ everything else in the job is small next to it.  The plan is blocked:
    ids and a dense row-major matrix).  No shuffle is needed to form blocks.
 2. Every user block meets every item block.  For each pair a task multiplies
    the two matrices with NumPy (BLAS), in row chunks so that memory per task
-   stays bounded whatever the block sizes, and emits only each user's best
-   ``k`` items of that item block.  Only ``k`` rows per user per item block
-   ever leave the task.
+   stays bounded whatever the block sizes, and keeps only each user's best
+   ``k`` items over the item blocks that follow each other.  So a large
+   catalogue doesn't multiply the rows that leave the task.
    Arrow hands the block pairs to Python in batches bounded by
    ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds only a
    few pairs at a time.
@@ -58,6 +58,9 @@ REACH_SCHEMA = "id bigint, features array<double>, reach double"
 # buffer to SCORE_CHUNK x item_block doubles.
 SCORE_CHUNK = 512
 
+# Users whose best items a task keeps while their block meets one item block after the other.
+HELD_USERS = 8192
+
 # Squares of shorter vectors may vanish, so no bound is drawn from them.
 SHORTEST = 1e-140
 
@@ -235,18 +238,38 @@ def _chunks(
                 yield u_ids[lo : lo + SCORE_CHUNK], users[lo : lo + SCORE_CHUNK], i_ids, items
 
 
+def _best_so_far(best: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The ``k`` best of each row among ``row, item id, score``, ties to the lower id."""
+    order = np.lexsort((best[1], -best[2], best[0]))
+    rows = best[0][order]
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return [x[kept] for x in best]
+
+
 def _score_blocks(rank: int, k: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A user block mostly meets its item blocks one after the other, so its best are kept until another follows.
+        held: dict[bytes, tuple[np.ndarray, list[np.ndarray]]] = {}
+        users_held = 0
+
+        def emitted() -> Iterator[pa.RecordBatch]:
+            for ids, (rows, items, scores) in held.values():
+                columns = [pa.array(ids[rows], pa.int64()), pa.array(items, pa.int64()), pa.array(scores, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["user_id", "item_id", "score"])
+            held.clear()
+
         for u_ids, users, i_ids, items in _chunks(batches, rank, k):
             rows, cols, exact = select_top(users, items, k)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(u_ids[rows], pa.int64()),
-                    pa.array(i_ids[cols], pa.int64()),
-                    pa.array(exact, pa.float64()),
-                ],
-                names=["user_id", "item_id", "score"],
-            )
+            found, key = [rows, i_ids[cols], exact], u_ids.tobytes()
+            if key in held:
+                found = _best_so_far([np.concatenate(x) for x in zip(held[key][1], found)], k)
+            else:
+                if users_held + len(u_ids) > HELD_USERS:
+                    yield from emitted()
+                    users_held = 0
+                users_held += len(u_ids)
+            held[key] = u_ids.copy(), found
+        yield from emitted()
 
     return score
 
@@ -336,7 +359,7 @@ def block_candidates(
     broadcast_limit: int | None = None,
     item_side: DataFrame | None = None,
 ) -> DataFrame:
-    """Each user's best ``k`` items within every item block.
+    """Each user's best ``k`` items within the item blocks that a task meets.
 
     ``users`` and ``items`` must already hold only valid vectors; instead of
     ``items``, an already placed ``item_side`` (from ``item_blocks``) can be

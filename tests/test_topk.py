@@ -6,10 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.vectors import dot
+from pickwise.operators import topk
 from pickwise.operators.topk import item_blocks, promising_pairs, recommend_top_k, shortest_useful, user_blocks, without_spare_copies
 from pickwise.session import passing_work_tables
 
@@ -165,3 +167,17 @@ def test_work_tables_go_once_a_result_is_written(spark):
         assert files and all(map(os.path.exists, files))
         assert recommend_top_k(users, items, 3, broadcast_limit=0).count() == 60
     assert not any(map(os.path.exists, files))
+
+
+def test_a_task_keeps_k_items_for_each_user_over_many_item_blocks():
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(300, 4)), rng.normal(size=(200, 4))
+    pairs = [
+        {"u_ids": list(range(300)), "u_vecs": users.tobytes(), "i_ids": list(range(at, at + 20)), "i_vecs": items[at : at + 20].tobytes()}
+        for at in range(0, 200, 20)
+    ]
+    found = pa.Table.from_batches(topk._score_blocks(4, 3)(iter([pa.RecordBatch.from_pylist(pairs)])))
+    assert found.num_rows == 900
+    best = np.argsort(-(users @ items.T), axis=1)[:, :3]
+    assert found.column("user_id").to_pylist() == np.repeat(range(300), 3).tolist()
+    assert found.column("item_id").to_pylist() == best.ravel().tolist()
