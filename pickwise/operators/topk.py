@@ -56,7 +56,7 @@ REACH_SCHEMA = "id bigint, features array<double>, reach double"
 
 # Rows of the user matrix multiplied at once inside a task; bounds the score
 # buffer to SCORE_CHUNK x item_block doubles.
-SCORE_CHUNK = 512
+SCORE_CHUNK = 128
 
 # Users whose best items a task keeps while their block meets one item block after the other.
 HELD_USERS = 8192
