@@ -52,7 +52,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "ids array<bigint>, vecs binary"
 CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double"
-REACH_SCHEMA = "id bigint, features array<double>, reach double"
 
 # Rows of the user matrix multiplied at once inside a task; bounds the score
 # buffer to SCORE_CHUNK x item_block doubles.
@@ -61,6 +60,9 @@ SCORE_CHUNK = 128
 # Users whose best items a task keeps while their block meets one item block after the other.
 HELD_USERS = 8192
 
+# Users whom a task sorts at once by the length of the items that they need.
+SORTED_USERS = 65536
+
 # Squares of shorter vectors may vanish, so no bound is drawn from them.
 SHORTEST = 1e-140
 
@@ -290,20 +292,26 @@ def shortest_useful(users: np.ndarray, items: np.ndarray, k: int) -> np.ndarray:
     return np.where((length > SHORTEST) & (reach > SHORTEST) & np.isfinite(reach), reach, -np.inf)
 
 
-def _reach_of_users(rank: int, k: int):
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks_by_reach(rank: int, k: int, block_rows: int):
+    def packed(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        ids, users, reach = map(np.concatenate, zip(*held))
+        order = np.argsort(reach, kind="stable")
+        for lo in range(0, len(order), block_rows):
+            own = order[lo : lo + block_rows]
+            yield _emit_block([ids[own]], [users[own]], reach[own[0]])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for u_ids, users, _, items in _chunks(batches, rank, k):
-            starts = np.arange(0, users.size + 1, rank, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(u_ids, pa.int64()),
-                    pa.ListArray.from_arrays(starts, pa.array(users.ravel(), pa.float64())),
-                    pa.array(shortest_useful(users, items, k), pa.float64()),
-                ],
-                names=["id", "features", "reach"],
-            )
+            if n_held + len(users) > SORTED_USERS:
+                yield from packed(held)
+                held, n_held = [], 0
+            held.append((u_ids.copy(), users.copy(), shortest_useful(users, items, k)))
+            n_held += len(users)
+        if held:
+            yield from packed(held)
 
-    return reach
+    return blocks
 
 
 def pair_blocks(users: DataFrame, item_side: DataFrame) -> DataFrame:
@@ -322,14 +330,16 @@ def promising_pairs(users: DataFrame, item_side: DataFrame, rank: int, k: int, b
     """User blocks next to the item blocks that may hold one of their best ``k``.
 
     ``item_side`` has its blocks' ``longest`` vector length.  Users who need
-    items of about the same length share a block.  The blocks are written
-    once, since the join reads them again for each part of the catalogue.
+    items of about the same length share a block; the step that finds these
+    lengths packs them anew, as each further step would take another Python
+    worker for every task.  The blocks are written once, since the join reads
+    them again for each part of the catalogue.
     The one item block that every user meets first is broadcast; its size is
     bounded by the rows of a block.
     """
     first = F.broadcast(item_side.orderBy(F.col("longest").desc()).limit(1))
-    met = pair_blocks(users, first).mapInArrow(_reach_of_users(rank, k), REACH_SCHEMA)
-    blocks = work_table(blockify(met.sortWithinPartitions("reach"), rank, block_rows, "reach"), "user-blocks")
+    met = pair_blocks(users, first).mapInArrow(_blocks_by_reach(rank, k, block_rows), f"{BLOCK_SCHEMA}, bound double")
+    blocks = work_table(met.withColumnRenamed("bound", "reach"), "user-blocks")
     return blocks.select(F.col("ids").alias("u_ids"), F.col("vecs").alias("u_vecs"), "reach").join(
         item_side.select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), "longest"),
         F.col("longest") >= F.col("reach"),

@@ -181,3 +181,18 @@ def test_a_task_keeps_k_items_for_each_user_over_many_item_blocks():
     best = np.argsort(-(users @ items.T), axis=1)[:, :3]
     assert found.column("user_id").to_pylist() == np.repeat(range(300), 3).tolist()
     assert found.column("item_id").to_pylist() == best.ravel().tolist()
+
+
+def test_users_are_packed_by_the_items_they_need_as_they_meet_the_first_block(monkeypatch):
+    monkeypatch.setattr(topk, "SORTED_USERS", 200)
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(300, 4)), rng.normal(size=(20, 4))
+    first = {"i_ids": list(range(20)), "i_vecs": items.tobytes()}
+    pairs = [{"u_ids": list(range(at, at + 50)), "u_vecs": users[at : at + 50].tobytes(), **first} for at in range(0, 300, 50)]
+    blocks = pa.Table.from_batches(topk._blocks_by_reach(4, 3, 40)(iter([pa.RecordBatch.from_pylist(pairs)]))).to_pylist()
+    assert [len(x["ids"]) for x in blocks] == [40] * 5 + [40, 40, 20]
+    assert sorted(k for x in blocks for k in x["ids"]) == list(range(300))
+    reach = shortest_useful(users, items, 3)
+    for x in blocks:
+        assert x["vecs"] == users[x["ids"]].tobytes() and x["bound"] == reach[x["ids"]].min()
+    assert all(reach[a["ids"]].max() <= b["bound"] for a, b in zip(blocks[:4], blocks[1:5]))
