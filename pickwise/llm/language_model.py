@@ -22,51 +22,58 @@ of the others are joined.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.llm.tables import list_column, written
-from pickwise.llm.words import hash_words, mix, split_words
+from pickwise.llm.words import mix, split_words
 
 WORDS, ENDINGS, SIZE = 1536, 512, 24
 FREQUENT_SHARE = 1 / 4_000_000
 ROUNDS, RATES = 2, (0.1, 0.03)
 TOKENS_PER_TRAINER = 4_000_000
 BATCH, NOISE = 2048, 128
-_TOKENS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE, _BYTES_AT_ONCE = 400_000, 64 << 20  # kept by a task before it starts anew
 
 
-def read_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and ending class of each lower-cased word and of the end, an empty word."""
-    words = [*split_words(text, lower=True), b""]
+def read_tokens(text: str | None) -> list[bytes]:
+    """The lower-cased words and the end, an empty word."""
+    return [*split_words(text, lower=True), b""]
+
+
+def identify(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and ending class of each word."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     endings = np.frombuffer(b"".join([x[-2:].rjust(2) for x in words]), "<u2").astype(np.uint64)
-    return hash_words(words), (mix(endings) % np.uint64(ENDINGS)).astype(np.int64)
+    return hashes, (mix(endings) % np.uint64(ENDINGS)).astype(np.int64)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, ending, n`` for the words of a task, folded every few million tokens."""
-    waiting, size = [], 0
+    """``word, ending, n`` for the words of a task; a word comes again if the task met too many to keep."""
+    counts, size = Counter(), 0
 
     def folded() -> pa.RecordBatch:
-        words, endings = map(np.concatenate, zip(*waiting))
-        values, first, counts = np.unique(words, return_index=True, return_counts=True)
-        columns = [pa.array(values.view(np.int64)), pa.array(endings[first]), pa.array(counts)]
+        words, endings = identify(list(counts))
+        columns = [pa.array(words.view(np.int64)), pa.array(endings), pa.array(list(counts.values()), pa.int64())]
         return pa.RecordBatch.from_arrays(columns, ["word", "ending", "n"])
 
     for batch in batches:
-        for text in batch.column(0):
-            waiting.append(read_tokens(text.as_py()))
-            size += len(waiting[-1][0])
-            if size > _TOKENS_AT_ONCE:
+        for text in batch.column(0).to_pylist():
+            counts.update(read_tokens(text))
+            size += len(text or "")
+            if len(counts) > _WORDS_AT_ONCE or size > _BYTES_AT_ONCE:
                 yield folded()
-                waiting, size = [], 0
-    if waiting:
+                counts, size = Counter(), 0
+    if counts:
         yield folded()
 
 
@@ -120,21 +127,50 @@ _ENCODED = (
 )
 
 
+class _MetWords(dict):
+    """Numbers for the words that a task meets, and by these what the vocabulary says of each word."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.columns = vocabulary, []
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def look_up(self) -> list[np.ndarray]:
+        """Hash, class, whether frequent, and the logarithm of the count, for all words and for those that share a class."""
+        new = list(islice(self, len(self.columns[0]) if self.columns else 0, None))
+        if new:
+            words, endings = identify(new)
+            own, counts = self.vocabulary.look_up(words, endings)
+            logs = np.log10(counts + 0.5) * (counts > 0)
+            found = [words, own.astype("<u2"), counts > 0, logs, logs * (own >= self.vocabulary.n_own)]
+            self.columns = [np.concatenate(x) for x in zip(self.columns, found)] if self.columns else found
+        return self.columns
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Each text's classes, the sums over its frequent words, and its other words with their occurrences."""
     row = TaskContext.get().partitionId() << 40
     names = [x.split()[0] for x in _ENCODED.split(", ")]
+    met, size = _MetWords(vocabulary), 0
     for batch in batches:
-        numbers, sums, classes, rare, times = [], [], [], [], []
+        if len(met) > _WORDS_AT_ONCE or size > _BYTES_AT_ONCE:
+            met, size = _MetWords(vocabulary), 0
+        size += batch.nbytes
+        texts = []
         for text in batch.column(2):
-            words, endings = read_tokens(text.as_py())
-            own, counts = vocabulary.look_up(words, endings)
-            frequent = counts > 0
-            logs = np.log10(counts + 0.5) * frequent
-            numbers.append((len(words), np.count_nonzero(frequent)))
-            sums.append((logs.sum(), logs[own >= vocabulary.n_own].sum()))
-            classes.append(own.astype("<u2").tobytes())
-            for column, values in zip((rare, times), np.unique(words[~frequent], return_counts=True)):
+            tokens = read_tokens(text.as_py())
+            texts.append(np.fromiter(map(met.__getitem__, tokens), np.int32, len(tokens)))
+        numbers, sums, classes, rare, times = [], [], [], [], []
+        if texts:
+            words, own, frequent, logs, shared = met.look_up()
+        for tokens in texts:
+            known = frequent[tokens]
+            numbers.append((len(tokens), np.count_nonzero(known)))
+            sums.append((logs[tokens].sum(), shared[tokens].sum()))
+            classes.append(own[tokens].tobytes())
+            for column, values in zip((rare, times), np.unique(words[tokens[~known]], return_counts=True)):
                 column.append(values)
         n_tokens, n_known = np.array(numbers, np.int64).reshape(-1, 2).T
         all_logs, shared_logs = np.array(sums, np.float64).reshape(-1, 2).T
@@ -186,8 +222,15 @@ class LogBilinearModel:
     def _step(self, words, near, far, noise, expected, rate, totals) -> None:
         context = self.near[near] + self.far[far]
         real = np.einsum("ij,ij->i", context, self.next[words]) + self.bias[words] - expected[words]
-        drawn = context @ self.next[noise].T + self.bias[noise] - expected[noise]
-        real, drawn = 1 / (1 + np.exp(np.clip(real, -30, 30))), -1 / (1 + np.exp(np.clip(-drawn, -30, 30)))
+        real = 1 / (1 + np.exp(np.clip(real, -30, 30)))
+        # in place, as the memory for each new array of this size costs more than the arithmetic
+        drawn = context @ self.next[noise].T
+        drawn += self.bias[noise]
+        drawn -= expected[noise]
+        np.clip(np.negative(drawn, out=drawn), -30, 30, out=drawn)
+        np.exp(drawn, out=drawn)
+        drawn += 1
+        np.divide(-1, drawn, out=drawn)
         to_context = real[:, None] * self.next[words] + drawn @ self.next[noise]
         shown = np.concatenate([words, noise])
         to_next = np.concatenate([real[:, None] * context, drawn.T @ context])
@@ -195,7 +238,9 @@ class LogBilinearModel:
         slopes.append(np.bincount(shown, np.concatenate([real, drawn.sum(axis=0)]), self.n_classes))
         slope = np.concatenate(slopes).astype(np.float32)
         totals += slope * slope
-        self.values += rate * slope / np.sqrt(totals)
+        slope *= rate
+        slope /= np.sqrt(totals)
+        self.values += slope
 
     def _summed(self, classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         at = classes[:, None] * SIZE + np.arange(SIZE)

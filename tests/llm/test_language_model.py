@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -83,3 +84,26 @@ def test_without_training_texts_and_without_texts(spark, rows):
     found = language_model.score_texts(texts, F.lit(True)).collect()
     assert len(found) == 3 and all(x.n_known == x.train_tokens == x.base_score == 0 and x.score < 0 for x in found)
     assert language_model.score_texts(texts.limit(0), F.lit(False)).count() == 0
+
+
+def test_a_task_looks_each_word_up_once(spark, rows, monkeypatch):
+    vocabulary = language_model.learn_vocabulary(language_model.count_words(spark.createDataFrame(rows, "doc_id long, text string")))
+    asked, look_up = [], language_model.Vocabulary.look_up
+    monkeypatch.setattr(language_model.Vocabulary, "look_up", lambda self, words, endings: asked.extend(words) or look_up(self, words, endings))
+    monkeypatch.setattr(language_model.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = [x[1] for x in rows]
+    columns = [pa.array(range(len(texts))), pa.array([False] * len(texts)), pa.array(texts, pa.string())]
+    batch = pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "text"])
+    first, second = language_model._encode(iter([batch, batch]), vocabulary)
+    assert first.column("classes").equals(second.column("classes"))
+    assert len(asked) == len(set(asked)) == len({x for text in texts for x in [*(text or "").encode().lower().split(), b""]})
+
+
+def test_counts_of_tasks_that_start_anew(spark, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "_WORDS_AT_ONCE", 20)
+    batch = pa.RecordBatch.from_arrays([pa.array([x[1] for x in rows], pa.string())], ["text"])
+    found = Counter()
+    for part in language_model._counted(iter([batch])):
+        found.update(dict(zip(part.column("word").to_pylist(), part.column("n").to_pylist())))
+    want = Counter(x for _, text in rows for x in [*(text or "").encode().lower().split(), b""])
+    assert sorted(found.values()) == sorted(want.values())
