@@ -13,8 +13,8 @@ everything else in the job is small next to it.  The plan is blocked:
    ``k`` items over the item blocks that follow each other.  So a large
    catalogue doesn't multiply the rows that leave the task.
    Arrow hands the block pairs to Python in batches bounded by
-   ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds only a
-   few pairs at a time.
+   ``spark.sql.execution.arrow.maxBytesPerBatch``, which the library's own
+   sessions and writes set low, so a task holds only a few pairs at a time.
 3. A ``row_number`` window keeps the best ``k`` per user across item blocks.
    Catalyst plans it with a partial ``WindowGroupLimit`` before the shuffle,
    so each map task already cuts its output to ``k`` rows per user.

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.plans.entries import EntryLog
+from pickwise.session import small_batches
 from pickwise.sources.cells import CELL_ADDRESS, current_cells
 
 STORE_SCHEMA = (
@@ -75,7 +76,8 @@ class CellStore(EntryLog):
             name, kind = column.split()
             default = F.lit(False) if name == "deleted" else F.lit(None)
             columns.append((F.col(name) if name in names else default).cast(kind).alias(name))
-        cells.select(*columns).write.parquet(f"{self.path}/cells/run={run}")
+        with small_batches(cells.sparkSession):
+            cells.select(*columns).write.parquet(f"{self.path}/cells/run={run}")
         return run
 
     def write_run(self, run_id: int, cells: DataFrame, writer: str = "batch") -> None:

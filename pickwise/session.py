@@ -23,12 +23,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    _BATCH_SETTING: str(BATCH_BYTES),
     "spark.ui.enabled": "false",
 }
 
@@ -81,11 +85,27 @@ def fresh_subdir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Python steps get ``BATCH_BYTES`` of rows at a time.
+
+    A Python worker holds two batches, so with Spark's own limit its memory goes on
+    growing with the tables up to well over a hundred megabytes.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def work_table(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written once to the work folder and read back, in a folder for each value of ``partition_by``."""
     path = fresh_subdir(df.sparkSession, label)
     _made.paths = [*getattr(_made, "paths", []), path]
-    df.write.parquet(path, partitionBy=partition_by)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from pickwise.plans.batch import RecommendationRun
 from pickwise.plans.inputs import RecInputs
 from pickwise.plans.publish import publish_incremental, publish_run
 from pickwise.plans.store import CellStore
+from pickwise.session import work_table
 from pickwise.sources.cells import current_cells
 
 CELLS = "row_key string, family string, qualifier string, value string, ts timestamp"
@@ -258,3 +260,23 @@ def test_times_without_zone_are_utc_in_any_session_zone(spark):
             assert set(row) == {1782864000}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_python_steps_of_a_write_hold_few_bytes(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"row_key": ["a"], "value": [str(batch.nbytes)]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 64 << 20)
+    try:
+        rows = spark.range(0, 20, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+        measured = rows.mapInArrow(sizes, "row_key string, value string")
+        store = CellStore(spark, str(tmp_path / "store"))
+        store.write_run(1, measured)
+        for table in (work_table(measured, "sizes"), spark.read.parquet(f"{store.path}/cells")):
+            found = [int(x.value) for x in table.collect()]
+            assert sum(found) >= 20 << 20 and max(found) < 8 << 20
+        assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").rstrip("b")) == 64 << 20
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
